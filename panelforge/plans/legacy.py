@@ -35,6 +35,13 @@ LEGACY_MAX_YEAR = 2011
 
 FILE_PATTERN = r"lg_([0-9]{4})_([A-Za-z]+)_b[0-9]+"
 
+# Output order of the legacy targets after the identity columns: descriptive
+# fields, money amounts, the filer flag, then foundation-only amounts.  Targets
+# not listed follow in crosswalk order.
+LEGACY_TARGET_ORDER = ("org_name", "ntee_code", "total_revenue", "total_expenses",
+                       "total_assets_eoy", "total_liabilities_eoy", "total_contributions",
+                       "filer_cd", "fair_market_value_assets", "qualifying_distributions")
+
 
 def file_year(source_file: Column | str = "source_file") -> Column:
     c = F.col(source_file) if isinstance(source_file, str) else source_file
@@ -81,6 +88,9 @@ def legacy_typed(lg: DataFrame, xwalk: Crosswalk, whitelist: Sequence[int],
                  F.lit(3)).otherwise(F.col("subsection_cd"))
     no_year = F.col("tax_year").isNull()
     head = ["source_file", "line_no", "series", "source_subsection_class"]
+    rest = [c for c in typed.columns if c not in (*head, "_file_year", *H.IDENTITY, *carry)]
+    rest = ([c for c in LEGACY_TARGET_ORDER if c in rest]
+            + [c for c in rest if c not in LEGACY_TARGET_ORDER])
     filled = typed.select(
         *head,
         "ein",
@@ -89,7 +99,8 @@ def legacy_typed(lg: DataFrame, xwalk: Crosswalk, whitelist: Sequence[int],
         "tax_month",
         sub.alias("subsection_cd"),
         N.is_501c3(sub).alias("is_501c3"),
-        *[c for c in typed.columns if c not in (*head, "_file_year", *H.IDENTITY)],
+        *rest,
+        *[F.col(c) for c in carry],
     )
     if clamp:
         filled = filled.where(F.col("tax_year").between(LEGACY_MIN_YEAR, LEGACY_MAX_YEAR))
