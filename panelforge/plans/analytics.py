@@ -126,8 +126,9 @@ def subsection_trends(spark: SparkSession, root: str) -> DataFrame:
         F.sum("total_revenue").alias("revenue"),
     )
     lookup = read_table(spark, root, "code_lookup")
+    # The smallest cl_code decides; equal cl_codes fall back to the smallest label.
     labels = lookup.groupBy(F.col("subsection_code").alias("_code")).agg(
-        F.min_by("classification", "cl_code").alias("classification"))
+        F.min_by("classification", F.struct("cl_code", "classification")).alias("classification"))
     labels = bounded_broadcast(labels)
     j = per.join(labels, per["subsection_cd"] == labels["_code"], "left")
     return j.select("tax_year", "subsection_cd", "classification", "n_filers", "revenue")

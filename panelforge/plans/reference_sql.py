@@ -101,11 +101,48 @@ WITH t AS (SELECT source_file, line_no, coalesce(nullif(elf, ''), nullif(efile,
 SELECT source_file, line_no, r AS raw_value, {_flag('r', _EF_T, _EF_F)} AS efile_indicator FROM t
 """
 
+# Targets of the current extracts after the identity columns, in output order.
+CURRENT_TARGETS = (
+    "total_revenue", "total_functional_expenses", "total_expenses", "total_assets_eoy",
+    "total_liabilities_eoy", "net_assets_eoy", "total_contributions",
+    "gross_fundraising_income", "officer_compensation", "program_service_expenses",
+    "program_service_revenue", "government_grants", "non_pf_status_reason",
+    "foreign_office_cd", "unrelated_business_income_cd", "operates_school_cd", "lobbying_cd",
+    "grants_to_individuals_cd", "contributor_schedule_cd", "efile_indicator")
+
+# Targets of the legacy files after the identity columns, in output order.
+LEGACY_TARGETS = (
+    "org_name", "ntee_code", "total_revenue", "total_expenses", "total_assets_eoy",
+    "total_liabilities_eoy", "total_contributions", "filer_cd", "fair_market_value_assets",
+    "qualifying_distributions")
+
+
+def _typed_target(name: str, raw: str) -> str:
+    """Typing rule chosen by the target name: e-file marker, *_cd flag, else amount."""
+    if name == "efile_indicator":
+        return _flag(raw, _EF_T, _EF_F)
+    if name.endswith("_cd"):
+        return _flag(raw, _IND_T, _IND_F)
+    return _amount(raw)
+
+
+def _wide(targets) -> str:
+    names = ("ein", "tax_period", "subsection_cd", *targets)
+    return ",\n    ".join(f"max(CASE WHEN target = '{t}' THEN val END) AS \"r_{t}\"" for t in names)
+
+
+def _typed_list(targets, alias: str = "w") -> str:
+    return ",\n    ".join(f'{_typed_target(t, f"{alias}.\"r_{t}\"")} AS {t}' for t in targets)
+
+
+_WIDE_COLUMNS = _wide(CURRENT_TARGETS)
+_TYPED_TARGETS = _typed_list(CURRENT_TARGETS)
+
 # Typed rows of the current extracts before the year filter: the crosswalk
 # is applied generically (extract unpivoted, joined on lowercase names, the
 # first non-blank mapped column by table position wins).
 _TYPED_CTES = f"""
-fe AS (SELECT row_number() OVER () AS rid, * FROM filing_extract),
+fe AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM filing_extract),
 pos AS (SELECT column_name AS col, ordinal_position AS p FROM information_schema.columns
         WHERE table_name = 'filing_extract'),
 lng AS (UNPIVOT (SELECT * EXCLUDE (source_file, line_no, extract_year) FROM fe)
@@ -120,27 +157,16 @@ mapped AS (
   GROUP BY l.rid, vm.harmonized_name),
 wide AS (
   SELECT rid,
-    max(CASE WHEN target = 'ein' THEN val END) AS r_ein,
-    max(CASE WHEN target = 'tax_period' THEN val END) AS r_period,
-    max(CASE WHEN target = 'subsection_cd' THEN val END) AS r_sub,
-    max(CASE WHEN target = 'total_revenue' THEN val END) AS r_rev,
-    max(CASE WHEN target = 'total_expenses' THEN val END) AS r_exp,
-    max(CASE WHEN target = 'total_assets_eoy' THEN val END) AS r_assets,
-    max(CASE WHEN target = 'total_liabilities_eoy' THEN val END) AS r_liab,
-    max(CASE WHEN target = 'net_assets_eoy' THEN val END) AS r_net
+    {_WIDE_COLUMNS}
   FROM mapped GROUP BY rid),
 typed AS (
   SELECT fe.source_file, fe.line_no, fe.form, fe.extract_year,
-    {_ein('w.r_ein')} AS ein,
-    trim(w.r_period, {_WS}) AS tax_period,
-    {_period_year(f"trim(w.r_period, {_WS})")} AS tax_year,
-    {_period_month(f"trim(w.r_period, {_WS})")} AS tax_month,
-    {_subsection('w.r_sub')} AS subsection_cd,
-    {_amount('w.r_rev')} AS total_revenue,
-    {_amount('w.r_exp')} AS total_expenses,
-    {_amount('w.r_assets')} AS total_assets_eoy,
-    {_amount('w.r_liab')} AS total_liabilities_eoy,
-    {_amount('w.r_net')} AS net_assets_eoy
+    {_ein('w."r_ein"')} AS ein,
+    trim(w."r_tax_period", {_WS}) AS tax_period,
+    {_period_year(f'trim(w."r_tax_period", {_WS})')} AS tax_year,
+    {_period_month(f'trim(w."r_tax_period", {_WS})')} AS tax_month,
+    {_subsection('w."r_subsection_cd"')} AS subsection_cd,
+    {_TYPED_TARGETS}
   FROM fe LEFT JOIN wide w ON w.rid = fe.rid),
 kept AS (SELECT * FROM typed WHERE tax_year IS NULL OR tax_year > 2011),
 h AS (
@@ -149,11 +175,11 @@ h AS (
   FROM kept k)
 """
 
-HARMONIZED_CURRENT_SQL = f"""
+HARMONIZE_CURRENT_SQL = f"""
 WITH {_TYPED_CTES}
 SELECT source_file, line_no, form, extract_year, ein, tax_period, tax_year, tax_month,
        subsection_cd, coalesce(subsection_cd = 3, false) AS is_501c3, is_amendment,
-       total_revenue, total_expenses, total_assets_eoy, total_liabilities_eoy, net_assets_eoy
+       {", ".join(CURRENT_TARGETS)}
 FROM h
 """
 
@@ -414,6 +440,356 @@ SELECT ein, CAST(count(DISTINCT name) AS INT) AS n_names, min(name) AS first_nam
 FROM r WHERE ein IS NOT NULL AND name IS NOT NULL GROUP BY ein HAVING count(DISTINCT name) >= 2
 """
 
+
+# ---- more jobs over the current extracts ---------------------------------------------
+
+CROSSWALK_APPLY_SQL = f"""
+WITH {_TYPED_CTES},
+names AS (SELECT DISTINCT series, harmonized_name FROM vm)
+SELECT fe.source_file, fe.line_no, fe.form, n.harmonized_name, m.val AS value
+FROM fe JOIN names n ON n.series = fe.form
+LEFT JOIN mapped m ON m.rid = fe.rid AND m.target = n.harmonized_name
+"""
+
+
+def _rejected_case() -> str:
+    t = f"trim(m.val, {_WS})"
+    arms = [f"WHEN 'ein' THEN {_ein('m.val')} IS NULL",
+            f"WHEN 'tax_period' THEN {_period_year(t)} IS NULL",
+            f"WHEN 'subsection_cd' THEN {_subsection('m.val')} IS NULL"]
+    arms += [f"WHEN '{x}' THEN {_typed_target(x, 'm.val')} IS NULL" for x in CURRENT_TARGETS]
+    return "CASE m.target " + " ".join(arms) + " END"
+
+
+REJECT_COUNTS_SQL = f"""
+WITH {_TYPED_CTES},
+r AS (
+  SELECT fe.form, fe.extract_year, m.target AS column_name,
+         trim(m.val, {_WS}) <> '' AND ({_rejected_case()}) AS rejected
+  FROM mapped m JOIN fe ON fe.rid = m.rid)
+SELECT form, extract_year, column_name, count(*) AS n_checked,
+       count(*) FILTER (WHERE rejected) AS n_rejected
+FROM r GROUP BY ALL HAVING count(*) FILTER (WHERE rejected) > 0
+"""
+
+# Columns both current crosswalks define, plus the pipeline columns, in output order.
+_COMBINED_SELECT = """source_file, line_no, form AS source_form, extract_year, ein, tax_period,
+       tax_year, tax_month, subsection_cd, coalesce(subsection_cd = 3, false) AS is_501c3,
+       is_amendment, total_revenue, total_assets_eoy, total_liabilities_eoy, total_contributions,
+       government_grants, non_pf_status_reason, foreign_office_cd, efile_indicator"""
+
+DERIVE_COMBINED_SQL = f"""
+WITH {_TYPED_CTES}
+SELECT {_COMBINED_SELECT} FROM h
+"""
+
+REVENUE_GROWTH_SQL = f"""
+WITH {_TYPED_CTES},
+latest AS (
+  SELECT form, ein, tax_period,
+         arg_max_null(tax_year, (extract_year, source_file, line_no)) AS tax_year,
+         arg_max_null(total_revenue, (extract_year, source_file, line_no)) AS total_revenue
+  FROM h WHERE ein IS NOT NULL AND tax_period IS NOT NULL GROUP BY ALL),
+y AS (SELECT ein, tax_year, arg_max_null(total_revenue, tax_period) AS revenue FROM latest
+      WHERE form = '990' AND total_revenue IS NOT NULL GROUP BY ALL)
+SELECT a.ein, a.tax_year, a.revenue, b.revenue AS prior_revenue, a.revenue - b.revenue AS change,
+       CASE WHEN b.revenue <> 0 THEN 100.0 * (a.revenue - b.revenue) / abs(b.revenue) END AS pct_change
+FROM y a JOIN y b ON b.ein = a.ein AND b.tax_year = a.tax_year - 1
+"""
+
+FORM_SWITCHERS_SQL = f"""
+WITH {_TYPED_CTES},
+latest AS (
+  SELECT form, ein, tax_period,
+         arg_max_null(tax_year, (extract_year, source_file, line_no)) AS tax_year
+  FROM h WHERE ein IS NOT NULL AND tax_period IS NOT NULL GROUP BY ALL),
+y AS (SELECT ein, tax_year, bool_or(form = '990') AS full_form FROM latest
+      WHERE tax_year IS NOT NULL GROUP BY ALL),
+s AS (SELECT a.ein, a.tax_year FROM y a JOIN y b ON b.ein = a.ein AND b.tax_year = a.tax_year - 1
+      WHERE a.full_form <> b.full_form)
+SELECT ein, CAST(count(*) AS INT) AS n_switches, min(tax_year) AS first_switch_year
+FROM s GROUP BY ein
+"""
+
+SUBSECTION_TRENDS_SQL = f"""
+WITH {_TYPED_CTES},
+latest AS (
+  SELECT form, ein, tax_period,
+         arg_max_null(tax_year, (extract_year, source_file, line_no)) AS tax_year,
+         arg_max_null(subsection_cd, (extract_year, source_file, line_no)) AS subsection_cd,
+         arg_max_null(total_revenue, (extract_year, source_file, line_no)) AS total_revenue
+  FROM h WHERE ein IS NOT NULL AND tax_period IS NOT NULL GROUP BY ALL),
+labels AS (SELECT subsection_code, arg_min(classification, (cl_code, classification)) AS classification
+           FROM code_lookup GROUP BY subsection_code),
+g AS (SELECT tax_year, subsection_cd, count(DISTINCT ein) AS n_filers, sum(total_revenue) AS revenue
+      FROM latest GROUP BY ALL)
+SELECT g.tax_year, g.subsection_cd, l.classification, g.n_filers, g.revenue
+FROM g LEFT JOIN labels l ON l.subsection_code = g.subsection_cd
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH {_TYPED_CTES},
+p AS (SELECT * FROM h WHERE tax_year IS NOT NULL),
+g AS (
+  SELECT form AS series, tax_year, count(*) AS n_rows,
+         count(*) FILTER (WHERE ein IS NULL) AS ein_bad,
+         count(*) - count(DISTINCT ein) AS ein_dupes,
+         count(*) FILTER (WHERE tax_period IS NOT NULL
+                          AND NOT regexp_matches(tax_period, '^[0-9]{{6}}$')) AS period_bad,
+         count(*) FILTER (WHERE regexp_matches(tax_period, '^[0-9]{{6}}$')
+                          AND CAST(substr(tax_period, 1, 4) AS INT)
+                              NOT BETWEEN 1985 AND {_MAX_YEAR}) AS period_out,
+         count(*) FILTER (WHERE subsection_cd IS NOT NULL AND subsection_cd NOT IN
+                          (SELECT subsection_code FROM code_lookup)) AS subsection_bad,
+         sum(total_revenue) AS revenue_sum, median(total_revenue) AS revenue_median
+  FROM p GROUP BY ALL),
+targets AS (SELECT DISTINCT series, harmonized_name FROM var_map
+            WHERE series IN ('990', '990ez') AND harmonized_name IS NOT NULL AND harmonized_name <> ''),
+schema_ok AS (
+  SELECT series, bool_and(harmonized_name IN ({", ".join(repr(x) for x in
+        ("ein", "tax_period", "subsection_cd", *CURRENT_TARGETS))})) AS ok
+  FROM targets GROUP BY series),
+prior AS (SELECT series, tax_year, arg_max_null(row_count, recorded_at) AS raw FROM prior_counts
+          GROUP BY ALL),
+d AS (
+  SELECT g.*, pr.series AS ps,
+         CASE WHEN regexp_matches(trim(pr.raw, {_WS}), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(pr.raw, {_WS}) AS BIGINT) END AS b
+  FROM g LEFT JOIN prior pr ON pr.series = g.series AND pr.tax_year = g.tax_year)
+SELECT d.series, d.tax_year, d.n_rows, coalesce(s.ok, true) AS schema_ok, d.ein_bad, d.ein_dupes,
+       d.period_bad, d.period_out, d.subsection_bad, true AS types_ok,
+       CASE WHEN d.ps IS NULL THEN 'no_baseline'
+            WHEN d.b IS NULL OR d.b <= 0 THEN 'invalid_baseline'
+            WHEN abs(d.n_rows - d.b) <= 0.2 * d.b THEN 'ok' ELSE 'outside_bounds' END AS drift_status,
+       coalesce(s.ok, true) AND d.ein_bad = 0 AND d.period_bad = 0 AND d.subsection_bad = 0 AS passed,
+       d.revenue_sum, d.revenue_median
+FROM d LEFT JOIN schema_ok s ON s.series = d.series
+"""
+
+# ---- legacy files --------------------------------------------------------------------
+
+_LEGACY_CTES = f"""
+lf AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, *,
+         CAST(regexp_extract(source_file, 'lg_([0-9]{{4}})_([A-Za-z]+)_b', 1) AS INT) AS file_year,
+         regexp_extract(source_file, 'lg_([0-9]{{4}})_([A-Za-z]+)_b', 2) AS cls
+  FROM legacy_extract),
+lpos AS (SELECT column_name AS col, ordinal_position AS p FROM information_schema.columns
+         WHERE table_name = 'legacy_extract'),
+llng AS (UNPIVOT (SELECT * EXCLUDE (source_file, line_no, file_year) FROM lf)
+         ON COLUMNS(* EXCLUDE (rid, cls)) INTO NAME col VALUE val),
+lvm AS (SELECT DISTINCT series, lower(source_var) AS sv, harmonized_name FROM var_map
+        WHERE series IN ('legacy_pz', 'legacy_pf') AND harmonized_name IS NOT NULL
+          AND trim(harmonized_name) <> ''),
+lmapped AS (
+  SELECT l.rid, lvm.harmonized_name AS target, arg_min_null(l.val, lpos.p) AS val
+  FROM llng l JOIN lpos ON lpos.col = l.col
+  JOIN lvm ON lvm.series = CASE WHEN l.cls = 'privfound' THEN 'legacy_pf' ELSE 'legacy_pz' END
+          AND lvm.sv = lower(l.col)
+  WHERE l.val <> ''
+  GROUP BY l.rid, lvm.harmonized_name),
+lwide AS (SELECT rid, {_wide(LEGACY_TARGETS)} FROM lmapped GROUP BY rid),
+ltyped AS (
+  SELECT lf.rid, lf.source_file, lf.line_no, lf.file_year, lf.cls,
+    CASE WHEN lf.cls = 'privfound' THEN '990pf' ELSE '990combined' END AS series,
+    {_ein('w."r_ein"')} AS ein,
+    trim(w."r_tax_period", {_WS}) AS p,
+    {_period_year(f'trim(w."r_tax_period", {_WS})')} AS y,
+    {_period_month(f'trim(w."r_tax_period", {_WS})')} AS tax_month,
+    {_subsection('w."r_subsection_cd"')} AS sub,
+    {_typed_list(LEGACY_TARGETS)}
+  FROM lf LEFT JOIN lwide w ON w.rid = lf.rid),
+lh AS (
+  SELECT *,
+    CASE WHEN y IS NULL THEN NULL ELSE p END AS tax_period,
+    coalesce(y, file_year) AS tax_year,
+    CASE WHEN sub IS NULL AND cls IN ('charities', 'privfound') THEN 3 ELSE sub END AS subsection_cd
+  FROM ltyped)
+"""
+
+HARMONIZE_LEGACY_SQL = f"""
+WITH {_LEGACY_CTES}
+SELECT source_file, line_no, series, cls AS source_subsection_class, ein, tax_period, tax_year,
+       tax_month, subsection_cd, coalesce(subsection_cd = 3, false) AS is_501c3,
+       {", ".join(LEGACY_TARGETS)}
+FROM lh WHERE tax_year BETWEEN 1985 AND 2011
+"""
+
+LEGACY_ACTIVITY_PANEL_SQL = f"""
+WITH {_LEGACY_CTES},
+r AS (
+  SELECT lh.file_year,
+         CASE WHEN regexp_matches(substr(upper(trim(lf."NTEECC", {_WS})), 1, 1), '^[A-Z]$')
+              THEN substr(upper(trim(lf."NTEECC", {_WS})), 1, 1) END AS major,
+         trim(lf."STATE", {_WS}) AS state, lh.ein, lh.total_revenue
+  FROM lh JOIN lf ON lf.rid = lh.rid WHERE lh.tax_year BETWEEN 1985 AND 2011)
+SELECT file_year, major, state, count(*) AS n_rows, count(DISTINCT ein) AS n_filers,
+       sum(total_revenue) AS revenue
+FROM r GROUP BY ALL
+"""
+
+# ---- merged panel --------------------------------------------------------------------
+
+_PANEL_CTES = f"""
+{_TYPED_CTES},
+{_LEGACY_CTES},
+cur_all AS (
+  SELECT t.*, t.extract_year > min(t.extract_year) OVER (PARTITION BY t.form, t.ein, t.tax_period)
+         AS is_amendment
+  FROM typed t),
+cur AS (
+  SELECT tax_year, ein, tax_period,
+         arg_min_null(total_revenue, (source_file, line_no)) AS total_revenue,
+         arg_min_null(total_assets_eoy, (source_file, line_no)) AS total_assets_eoy,
+         arg_min_null(total_contributions, (source_file, line_no)) AS total_contributions,
+         arg_min_null(subsection_cd, (source_file, line_no)) AS subsection_cd
+  FROM cur_all GROUP BY tax_year, ein, tax_period),
+leg AS (
+  SELECT tax_year, ein, tax_period,
+         arg_min_null(total_revenue, (source_file, line_no)) AS total_revenue,
+         arg_min_null(total_assets_eoy, (source_file, line_no)) AS total_assets_eoy,
+         arg_min_null(total_contributions, (source_file, line_no)) AS total_contributions,
+         arg_min_null(subsection_cd, (source_file, line_no)) AS subsection_cd
+  FROM lh WHERE series = '990combined' GROUP BY tax_year, ein, tax_period)
+"""
+
+BUILD_PANEL_SQL = f"""
+WITH {_PANEL_CTES}
+SELECT coalesce(c.tax_year, l.tax_year) AS tax_year, coalesce(c.ein, l.ein) AS ein,
+       coalesce(c.tax_period, l.tax_period) AS tax_period,
+       CASE WHEN c.present THEN 'soi_current' ELSE 'legacy' END AS source_pipeline,
+       coalesce(c.present AND l.present, false) AS has_legacy_augment,
+       coalesce(c.total_revenue, l.total_revenue) AS total_revenue,
+       coalesce(c.total_assets_eoy, l.total_assets_eoy) AS total_assets_eoy,
+       coalesce(c.total_contributions, l.total_contributions) AS total_contributions,
+       coalesce(c.subsection_cd, l.subsection_cd) AS subsection_cd
+FROM (SELECT *, true AS present FROM cur) c
+FULL OUTER JOIN (SELECT *, true AS present FROM leg) l
+  ON c.tax_year IS NOT DISTINCT FROM l.tax_year AND c.ein IS NOT DISTINCT FROM l.ein
+ AND c.tax_period IS NOT DISTINCT FROM l.tax_period
+"""
+
+KEY_OVERLAP_SQL = f"""
+WITH {_PANEL_CTES},
+k AS (
+  SELECT coalesce(c.tax_year, l.tax_year) AS tax_year, c.present IS NOT NULL AS on_cur,
+         l.present IS NOT NULL AS on_leg
+  FROM (SELECT tax_year, ein, tax_period, true AS present FROM cur) c
+  FULL OUTER JOIN (SELECT tax_year, ein, tax_period, true AS present FROM leg) l
+    ON c.tax_year IS NOT DISTINCT FROM l.tax_year AND c.ein IS NOT DISTINCT FROM l.ein
+   AND c.tax_period IS NOT DISTINCT FROM l.tax_period)
+SELECT tax_year, count(*) FILTER (WHERE on_leg) AS n_legacy, count(*) FILTER (WHERE on_cur) AS n_current,
+       count(*) FILTER (WHERE on_cur AND on_leg) AS n_both,
+       count(*) FILTER (WHERE on_leg AND NOT on_cur) AS n_legacy_only,
+       count(*) FILTER (WHERE on_cur AND NOT on_leg) AS n_current_only
+FROM k GROUP BY tax_year
+"""
+
+# ---- crosswalks, dictionaries and file listings --------------------------------------
+
+LOCATION_CATEGORY_SQL = """
+WITH l AS (SELECT series, source_var, harmonized_name, lower(coalesce(location, section)) AS t
+           FROM var_map)
+SELECT series, source_var, harmonized_name,
+  CASE WHEN t IS NULL OR t = '' THEN 'other'
+       WHEN t LIKE '%header%' OR t LIKE '%item a%' OR t LIKE '%top of form%'
+         OR t LIKE '%basic info%' OR t LIKE '%classification%' THEN 'header'
+       WHEN t LIKE '%sch a%' OR t LIKE '%schedule a%' THEN 'sched_a'
+       WHEN t LIKE '%sch b%' OR t LIKE '%schedule b%' THEN 'sched_b'
+       WHEN regexp_matches(t, '(pt|part) ([ivx]+|[0-9]+)')
+         THEN 'part_' || regexp_extract(t, '(pt|part) ([ivx]+|[0-9]+)', 2)
+       ELSE 'other' END AS category
+FROM l
+"""
+
+YEARS_COLLAPSE_SQL = """
+WITH y AS (SELECT DISTINCT series, lower(var_name) AS v, dict_year FROM var_catalog),
+g AS (SELECT *, dict_year - row_number() OVER (PARTITION BY series, v ORDER BY dict_year) AS grp FROM y),
+r AS (SELECT series, v, min(dict_year) AS a, max(dict_year) AS b FROM g GROUP BY series, v, grp)
+SELECT series, v AS var_name,
+       string_agg(CASE WHEN a = b THEN CAST(a AS VARCHAR) ELSE a || '-' || b END, ', ' ORDER BY a)
+         AS years_text
+FROM r GROUP BY series, v
+"""
+
+YEARS_PRESENT_HISTOGRAM_SQL = """
+WITH v AS (SELECT series, lower(var_name) AS v, count(DISTINCT dict_year) AS n_years
+           FROM var_catalog GROUP BY ALL)
+SELECT series, CAST(n_years AS INT) AS n_years, count(*) AS n_variables FROM v GROUP BY ALL
+"""
+
+COMBINED_COVERAGE_SQL = f"""
+WITH e AS ({YEARS_EXPAND_SQL}),
+names AS (SELECT DISTINCT harmonized_name FROM var_map
+          WHERE series IN ('legacy_pz', '990') AND harmonized_name IS NOT NULL AND harmonized_name <> ''),
+g AS (
+  SELECT n.harmonized_name,
+         coalesce(list_sort(list(DISTINCT e.year) FILTER (WHERE e.series = 'legacy_pz')), []) AS legacy_years,
+         coalesce(list_sort(list(DISTINCT e.year) FILTER (WHERE e.series = '990')), []) AS current_years,
+         coalesce(list_sort(list(DISTINCT e.year) FILTER (WHERE e.series IN ('legacy_pz', '990'))), [])
+           AS years
+  FROM names n LEFT JOIN e ON e.harmonized_name = n.harmonized_name GROUP BY n.harmonized_name)
+SELECT harmonized_name, legacy_years, current_years, years, CAST(len(years) AS INT) AS n_years FROM g
+"""
+
+CROSSWALK_INHERIT_SQL = """
+WITH ez AS (SELECT DISTINCT lower(var_name) AS var_name FROM var_catalog WHERE series = '990ez'),
+vm AS (SELECT row_number() OVER () AS rn, * FROM var_map),
+m AS (SELECT lower(source_var) AS v, arg_min_null(harmonized_name, rn) AS t FROM vm
+      WHERE series = '990' GROUP BY lower(source_var))
+SELECT ez.var_name, m.t AS harmonized_name,
+       CASE WHEN m.v IS NOT NULL THEN 'from_990' ELSE 'ez_only' END AS origin
+FROM ez LEFT JOIN m ON m.v = ez.var_name
+"""
+
+_HEADER_NAMES = f"""
+raw AS (
+  SELECT path, series, year, regexp_replace(header_line, '^﻿', '') AS h FROM file_catalog
+  WHERE tier = 'raw' AND header_line IS NOT NULL AND series IN ('990', '990ez')),
+parts AS (
+  SELECT path, series, year,
+         CASE WHEN path LIKE '%.dat' THEN string_split(h, ' ') ELSE string_split(h, ',') END AS ps
+  FROM raw),
+names AS (SELECT path, series, year, lower(trim(unnest(ps), {_WS})) AS name FROM parts)
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH {_HEADER_NAMES},
+cols AS (SELECT DISTINCT series, year, name FROM names WHERE name <> ''),
+yrs AS (SELECT DISTINCT series, year FROM file_catalog WHERE tier = 'raw' AND series IN ('990', '990ez')),
+pairs AS (SELECT series, year, lag(year) OVER (PARTITION BY series ORDER BY year) AS prev FROM yrs)
+SELECT p.series, p.year, c.name AS column_name, 'added' AS change
+FROM pairs p JOIN cols c ON c.series = p.series AND c.year = p.year
+WHERE p.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cols o WHERE o.series = p.series
+  AND o.year = p.prev AND o.name = c.name)
+UNION ALL
+SELECT p.series, p.year, c.name, 'removed'
+FROM pairs p JOIN cols c ON c.series = p.series AND c.year = p.prev
+WHERE NOT EXISTS (SELECT 1 FROM cols o WHERE o.series = p.series AND o.year = p.year AND o.name = c.name)
+"""
+
+PRECHECK_FILES_SQL = f"""
+WITH {_HEADER_NAMES},
+per AS (SELECT path, CAST(count(*) AS INT) AS n, CAST(count(DISTINCT name) AS INT) AS u FROM names
+        WHERE name <> '' GROUP BY path),
+e AS ({YEARS_EXPAND_SQL}),
+exp AS (SELECT series, year, CAST(count(DISTINCT lower(source_var)) AS INT) AS n_expected FROM e
+        WHERE series IN ('990', '990ez') GROUP BY ALL),
+f AS (
+  SELECT fc.path, fc.series, fc.year, fc.byte_size, fc.line_count, coalesce(per.n, 0) AS n_names,
+         coalesce(per.u, 0) AS n_unique, coalesce(exp.n_expected, 0) AS n_expected
+  FROM file_catalog fc LEFT JOIN per ON per.path = fc.path
+  LEFT JOIN exp ON exp.series = fc.series AND exp.year = fc.year
+  WHERE fc.tier = 'raw' AND fc.series IN ('990', '990ez')),
+c AS (
+  SELECT path, series, year, n_names, n_expected, byte_size > 0 AS exists_nonempty,
+         n_names > 0 AS has_header, line_count > 1 AS has_rows, n_names = n_unique AS no_duplicate_names,
+         abs(n_names - n_expected) <= 0.05 * n_expected AS count_ok
+  FROM f)
+SELECT *, exists_nonempty AND has_header AND has_rows AND no_duplicate_names AND count_ok AS passed
+FROM c
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -445,4 +821,23 @@ REFERENCE_SQL = {
     "lookup_coverage": LOOKUP_COVERAGE_SQL,
     "dictionary_staleness": DICTIONARY_STALENESS_SQL,
     "org_name_variants": ORG_NAME_VARIANTS_SQL,
+    "harmonize_current": HARMONIZE_CURRENT_SQL,
+    "crosswalk_apply": CROSSWALK_APPLY_SQL,
+    "reject_counts": REJECT_COUNTS_SQL,
+    "derive_combined": DERIVE_COMBINED_SQL,
+    "revenue_growth": REVENUE_GROWTH_SQL,
+    "form_switchers": FORM_SWITCHERS_SQL,
+    "subsection_trends": SUBSECTION_TRENDS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "harmonize_legacy": HARMONIZE_LEGACY_SQL,
+    "legacy_activity_panel": LEGACY_ACTIVITY_PANEL_SQL,
+    "build_panel": BUILD_PANEL_SQL,
+    "key_overlap": KEY_OVERLAP_SQL,
+    "location_category": LOCATION_CATEGORY_SQL,
+    "years_collapse": YEARS_COLLAPSE_SQL,
+    "years_present_histogram": YEARS_PRESENT_HISTOGRAM_SQL,
+    "combined_coverage": COMBINED_COVERAGE_SQL,
+    "crosswalk_inherit": CROSSWALK_INHERIT_SQL,
+    "schema_drift": SCHEMA_DRIFT_SQL,
+    "precheck_files": PRECHECK_FILES_SQL,
 }
