@@ -59,10 +59,26 @@ def first_non_blank(cols: Iterable[Column | str]) -> Column:
     return cols[0] if len(cols) == 1 else F.coalesce(*cols)
 
 
+# Characters a decimal number may be written with.
+DECIMAL_CHARS = "0123456789.+-eE"
+
+
+def only_chars(c: Column, allowed: str) -> Column:
+    """True when every character of ``c`` is in ``allowed`` (no regular expression)."""
+    return F.translate(c, allowed, "") == ""
+
+
 def parse_decimal(c: Column | str) -> Column:
-    """Text that reads fully as a decimal number, as a double; else null."""
+    """Text that reads fully as a decimal number, as a double; else null.
+
+    Same set as ``DECIMAL_PATTERN``: once the text holds only digits, point,
+    signs and exponent letters, the cast rejects every malformed arrangement
+    itself, so no regular expression runs per value.  The character check
+    keeps out what the cast alone would take (spaces, 'NaN', 'Infinity',
+    hexadecimal, type suffixes).
+    """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    return F.when(only_chars(c, DECIMAL_CHARS) & (c != ""), c.try_cast("double"))
 
 
 def norm_ein(c: Column | str) -> Column:
@@ -84,7 +100,7 @@ def _period_valid(period: Column, max_year: int) -> Column:
     year = F.substring(period, 1, 4).try_cast("int")
     month = F.substring(period, 5, 2).try_cast("int")
     return (
-        period.rlike("^[0-9]{6}$")
+        (F.length(period) == 6) & only_chars(period, "0123456789")
         & year.between(MIN_TAX_YEAR, max_year)
         & month.between(1, 12)
     )
@@ -120,10 +136,11 @@ def is_501c3(subsection_cd: Column | str) -> Column:
 
 def norm_amount(c: Column | str) -> Column:
     """Money text to a double: '$' and ',' removed, '(x)' negative, junk null."""
-    t = F.regexp_replace(trim_ws(c), "[$,]", "")
+    t = F.translate(trim_ws(c), "$,", "")
     wrapped = t.startswith("(") & t.endswith(")") & (F.length(t) >= 2)
-    inner = F.substring(t, F.lit(2), F.length(t) - 2)
-    return F.when(wrapped, -parse_decimal(inner)).otherwise(parse_decimal(t))
+    body = F.when(wrapped, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
+    value = parse_decimal(body)
+    return F.when(wrapped, -value).otherwise(value)
 
 
 def _flag(c: Column | str, true_set, false_set) -> Column:

@@ -83,6 +83,19 @@ def map_text(
     return Mapping(list(targets), text)
 
 
+def with_text(df: DataFrame, mapping: Mapping, keep: Sequence[str | Column]) -> tuple[DataFrame, Mapping]:
+    """Project every target's chosen raw text once, next to the ``keep`` columns.
+
+    The typing rules then read a plain column.  Catalyst keeps the two
+    projections apart (the text choice is referenced several times and is
+    not cheap), so each rule's generated code stays small enough for the
+    JIT to compile instead of one giant expression per target.
+    """
+    names = {t: f"_raw{i}" for i, t in enumerate(mapping.targets)}
+    out = df.select(*keep, *[mapping.text[t].alias(names[t]) for t in mapping.targets])
+    return out, Mapping(list(mapping.targets), {t: F.col(n) for t, n in names.items()})
+
+
 def typed_columns(
     mapping: Mapping, whitelist: Sequence[int], max_year: int | None = None
 ) -> list[Column]:

@@ -18,7 +18,7 @@ from panelforge.functions import normalize as N
 from panelforge.operators import harmonize as H
 from panelforge.sources.crosswalk import Crosswalk, load_crosswalk, load_whitelist
 from panelforge.sources.sinks import write_by_group
-from panelforge.sources.tables import read_ordered, read_table
+from panelforge.sources.tables import read_ordered, read_table, spread
 
 # Crosswalk series of the current extracts, one per form.
 CURRENT_FORMS = ("990", "990ez")
@@ -56,7 +56,7 @@ class CurrentInputs:
 
 def load_current(spark: SparkSession, root: str, max_year: int | None = None) -> CurrentInputs:
     return CurrentInputs(
-        extract=read_table(spark, root, "filing_extract"),
+        extract=spread(read_table(spark, root, "filing_extract")),
         crosswalk=load_crosswalk(read_ordered(spark, root, "var_map")),
         whitelist=load_whitelist(read_table(spark, root, "code_lookup")),
         max_year=max_year,
@@ -65,8 +65,8 @@ def load_current(spark: SparkSession, root: str, max_year: int | None = None) ->
 
 def typed_rows(inp: CurrentInputs, carry: Sequence[str] = ()) -> DataFrame:
     """Every extract row mapped and typed, before the year filter."""
-    m = inp.mapping()
-    return inp.extract.select(
+    text, m = H.with_text(inp.extract, inp.mapping(), [*PROVENANCE, *carry])
+    return text.select(
         *PROVENANCE, *H.typed_columns(m, inp.whitelist, inp.max_year), *carry
     )
 

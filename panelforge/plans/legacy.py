@@ -18,7 +18,7 @@ from panelforge.operators.versions import bounded_broadcast
 from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.sources.crosswalk import Crosswalk, load_crosswalk, load_whitelist
 from panelforge.sources.sinks import write_by_group
-from panelforge.sources.tables import read_ordered, read_table
+from panelforge.sources.tables import read_ordered, read_table, spread
 
 # Filer class -> (crosswalk series, output series).
 FOUNDATION_CLASS = "privfound"
@@ -75,6 +75,7 @@ def legacy_typed(lg: DataFrame, xwalk: Crosswalk, whitelist: Sequence[int],
     cls = file_class()
     xseries = F.when(cls == FOUNDATION_CLASS, "legacy_pf").otherwise("legacy_pz")
     mapping = H.map_text(lg, xwalk, xseries, LEGACY_XWALK_SERIES, H.LEGACY_REQUIRED)
+    lg, mapping = H.with_text(lg, mapping, ["source_file", "line_no", *carry])
     typed = lg.select(
         "source_file", "line_no",
         F.when(cls == FOUNDATION_CLASS, "990pf").otherwise("990combined").alias("series"),
@@ -117,7 +118,7 @@ def harmonized_legacy(spark: SparkSession, root: str, carry: Sequence[str] = (),
                       clamp: bool = True, max_year: int | None = None) -> DataFrame:
     """Legacy rows of the stored table, harmonized."""
     xwalk, whitelist = legacy_reference(spark, root)
-    return legacy_typed(read_table(spark, root, "legacy_extract"), xwalk, whitelist,
+    return legacy_typed(spread(read_table(spark, root, "legacy_extract")), xwalk, whitelist,
                         carry, clamp, max_year)
 
 

@@ -32,3 +32,17 @@ def read_ordered(spark: SparkSession, root: str, name: str) -> DataFrame:
             F.col("_metadata.row_index").alias("row"),
         ).alias(ROW_ORDER),
     )
+
+
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_tasks`` tasks when its scan yields fewer.
+
+    Row-by-row typing of the extracts is CPU-bound.  A large input already
+    has a task per file split and is returned unchanged (no shuffle); a
+    small file with one or two row groups would otherwise leave most cores
+    idle.  ``min_tasks`` defaults to the session's default parallelism.
+    """
+    sc = df.sparkSession.sparkContext
+    want = sc.defaultParallelism if min_tasks is None else min_tasks
+    have = df.rdd.getNumPartitions()
+    return df.repartition(want) if have < want else df
