@@ -790,6 +790,104 @@ SELECT *, exists_nonempty AND has_header AND has_rows AND no_duplicate_names AND
 FROM c
 """
 
+
+# ---- profiles and dictionaries of the harmonized partitions --------------------------
+
+
+def _kind(name: str) -> str:
+    """Type name of a harmonized current column."""
+    if name in ("source_file", "form", "ein", "tax_period"):
+        return "string"
+    if name in ("line_no", "extract_year", "tax_year", "tax_month", "subsection_cd"):
+        return "integer"
+    if name in ("is_501c3", "is_amendment", "efile_indicator") or name.endswith("_cd"):
+        return "boolean"
+    return "double"
+
+
+# Every column of the harmonized current table, in output order.
+_HC_COLUMNS = ("source_file", "line_no", "form", "extract_year", "ein", "tax_period", "tax_year",
+               "tax_month", "subsection_cd", "is_501c3", "is_amendment", *CURRENT_TARGETS)
+
+
+def _long_partitions() -> str:
+    """(series, tax_year, column_name, data_type, num, txt, boo) per row and column."""
+    parts = []
+    for c in _HC_COLUMNS:
+        k = _kind(c)
+        num = f"CAST({c} AS DOUBLE)" if k in ("integer", "double") else "CAST(NULL AS DOUBLE)"
+        txt = f"{c}" if k == "string" else "CAST(NULL AS VARCHAR)"
+        boo = f"{c}" if k == "boolean" else "CAST(NULL AS BOOLEAN)"
+        parts.append(f"SELECT form AS series, tax_year, '{c}' AS column_name, '{k}' AS data_type, "
+                     f"{num} AS num, {txt} AS txt, {boo} AS boo FROM hc")
+    return "\n  UNION ALL ".join(parts)
+
+
+_PROFILE_CTES = f"""
+{_TYPED_CTES},
+hc AS (SELECT *, coalesce(subsection_cd = 3, false) AS is_501c3 FROM h WHERE tax_year IS NOT NULL),
+lv AS ({_long_partitions()}),
+lvp AS (SELECT *, (num IS NOT NULL OR (txt IS NOT NULL AND txt <> '') OR boo IS NOT NULL) AS present
+        FROM lv)
+"""
+
+DATA_DICTIONARY_SQL = f"""
+WITH {_PROFILE_CTES},
+d AS (
+  SELECT series, tax_year, column_name, data_type, count(*) AS n_rows,
+         count(*) FILTER (WHERE present) AS n_non_blank,
+         count(DISTINCT CASE WHEN present THEN coalesce(CAST(num + 0.0 AS VARCHAR), txt,
+                                                        CAST(boo AS VARCHAR)) END) AS n_distinct,
+         min(num) AS min_value, max(num) AS max_value
+  FROM lvp GROUP BY ALL),
+vmo AS (SELECT row_number() OVER () AS rn, * FROM var_map),
+meta AS (
+  SELECT series, harmonized_name, arg_min_null(description, rn) AS description,
+         arg_min_null(location, rn) AS location, string_agg(source_var, '|' ORDER BY rn) AS source_vars
+  FROM vmo WHERE harmonized_name IS NOT NULL GROUP BY ALL)
+SELECT d.series, d.tax_year, d.column_name, d.data_type, d.n_rows, d.n_non_blank,
+       round_even(100.0 * (d.n_rows - d.n_non_blank) / d.n_rows, 2) AS null_pct, d.n_distinct,
+       d.min_value, d.max_value, m.description, m.location, m.source_vars
+FROM d LEFT JOIN meta m ON m.series = d.series AND m.harmonized_name = d.column_name
+"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH {_PROFILE_CTES},
+g AS (
+  SELECT series, tax_year, column_name, data_type, count(*) AS n_rows,
+         count(*) FILTER (WHERE present) AS n_non_blank,
+         count(*) FILTER (WHERE num IS NULL AND txt IS NULL AND boo IS NULL) AS n_null,
+         count(*) FILTER (WHERE txt = '') AS n_empty,
+         min(num) AS mn, max(num) AS mx, avg(num) AS mean, quantile_cont(num, 0.5) AS median,
+         stddev_samp(num) AS sd, quantile_cont(num, 0.25) AS q1, quantile_cont(num, 0.75) AS q3,
+         count(*) FILTER (WHERE num = 0) AS n_zero, count(*) FILTER (WHERE num < 0) AS n_negative,
+         count(DISTINCT txt) FILTER (WHERE txt <> '') AS n_distinct,
+         min(length(txt)) FILTER (WHERE txt <> '') AS min_len,
+         max(length(txt)) FILTER (WHERE txt <> '') AS max_len,
+         avg(length(txt)) FILTER (WHERE txt <> '') AS mean_len,
+         count(*) FILTER (WHERE boo) AS n_true, count(*) FILTER (WHERE NOT boo) AS n_false
+  FROM lvp GROUP BY ALL)
+SELECT series, tax_year, column_name, n_rows, n_non_blank, n_null, n_empty,
+       round_even(100.0 * n_non_blank / n_rows, 2) AS pct_complete,
+       CASE WHEN data_type IN ('integer', 'double') THEN mn END AS "min",
+       CASE WHEN data_type IN ('integer', 'double') THEN mx END AS "max",
+       CASE WHEN data_type IN ('integer', 'double') THEN mean END AS mean,
+       CASE WHEN data_type IN ('integer', 'double') THEN median END AS median,
+       CASE WHEN data_type IN ('integer', 'double') THEN sd END AS sd,
+       CASE WHEN data_type IN ('integer', 'double') THEN q1 END AS q1,
+       CASE WHEN data_type IN ('integer', 'double') THEN q3 END AS q3,
+       CASE WHEN data_type IN ('integer', 'double') THEN q3 - q1 END AS iqr,
+       CASE WHEN data_type IN ('integer', 'double') THEN n_zero END AS n_zero,
+       CASE WHEN data_type IN ('integer', 'double') THEN n_negative END AS n_negative,
+       CASE WHEN data_type = 'string' THEN n_distinct END AS n_distinct,
+       CASE WHEN data_type = 'string' THEN CAST(min_len AS INT) END AS min_len,
+       CASE WHEN data_type = 'string' THEN CAST(max_len AS INT) END AS max_len,
+       CASE WHEN data_type = 'string' THEN round_even(mean_len, 1) END AS mean_len,
+       CASE WHEN data_type = 'boolean' THEN n_true END AS n_true,
+       CASE WHEN data_type = 'boolean' THEN n_false END AS n_false
+FROM g
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -840,4 +938,6 @@ REFERENCE_SQL = {
     "crosswalk_inherit": CROSSWALK_INHERIT_SQL,
     "schema_drift": SCHEMA_DRIFT_SQL,
     "precheck_files": PRECHECK_FILES_SQL,
+    "data_dictionary": DATA_DICTIONARY_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
 }
