@@ -888,6 +888,86 @@ SELECT series, tax_year, column_name, n_rows, n_non_blank, n_null, n_empty,
 FROM g
 """
 
+
+
+def _category(loc: str) -> str:
+    """Report category of a lowercase location text."""
+    return f"""(CASE WHEN {loc} IS NULL OR {loc} = '' THEN 'other'
+       WHEN {loc} LIKE '%header%' OR {loc} LIKE '%item a%' OR {loc} LIKE '%top of form%'
+         OR {loc} LIKE '%basic info%' OR {loc} LIKE '%classification%' THEN 'header'
+       WHEN {loc} LIKE '%sch a%' OR {loc} LIKE '%schedule a%' THEN 'sched_a'
+       WHEN {loc} LIKE '%sch b%' OR {loc} LIKE '%schedule b%' THEN 'sched_b'
+       WHEN regexp_matches({loc}, '(pt|part) ([ivx]+|[0-9]+)')
+         THEN 'part_' || regexp_extract({loc}, '(pt|part) ([ivx]+|[0-9]+)', 2)
+       ELSE 'other' END)"""
+
+
+CATEGORY_REPORT_SQL = f"""
+WITH {_PROFILE_CTES},
+comp AS (SELECT series, tax_year, column_name, count(*) AS n_rows,
+                count(*) FILTER (WHERE present) AS nnb FROM lvp GROUP BY ALL),
+vmo AS (SELECT row_number() OVER () AS rn, * FROM var_map),
+cat AS (SELECT series, harmonized_name,
+               arg_min_null({_category("lower(coalesce(location, section))")}, rn) AS category
+        FROM vmo WHERE harmonized_name IS NOT NULL GROUP BY ALL),
+per_series AS (SELECT series, category, count(*) AS n_columns FROM cat GROUP BY ALL),
+g AS (SELECT comp.series, comp.tax_year, cat.category, count(*) AS n_present,
+             round_even(avg(100.0 * nnb / n_rows), 2) AS mean_completeness
+      FROM comp JOIN cat ON cat.series = comp.series AND cat.harmonized_name = comp.column_name
+      GROUP BY ALL)
+SELECT g.series, g.tax_year, g.category, CAST(p.n_columns AS INT) AS n_columns,
+       CAST(g.n_present AS INT) AS n_present, g.mean_completeness
+FROM g JOIN per_series p ON p.series = g.series AND p.category = g.category
+"""
+
+# Columns of the combined series that completeness is measured on, when expected.
+_COMBINED_AUDITED = ("ein", "tax_period", "tax_year", "tax_month", "subsection_cd", "is_501c3",
+                     "extract_year", "is_amendment", "source_form", "total_revenue",
+                     "total_assets_eoy", "total_liabilities_eoy", "total_contributions",
+                     "government_grants", "non_pf_status_reason", "foreign_office_cd",
+                     "efile_indicator")
+_PIPELINE_AUDITED = ("ein", "tax_period", "tax_year", "tax_month", "subsection_cd", "is_501c3",
+                     "extract_year", "is_amendment", "source_form")
+
+
+def _combined_long() -> str:
+    parts = []
+    for c in _COMBINED_AUDITED:
+        present = f"({c} IS NOT NULL AND {c} <> '')" if c in ("ein", "tax_period", "source_form") \
+            else f"{c} IS NOT NULL"
+        parts.append(f"SELECT tax_year, extract_year, source_form, '{c}' AS column_name, "
+                     f"{present} AS present FROM cb")
+    return "\n  UNION ALL ".join(parts)
+
+
+VINTAGE_COMPLETENESS_SQL = f"""
+WITH {_TYPED_CTES},
+cb AS (SELECT {_COMBINED_SELECT} FROM h WHERE tax_year IS NOT NULL),
+lv AS ({_combined_long()}),
+comp AS (SELECT tax_year, extract_year, source_form, column_name, count(*) AS n_rows,
+                count(*) FILTER (WHERE present) AS nnb FROM lv GROUP BY ALL),
+shared AS (SELECT harmonized_name FROM var_map WHERE series = '990'
+           INTERSECT SELECT harmonized_name FROM var_map WHERE series = '990ez'),
+ye AS ({YEARS_EXPAND_SQL}),
+expected AS (SELECT DISTINCT series, harmonized_name, year FROM ye
+             WHERE series IN ('990', '990ez') AND harmonized_name IN (SELECT * FROM shared)),
+ec AS (
+  SELECT c.* FROM comp c
+  WHERE c.column_name IN ({", ".join(repr(x) for x in _PIPELINE_AUDITED)})
+     OR EXISTS (SELECT 1 FROM expected e WHERE e.series = c.source_form AND e.year = c.extract_year
+                AND e.harmonized_name = c.column_name)),
+cohort AS (
+  SELECT tax_year, extract_year, source_form, max(n_rows) AS n_rows,
+         CAST(count(*) AS INT) AS n_expected_cols,
+         round_even(avg(100.0 * nnb / n_rows), 2) AS completeness_pct
+  FROM ec GROUP BY ALL)
+SELECT * FROM cohort
+UNION ALL
+SELECT tax_year, NULL, NULL, sum(n_rows), NULL,
+       round_even(sum(completeness_pct * n_rows) / sum(n_rows), 2)
+FROM cohort GROUP BY tax_year
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -940,4 +1020,6 @@ REFERENCE_SQL = {
     "precheck_files": PRECHECK_FILES_SQL,
     "data_dictionary": DATA_DICTIONARY_SQL,
     "column_profile": COLUMN_PROFILE_SQL,
+    "category_report": CATEGORY_REPORT_SQL,
+    "vintage_completeness": VINTAGE_COMPLETENESS_SQL,
 }
