@@ -968,6 +968,49 @@ SELECT tax_year, NULL, NULL, sum(n_rows), NULL,
 FROM cohort GROUP BY tax_year
 """
 
+
+
+# Non-key columns carried by both the combined current rows and the legacy rows.
+_AUDIT_SHARED = (("source_file", "string"), ("line_no", "integer"), ("tax_month", "integer"),
+                 ("subsection_cd", "integer"), ("is_501c3", "boolean"), ("total_revenue", "double"),
+                 ("total_assets_eoy", "double"), ("total_liabilities_eoy", "double"),
+                 ("total_contributions", "double"))
+
+
+def _as_text(x: str, kind: str) -> str:
+    if kind == "boolean":
+        return f"(CASE WHEN {x} THEN 'TRUE' WHEN NOT {x} THEN 'FALSE' END)"
+    if kind == "double":
+        return (f"(CASE WHEN {x} = floor({x}) AND abs({x}) < 9e18 THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) "
+                f"ELSE CAST({x} AS VARCHAR) END)")
+    return f"CAST({x} AS VARCHAR)"
+
+
+def _side_first(rel: str) -> str:
+    cols = ", ".join(f"arg_min_null({c}, (source_file, line_no)) AS {c}" for c, _ in _AUDIT_SHARED)
+    return f"SELECT tax_year, ein, tax_period, {cols} FROM {rel} GROUP BY tax_year, ein, tax_period"
+
+
+def _audit_rows() -> str:
+    parts = []
+    for c, k in _AUDIT_SHARED:
+        blank_c = f"c.{c} IS NOT NULL" + (f" AND c.{c} <> ''" if k == "string" else "")
+        blank_l = f"l.{c} IS NOT NULL" + (f" AND l.{c} <> ''" if k == "string" else "")
+        parts.append(f"SELECT c.tax_year, c.ein, c.tax_period, '{c}' AS column_name, "
+                     f"{_as_text('c.' + c, k)} AS current_value, {_as_text('l.' + c, k)} AS legacy_value "
+                     f"FROM ac c JOIN al l ON c.tax_year IS NOT DISTINCT FROM l.tax_year "
+                     f"AND c.ein IS NOT DISTINCT FROM l.ein AND c.tax_period IS NOT DISTINCT FROM l.tax_period "
+                     f"WHERE {blank_c} AND {blank_l} AND c.{c} <> l.{c}")
+    return "\nUNION ALL ".join(parts)
+
+
+MERGE_DISAGREEMENTS_SQL = f"""
+WITH {_PANEL_CTES},
+ac AS ({_side_first("(SELECT *, coalesce(subsection_cd = 3, false) AS is_501c3 FROM cur_all)")}),
+al AS ({_side_first("(SELECT *, coalesce(subsection_cd = 3, false) AS is_501c3 FROM lh WHERE series = '990combined')")})
+{_audit_rows()}
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -1022,4 +1065,5 @@ REFERENCE_SQL = {
     "column_profile": COLUMN_PROFILE_SQL,
     "category_report": CATEGORY_REPORT_SQL,
     "vintage_completeness": VINTAGE_COMPLETENESS_SQL,
+    "merge_disagreements": MERGE_DISAGREEMENTS_SQL,
 }
