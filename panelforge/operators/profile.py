@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType,
                  T.FloatType, T.DecimalType)
 
@@ -73,17 +75,16 @@ def profile(long_df: DataFrame, group: Sequence[str], exact: bool = True,
     num, txt, boo = F.col("num"), F.col("txt"), F.col("boo")
     is_num = F.col("data_type").isin("integer", "double")
     length = F.when(F.col("present") & txt.isNotNull(), F.length(txt))
-    if exact:
-        qs = F.percentile(num, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        qs = F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy)
+    quartiles = []
+    if not exact:
+        quartiles = [F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias("_q")]
     g = long_df.groupBy(*group, "column_name", "data_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("present")).alias("n_non_blank"),
         F.count_if(num.isNull() & txt.isNull() & boo.isNull()).alias("n_null"),
         F.count_if(txt == "").alias("n_empty"),
         F.min(num).alias("min"), F.max(num).alias("max"), F.avg(num).alias("mean"),
-        qs.alias("_q"), F.stddev_samp(num).alias("sd"),
+        *quartiles, F.stddev_samp(num).alias("sd"),
         F.count_if(num == 0).alias("n_zero"), F.count_if(num < 0).alias("n_negative"),
         F.count(num).alias("n_numeric"),
         F.count_distinct(F.when(F.col("present") & txt.isNotNull(), txt)).alias("n_distinct"),
@@ -91,6 +92,12 @@ def profile(long_df: DataFrame, group: Sequence[str], exact: bool = True,
         F.avg(length).alias("mean_len"),
         F.count_if(boo).alias("n_true"), F.count_if(~boo).alias("n_false"),
     )
+    if exact:
+        # Exact quartiles in two bounded passes instead of one value map per group.
+        key = [*group, "column_name"]
+        qd = exact_quantiles(long_df.where(is_num), key, "num", (0.25, 0.5, 0.75),
+                             ["_q1", "_q2", "_q3"], accuracy).drop("n")
+        g = g.join(qd, key, "left").withColumn("_q", F.array("_q1", "_q2", "_q3"))
     is_txt = F.col("data_type") == "string"
     is_boo = F.col("data_type") == "boolean"
 

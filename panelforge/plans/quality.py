@@ -18,6 +18,7 @@ from panelforge.functions.categories import location_category
 from panelforge.functions.years import years_array
 from panelforge.operators import profile as P
 from panelforge.operators.harmonize import IDENTITY
+from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.versions import bounded_broadcast
 from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.plans.catalog import header_names
@@ -173,8 +174,9 @@ def quality_checks(panel: DataFrame, crosswalk_targets: dict[str, list[str]],
                    & ~F.col("subsection_cd").isin(*whitelist)).alias("subsection_bad"),
         F.count_if(F.col("is_501c3").isNull()).alias("_null_501c3"),
         F.sum("total_revenue").alias("revenue_sum"),
-        F.median("total_revenue").alias("revenue_median"),
     )
+    medians = exact_quantiles(rows, PARTITION, "total_revenue", (0.5,), ["revenue_median"]).drop("n")
+    g = g.join(medians, list(PARTITION), "left")
     schema_ok = F.lit(False)
     for s, targets in crosswalk_targets.items():
         ok = all(t in rows.columns for t in targets)
@@ -315,14 +317,30 @@ def subsection_distribution(spark: SparkSession, root: str, k: int = 10) -> Data
 def financial_summary_of(rows: DataFrame, revenue: str = "total_revenue",
                          expenses: str = "total_expenses",
                          assets: str = "total_assets_eoy") -> DataFrame:
-    aggs = []
-    for label, col in (("revenue", revenue), ("expenses", expenses), ("assets", assets)):
-        if col in rows.columns:
-            aggs += [F.sum(col).alias(f"{label}_sum"), F.median(col).alias(f"{label}_median")]
-        else:
-            aggs += [F.lit(None).cast("double").alias(f"{label}_sum"),
-                     F.lit(None).cast("double").alias(f"{label}_median")]
-    return rows.groupBy(*PARTITION).agg(*aggs)
+    """Sums and exact medians of the three columns per partition (absent columns give nulls)."""
+    measures = [(label, col) for label, col in
+                (("revenue", revenue), ("expenses", expenses), ("assets", assets))]
+    present = [(label, col) for label, col in measures if col in rows.columns]
+    sums = rows.groupBy(*PARTITION).agg(
+        *[F.sum(col).alias(f"{label}_sum") for label, col in present],
+        F.count(F.lit(1)).alias("_rows"))
+    medians = None
+    if present:
+        longf = rows.select(*PARTITION, F.inline(F.array(*[
+            F.struct(F.lit(label).alias("_m"), F.col(col).cast("double").alias("_x"))
+            for label, col in present])))
+        q = exact_quantiles(longf, [*PARTITION, "_m"], "_x", (0.5,), ["_median"])
+        medians = q.groupBy(*PARTITION).agg(*[
+            F.max(F.when(F.col("_m") == label, F.col("_median"))).alias(f"{label}_median")
+            for label, _ in present])
+    out = sums if medians is None else sums.join(medians, list(PARTITION), "left")
+    cols = []
+    for label, col in measures:
+        for stat in ("sum", "median"):
+            name = f"{label}_{stat}"
+            cols.append(F.col(name) if name in out.columns
+                        else F.lit(None).cast("double").alias(name))
+    return out.select(*PARTITION, *cols)
 
 
 def financial_summary(spark: SparkSession, root: str) -> DataFrame:
