@@ -24,6 +24,7 @@ from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.plans.catalog import header_names
 from panelforge.plans.current import harmonized_current, load_current
 from panelforge.plans.panel import combined_rows, shared_targets
+from panelforge.session import reusable
 from panelforge.sources.crosswalk import load_crosswalk
 from panelforge.sources.tables import ROW_ORDER, read_ordered, read_table
 
@@ -197,7 +198,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per harmonized partition: hard checks, drift status and revenue summary."""
     inp = load_current(spark, root)
     targets = {f: inp.crosswalk.targets(f) for f in inp.forms}
-    return quality_checks(harmonized_current(inp), targets, inp.whitelist,
+    return quality_checks(reusable(harmonized_current(inp)), targets, inp.whitelist,
                           read_table(spark, root, "prior_counts"), inp.max_year)
 
 
@@ -242,15 +243,18 @@ def require_fresh_dictionaries(report: DataFrame) -> None:
 # ---- profiles and dictionaries -------------------------------------------------------
 
 
-def _long_panel(spark: SparkSession, root: str) -> DataFrame:
+def _long_panel(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
     rows = current_partitions(spark, root)
+    if reuse:
+        rows = reusable(rows)
     cols = [c for c in rows.columns if c != "series"]
     return P.long_values(rows, PARTITION, cols)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per partition and column: completeness and numeric, text or boolean statistics."""
-    return P.profile(_long_panel(spark, root), PARTITION).drop("data_type")
+    # The panel feeds the statistics and both quantile passes, so it is computed once.
+    return P.profile(_long_panel(spark, root, reuse=True), PARTITION).drop("data_type")
 
 
 def approx_numeric_profile(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -345,7 +349,7 @@ def financial_summary_of(rows: DataFrame, revenue: str = "total_revenue",
 
 def financial_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sum and median of revenue, expenses and assets per partition."""
-    return financial_summary_of(current_partitions(spark, root))
+    return financial_summary_of(reusable(current_partitions(spark, root)))
 
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +363,10 @@ def category_report(spark: SparkSession, root: str) -> DataFrame:
     present = comp.join(cat, (comp["series"] == cat["_s"]) & (comp["column_name"] == cat["_c"]))
     g = present.groupBy(*PARTITION, "category").agg(
         F.count(F.lit(1)).cast("int").alias("n_present"),
-        F.bround(F.avg(F.col("n_non_blank") * 100.0 / F.col("n_rows")), 2).alias("mean_completeness"))
+        # Every column of a partition has the same row count, so the mean of the
+        # column shares is one division (no summation-order rounding drift).
+        F.bround(F.sum("n_non_blank") * 100.0 / (F.max("n_rows") * F.count(F.lit(1))), 2)
+        .alias("mean_completeness"))
     j = g.join(per_series, (g["series"] == per_series["_s"]) & (g["category"] == per_series["category"]))
     return j.select(*PARTITION, g["category"], "n_columns", "n_present", "mean_completeness")
 
@@ -389,7 +396,8 @@ def vintage_completeness(spark: SparkSession, root: str) -> DataFrame:
     per_cohort = exp_cols.groupBy(*cohort).agg(
         F.max("n_rows").alias("n_rows"),
         F.count(F.lit(1)).cast("int").alias("n_expected_cols"),
-        F.bround(F.avg(F.col("n_non_blank") * 100.0 / F.col("n_rows")), 2).alias("completeness_pct"))
+        F.bround(F.sum("n_non_blank") * 100.0 / (F.max("n_rows") * F.count(F.lit(1))), 2)
+        .alias("completeness_pct"))
     overall = per_cohort.groupBy("tax_year").agg(
         F.sum("n_rows").alias("n_rows"),
         F.bround(F.sum(F.col("completeness_pct") * F.col("n_rows")) / F.sum("n_rows"), 2)

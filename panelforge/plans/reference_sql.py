@@ -912,7 +912,7 @@ cat AS (SELECT series, harmonized_name,
         FROM vmo WHERE harmonized_name IS NOT NULL GROUP BY ALL),
 per_series AS (SELECT series, category, count(*) AS n_columns FROM cat GROUP BY ALL),
 g AS (SELECT comp.series, comp.tax_year, cat.category, count(*) AS n_present,
-             round_even(avg(100.0 * nnb / n_rows), 2) AS mean_completeness
+             round_even(100.0 * sum(nnb) / (max(n_rows) * count(*)), 2) AS mean_completeness
       FROM comp JOIN cat ON cat.series = comp.series AND cat.harmonized_name = comp.column_name
       GROUP BY ALL)
 SELECT g.series, g.tax_year, g.category, CAST(p.n_columns AS INT) AS n_columns,
@@ -959,7 +959,7 @@ ec AS (
 cohort AS (
   SELECT tax_year, extract_year, source_form, max(n_rows) AS n_rows,
          CAST(count(*) AS INT) AS n_expected_cols,
-         round_even(avg(100.0 * nnb / n_rows), 2) AS completeness_pct
+         round_even(100.0 * sum(nnb) / (max(n_rows) * count(*)), 2) AS completeness_pct
   FROM ec GROUP BY ALL)
 SELECT * FROM cohort
 UNION ALL

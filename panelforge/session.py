@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library's plans are written for: adaptive execution with
 # skew splitting, UTC timestamps, Arrow transfer for the few pandas steps.
@@ -42,3 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/panelforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` computed once for a job that reads it in several passes.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    checkpointed there: lineage is cut and a lost executor does not force
+    the upstream scans and shuffles to run again.  Without one they are
+    persisted in memory and on disk, and lost blocks are recomputed.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
