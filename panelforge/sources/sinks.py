@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.session import reusable
+
 
 def write_partitioned(
     df: DataFrame,
@@ -53,8 +55,13 @@ def write_by_group(
     """One replaced tree per group value at ``root/<group>=<value>``.
 
     Writing a group replaces only that group's partitions, so refreshing one
-    form never touches another form's output.
+    form never touches another form's output.  With several groups the rows
+    are computed once and read back per group.
     """
+    values = list(values)
+    rows = reusable(df) if len(values) > 1 else df
     for v in values:
-        write_partitioned(df.where(F.col(group) == v).drop(group),
+        write_partitioned(rows.where(F.col(group) == v).drop(group),
                           f"{root.rstrip('/')}/{group}={v}", partition_by, fmt)
+    if rows is not df and rows.storageLevel.useMemory:
+        rows.unpersist()
