@@ -29,7 +29,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.versions import bounded_broadcast
 
 DEFAULT_ACCURACY = 10_000
 
@@ -37,9 +36,13 @@ DEFAULT_ACCURACY = 10_000
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     probs: Sequence[float] = (0.25, 0.5, 0.75),
                     names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True) -> DataFrame:
     """One row per group: ``n`` non-null values and the exact quantile at each probability.
 
+    ``few_groups`` broadcasts the per-group brackets to the pass over the
+    values; pass False when the number of groups grows with the data, and
+    the brackets are joined by a shuffle instead.
+
     Columns are the group columns, ``n`` and one column per probability
     (named by ``names``, default ``q0``, ``q1``, ...); quantiles are null
     for a group without non-null values.  Groups with no non-null value at
@@ -63,8 +66,12 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                  (F.lit(p) * (F.col("_n") - 1)).alias("pos"))
         for i, p in enumerate(probs)])
     keys = [f"_g{i}" for i in range(len(group))]
-    stats = bounded_broadcast(stats.select(*[F.col(c).alias(k) for c, k in zip(group, keys)],
-                                           "_n", brackets.alias("_b")))
+    stats = stats.select(*[F.col(c).alias(k) for c, k in zip(group, keys)],
+                         "_n", brackets.alias("_b"))
+    if few_groups:
+        # One row per group, and the caller vouches that groups are few (such as
+        # partitions x columns, which do not grow with the row count).
+        stats = F.broadcast(stats)
 
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)]
     tagged = vals.join(stats, cond).select(*group, "_n", "_v", F.inline("_b"))
