@@ -67,9 +67,13 @@ def archive_form_year(name: str) -> tuple[str, int] | None:
     return form, year
 
 
+# Lines per batch handed back to Spark while unpacking one archive member.
+UNPACK_CHUNK_LINES = 100_000
+
+
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stream the lines of every archive member back in bounded chunks."""
     for b in batches:
-        out = []
         for path, content in zip(b["path"], b["content"]):
             name = path.rsplit("/", 1)[-1]
             meta = archive_form_year(name)
@@ -79,15 +83,27 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for member in zf.namelist():
                     if member.endswith("/"):
                         continue
-                    text = zf.read(member).decode("utf-8", errors="replace")
-                    lines = text.splitlines()
-                    out.append(pd.DataFrame({
-                        "archive": name, "form": meta[0], "processing_year": meta[1],
-                        "member": member.rsplit("/", 1)[-1],
-                        "line_no": range(1, len(lines) + 1), "line": lines,
-                    }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+                    with zf.open(member) as fh:
+                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline=None)
+                        chunk: list[str] = []
+                        first = 1
+                        for line in text:
+                            chunk.append(line.rstrip("\r\n"))
+                            if len(chunk) == UNPACK_CHUNK_LINES:
+                                yield _lines_frame(name, meta, member, first, chunk)
+                                first += len(chunk)
+                                chunk = []
+                        if chunk:
+                            yield _lines_frame(name, meta, member, first, chunk)
+
+
+def _lines_frame(name: str, meta: tuple[str, int], member: str, first: int,
+                 lines: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({
+        "archive": name, "form": meta[0], "processing_year": meta[1],
+        "member": member.rsplit("/", 1)[-1],
+        "line_no": range(first, first + len(lines)), "line": lines,
+    })
 
 
 def scan_archives(spark: SparkSession, root: str, pattern: str = "*.zip") -> DataFrame:

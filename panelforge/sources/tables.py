@@ -46,3 +46,15 @@ def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     want = sc.defaultParallelism if min_tasks is None else min_tasks
     have = df.rdd.getNumPartitions()
     return df.repartition(want) if have < want else df
+
+
+def read_partitions(spark: SparkSession, root: str, **equal) -> DataFrame:
+    """A partitioned tree (such as ``<root>/form=990/tax_year=2015``) with partition filters.
+
+    Each keyword is a partition column and the value it must equal; the
+    filters prune the listing, so only the matching folders are read.
+    """
+    df = spark.read.option("basePath", root).parquet(root)
+    for col, value in equal.items():
+        df = df.where(F.col(col) == value)
+    return df
