@@ -141,3 +141,16 @@ def dictionary(long_df: DataFrame, group: Sequence[str], approx_rsd: float | Non
         F.bround((F.col("n_rows") - F.col("n_non_blank")) * 100.0 / F.col("n_rows"), 2).alias("null_pct"),
         "n_distinct", "min_value", "max_value",
     )
+
+
+def date_stats(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Per group: earliest and latest date, days between them, and the count of valid dates.
+
+    Text is read as ISO dates; text that is not a date counts as invalid.
+    """
+    d = F.col(column) if isinstance(df.schema[column].dataType, T.DateType) \
+        else F.col(column).try_cast("date")
+    return df.groupBy(*group).agg(
+        F.min(d).alias("min_date"), F.max(d).alias("max_date"),
+        F.datediff(F.max(d), F.min(d)).alias("range_days"),
+        F.count(d).alias("n_valid"))

@@ -92,3 +92,4 @@ def test_pick_latest_by_key(spark):
     first = pick_by_key(df, ["key"], ["extract_year"], ["v"], latest=False).collect()
     assert first[0]["v"] == 1.0
     assert df.where(F.col("v") > 5).count() == 0
+
