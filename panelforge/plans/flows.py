@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.plans import current, legacy, panel, quality
-from panelforge.sources.tables import read_table
+from panelforge.session import reusable
+from panelforge.sources.tables import read_ordered, read_table
 
 
 def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = False,
@@ -27,11 +28,16 @@ def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     dest = dest_root.rstrip("/")
     if check_files:
         quality.require_prechecks(quality.precheck_files(spark, root))
-    harmonized = current.harmonize_current(spark, root)
+    inp = current.load_current(spark, root)
+    # Harmonized once; every output below reads these rows.
+    harmonized = reusable(current.harmonized_current(inp))
     current.write_harmonized_current(harmonized, f"{dest}/current")
-    panel.write_combined(panel.derive_combined(spark, root), f"{dest}/combined")
-    reports = quality.run_quality(spark, root, f"{dest}/quality", strict=strict)
-    quality.write_dictionaries(quality.data_dictionary(spark, root), f"{dest}/dictionaries")
+    combined = panel.project_shared(harmonized, panel.shared_targets(inp.crosswalk))
+    panel.write_combined(combined, f"{dest}/combined")
+    reports = quality.run_quality(spark, root, f"{dest}/quality", strict=strict, panel=harmonized)
+    dictionary = quality.data_dictionary_of(quality.partitions(harmonized),
+                                            read_ordered(spark, root, "var_map"))
+    quality.write_dictionaries(dictionary, f"{dest}/dictionaries")
     counts = reports.select("series", "tax_year", "n_rows")
     quality.next_baseline(counts).write.mode("overwrite").parquet(f"{dest}/baseline")
     return reports

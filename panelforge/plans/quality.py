@@ -22,7 +22,7 @@ from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.versions import bounded_broadcast
 from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.plans.catalog import header_names
-from panelforge.plans.current import harmonized_current, load_current
+from panelforge.plans.current import CurrentInputs, harmonized_current, load_current
 from panelforge.plans.panel import combined_rows, shared_targets
 from panelforge.session import reusable
 from panelforge.sources.crosswalk import load_crosswalk
@@ -197,16 +197,30 @@ def quality_checks(panel: DataFrame, crosswalk_targets: dict[str, list[str]],
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per harmonized partition: hard checks, drift status and revenue summary."""
     inp = load_current(spark, root)
+    return quality_report_of(spark, root, reusable(harmonized_current(inp)), inp)
+
+
+def quality_report_of(spark: SparkSession, root: str, panel: DataFrame,
+                      inp: CurrentInputs) -> DataFrame:
+    """The quality report of an already harmonized panel."""
     targets = {f: inp.crosswalk.targets(f) for f in inp.forms}
-    return quality_checks(reusable(harmonized_current(inp)), targets, inp.whitelist,
+    return quality_checks(panel, targets, inp.whitelist,
                           read_table(spark, root, "prior_counts"), inp.max_year)
 
 
-def run_quality(spark: SparkSession, root: str, dest_root: str, strict: bool = False) -> DataFrame:
-    """Save every partition's report and column profile; in strict mode fail afterwards."""
-    report = quality_report(spark, root)
+def run_quality(spark: SparkSession, root: str, dest_root: str, strict: bool = False,
+                panel: DataFrame | None = None) -> DataFrame:
+    """Save every partition's report and column profile; in strict mode fail afterwards.
+
+    ``panel`` is the harmonized current panel when the caller already has it
+    (computed once); otherwise it is harmonized here.
+    """
+    inp = load_current(spark, root)
+    if panel is None:
+        panel = reusable(harmonized_current(inp))
+    report = quality_report_of(spark, root, panel, inp)
     report.write.mode("overwrite").partitionBy(*PARTITION).parquet(f"{dest_root}/reports")
-    column_profile(spark, root).write.mode("overwrite").partitionBy(*PARTITION).parquet(
+    column_profile_of(panel).write.mode("overwrite").partitionBy(*PARTITION).parquet(
         f"{dest_root}/profiles")
     saved = spark.read.parquet(f"{dest_root}/reports")
     if strict:
@@ -243,20 +257,27 @@ def require_fresh_dictionaries(report: DataFrame) -> None:
 # ---- profiles and dictionaries -------------------------------------------------------
 
 
-def _long_panel(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
-    rows = current_partitions(spark, root)
-    if reuse:
-        rows = reusable(rows)
+def _long_rows(rows: DataFrame) -> DataFrame:
     cols = [c for c in rows.columns if c != "series"]
     return P.long_values(rows, PARTITION, cols)
 
 
+def _long_panel(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    rows = current_partitions(spark, root)
+    return _long_rows(reusable(rows) if reuse else rows)
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per partition and column: completeness and numeric, text or boolean statistics."""
     # The panel feeds the statistics and both quantile passes, so it is computed once.
     return P.profile(_long_panel(spark, root, reuse=True), PARTITION).drop("data_type")
 
 
+def column_profile_of(panel: DataFrame) -> DataFrame:
+    """The column profile of an already harmonized panel."""
+    return P.profile(_long_rows(partitions(panel)), PARTITION).drop("data_type")
+
+
 def approx_numeric_profile(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of every numeric column per partition (rank error under 1%)."""
     rows = current_partitions(spark, root)
@@ -285,8 +306,15 @@ def crosswalk_metadata(var_map_ordered: DataFrame) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, root: str, approx_rsd: float | None = None) -> DataFrame:
     """Per partition and column: type, counts, null share, distinct count, range, crosswalk text."""
-    d = P.dictionary(_long_panel(spark, root), PARTITION, approx_rsd)
-    meta = bounded_broadcast(crosswalk_metadata(read_ordered(spark, root, "var_map")))
+    return data_dictionary_of(current_partitions(spark, root),
+                              read_ordered(spark, root, "var_map"), approx_rsd)
+
+
+def data_dictionary_of(rows: DataFrame, var_map_ordered: DataFrame,
+                       approx_rsd: float | None = None) -> DataFrame:
+    """The data dictionary of harmonized partitions (``series`` and ``tax_year`` set)."""
+    d = P.dictionary(_long_rows(rows), PARTITION, approx_rsd)
+    meta = bounded_broadcast(crosswalk_metadata(var_map_ordered))
     j = d.join(meta, (d["series"] == meta["_s"]) & (d["column_name"] == meta["_c"]), "left")
     return j.select(*PARTITION, "column_name", "data_type", "n_rows", "n_non_blank", "null_pct",
                     "n_distinct", "min_value", "max_value", "description", "location",
