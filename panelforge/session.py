@@ -50,11 +50,14 @@ def reusable(df: DataFrame) -> DataFrame:
     """``df`` computed once for a job that reads it in several passes.
 
     With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
-    checkpointed there: lineage is cut and a lost executor does not force
-    the upstream scans and shuffles to run again.  Without one they are
+    written there as a Parquet table and read back: lineage is cut, a lost
+    executor does not force the upstream scans and shuffles to run again,
+    and each pass reads only the columns it needs.  Without one they are
     persisted in memory and on disk, and lost blocks are recomputed.
     """
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        path = work_dir(spark, "reuse")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
