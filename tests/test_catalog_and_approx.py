@@ -100,3 +100,46 @@ def test_approx_top_codes_bounds(spark, small_root):
             true = int(counts.get(r.code, 0))
             assert true <= r.est_rows <= true + 0.01 * total
         assert list(mine.sort_values("rank").est_rows) == sorted(mine.est_rows, reverse=True)
+
+
+def _draft_brute_force(root: str, series: str = "990") -> dict:
+    vc = pd.read_parquet(os.path.join(root, "var_catalog.parquet"))
+    vm = pd.read_parquet(os.path.join(root, "var_map.parquet")).reset_index(drop=True)
+    vc = vc[vc.series == series].copy()
+    vc["v"] = vc.var_name.str.lower()
+    overrides = {}
+    for _, r in vm[(vm.series == series) & vm.harmonized_name.notna()].iterrows():
+        overrides.setdefault(str(r.source_var).lower(), r.harmonized_name)
+
+    def tidy(s):
+        s = re.sub("_+", "_", s)
+        return re.sub("^_|_$", "", s)
+
+    def drafted(v):
+        s = v.lower()
+        for abbr, full in catalog.DEFAULT_EXPANSIONS:
+            s = s.replace(abbr, f"_{full}_")
+        return tidy(s)
+
+    def suffixed(s):
+        for n in catalog.SECTION_SUFFIXES:
+            if not s.endswith(f"sec{n}") and s.endswith(str(n)):
+                s = re.sub(f"_*{n}$", "", s) + f"_sec{n}"
+        return tidy(s)
+
+    out = {}
+    for v, part in vc.groupby("v"):
+        latest = part.sort_values(["dict_year", "position"], ascending=[False, True]).iloc[0]
+        d = drafted(v)
+        name = suffixed(overrides.get(v, d))
+        out[v] = (name, d, "override" if v in overrides else "drafted", latest.description)
+    return out
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_crosswalk_draft_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = {r["source_var"]: (r["harmonized_name"], r["drafted_name"], r["name_source"],
+                             r["description"])
+           for r in catalog.crosswalk_draft(spark, root).collect()}
+    assert got == _draft_brute_force(root)
