@@ -66,15 +66,37 @@ def load_current(spark: SparkSession, root: str, max_year: int | None = None) ->
 def typed_rows(inp: CurrentInputs, carry: Sequence[str] = ()) -> DataFrame:
     """Every extract row mapped and typed, before the year filter."""
     text, m = H.with_text(inp.extract, inp.mapping(), [*PROVENANCE, *carry])
+    # Standard targets the crosswalk does not define stay in the schema as nulls,
+    # so the panel's columns do not change when a crosswalk drops a target.
+    missing = [t for t in CURRENT_TARGET_ORDER if t not in m.targets]
     return text.select(
-        *PROVENANCE, *H.typed_columns(m, inp.whitelist, inp.max_year), *carry
+        *PROVENANCE, *H.typed_columns(m, inp.whitelist, inp.max_year),
+        *[F.lit(None).cast(_null_type(t)).alias(t) for t in missing], *carry
     )
 
 
+def _null_type(target: str) -> str:
+    return "double" if H.target_kind(target) == "amount" else "boolean"
+
+
+# Output order of the current targets after the identity columns: money
+# amounts, yes/no flags, then the e-file marker.  Targets not listed follow in
+# crosswalk order, so the schema does not depend on the crosswalk's row order.
+CURRENT_TARGET_ORDER = (
+    "total_revenue", "total_functional_expenses", "total_expenses", "total_assets_eoy",
+    "total_liabilities_eoy", "net_assets_eoy", "total_contributions",
+    "gross_fundraising_income", "officer_compensation", "program_service_expenses",
+    "program_service_revenue", "government_grants", "non_pf_status_reason",
+    "foreign_office_cd", "unrelated_business_income_cd", "operates_school_cd", "lobbying_cd",
+    "grants_to_individuals_cd", "contributor_schedule_cd", "efile_indicator")
+
+
 def order_current(df: DataFrame) -> DataFrame:
-    """Provenance, identity, amendment flag, then the remaining targets."""
+    """Provenance, identity, amendment flag, then the remaining targets in a fixed order."""
     head = [*PROVENANCE, *H.IDENTITY, "is_amendment"]
-    return df.select(*head, *[c for c in df.columns if c not in head])
+    rest = [c for c in df.columns if c not in head]
+    known = [c for c in CURRENT_TARGET_ORDER if c in rest]
+    return df.select(*head, *known, *[c for c in rest if c not in known])
 
 
 def harmonized_current(inp: CurrentInputs, carry: Sequence[str] = (),
