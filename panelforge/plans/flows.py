@@ -21,8 +21,9 @@ def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     """Gate files, harmonize both forms, derive the combined series, report and describe.
 
     Writes ``current/form=<f>/tax_year=<y>``, ``combined/tax_year=<y>``,
-    ``quality/reports``, ``quality/profiles``, ``dictionaries`` and the row
-    counts for the next run's drift check (``baseline``).  Returns the saved
+    ``quality/reports``, ``quality/profiles``, ``dictionaries``, the values
+    each typing rule rejected (``rejects``) and the row counts for the next
+    run's drift check (``baseline``).  Returns the saved
     quality reports.
     """
     dest = dest_root.rstrip("/")
@@ -38,6 +39,7 @@ def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     dictionary = quality.data_dictionary_of(quality.partitions(harmonized),
                                             read_ordered(spark, root, "var_map"))
     quality.write_dictionaries(dictionary, f"{dest}/dictionaries")
+    current.reject_counts(spark, root).write.mode("overwrite").parquet(f"{dest}/rejects")
     counts = reports.select("series", "tax_year", "n_rows")
     quality.next_baseline(counts).write.mode("overwrite").parquet(f"{dest}/baseline")
     return reports

@@ -27,6 +27,7 @@ def test_run_current_writes_trees(spark, small_root):
     written = spark.read.parquet(os.path.join(dest, "current", "form=990"))
     assert written.count() == panel.where("form = '990' AND tax_year IS NOT NULL").count()
     assert os.path.isdir(os.path.join(dest, "dictionaries"))
+    assert spark.read.parquet(os.path.join(dest, "rejects")).count() > 0
     assert spark.read.parquet(os.path.join(dest, "baseline")).count() == reports.count()
 
 
