@@ -23,6 +23,7 @@ from panelforge.operators.versions import bounded_broadcast
 from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.plans.catalog import header_names
 from panelforge.plans.current import CurrentInputs, harmonized_current, load_current
+from panelforge.plans.legacy import harmonized_legacy, legacy_reference
 from panelforge.plans.panel import combined_rows, shared_targets
 from panelforge.session import reusable
 from panelforge.sources.crosswalk import load_crosswalk
@@ -40,8 +41,9 @@ COUNT_TOLERANCE = 0.05
 
 
 def partitions(panel: DataFrame) -> DataFrame:
-    """Harmonized current rows with ``series`` = form, known years only."""
-    return panel.where(F.col("tax_year").isNotNull()).withColumn("series", F.col("form"))
+    """Harmonized rows with known years and a ``series`` (the form of current rows)."""
+    known = panel.where(F.col("tax_year").isNotNull())
+    return known if "series" in panel.columns else known.withColumn("series", F.col("form"))
 
 
 def current_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +210,20 @@ def quality_report_of(spark: SparkSession, root: str, panel: DataFrame,
                           read_table(spark, root, "prior_counts"), inp.max_year)
 
 
+def legacy_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The same checks, drift status and revenue summary on each legacy output partition.
+
+    Legacy rows are checked per output series (990combined for charities and
+    other nonprofits, 990pf for foundations) against the targets of the
+    crosswalk that produced them, and their counts against the previous run's.
+    """
+    xwalk, whitelist = legacy_reference(spark, root)
+    rows = reusable(harmonized_legacy(spark, root))
+    targets = {out: xwalk.targets(src) for src, out in (("legacy_pz", "990combined"),
+                                                         ("legacy_pf", "990pf"))}
+    return quality_checks(rows, targets, whitelist, read_table(spark, root, "prior_counts"))
+
+
 def run_quality(spark: SparkSession, root: str, dest_root: str, strict: bool = False,
                 panel: DataFrame | None = None) -> DataFrame:
     """Save every partition's report and column profile; in strict mode fail afterwards.

@@ -1011,6 +1011,49 @@ al AS ({_side_first("(SELECT *, coalesce(subsection_cd = 3, false) AS is_501c3 F
 {_audit_rows()}
 """
 
+
+
+LEGACY_QUALITY_REPORT_SQL = f"""
+WITH {_LEGACY_CTES},
+p AS (SELECT * FROM lh WHERE tax_year BETWEEN 1985 AND 2011),
+g AS (
+  SELECT series, tax_year, count(*) AS n_rows,
+         count(*) FILTER (WHERE ein IS NULL) AS ein_bad,
+         count(*) - count(DISTINCT ein) AS ein_dupes,
+         count(*) FILTER (WHERE tax_period IS NOT NULL
+                          AND NOT regexp_matches(tax_period, '^[0-9]{{6}}$')) AS period_bad,
+         count(*) FILTER (WHERE regexp_matches(tax_period, '^[0-9]{{6}}$')
+                          AND CAST(substr(tax_period, 1, 4) AS INT)
+                              NOT BETWEEN 1985 AND {_MAX_YEAR}) AS period_out,
+         count(*) FILTER (WHERE subsection_cd IS NOT NULL AND subsection_cd NOT IN
+                          (SELECT subsection_code FROM code_lookup)) AS subsection_bad,
+         sum(total_revenue) AS revenue_sum, median(total_revenue) AS revenue_median
+  FROM p GROUP BY ALL),
+targets AS (SELECT DISTINCT CASE WHEN series = 'legacy_pf' THEN '990pf' ELSE '990combined' END AS series,
+                   harmonized_name FROM var_map
+            WHERE series IN ('legacy_pz', 'legacy_pf') AND harmonized_name IS NOT NULL
+              AND trim(harmonized_name) <> ''),
+schema_ok AS (
+  SELECT series, bool_and(harmonized_name IN ({", ".join(repr(x) for x in
+        ("ein", "tax_period", "subsection_cd", *LEGACY_TARGETS))})) AS ok
+  FROM targets GROUP BY series),
+prior AS (SELECT series, tax_year, arg_max_null(row_count, recorded_at) AS raw FROM prior_counts
+          GROUP BY ALL),
+d AS (
+  SELECT g.*, pr.series AS ps,
+         CASE WHEN regexp_matches(trim(pr.raw, {_WS}), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(pr.raw, {_WS}) AS BIGINT) END AS b
+  FROM g LEFT JOIN prior pr ON pr.series = g.series AND pr.tax_year = g.tax_year)
+SELECT d.series, d.tax_year, d.n_rows, coalesce(s.ok, true) AS schema_ok, d.ein_bad, d.ein_dupes,
+       d.period_bad, d.period_out, d.subsection_bad, true AS types_ok,
+       CASE WHEN d.ps IS NULL THEN 'no_baseline'
+            WHEN d.b IS NULL OR d.b <= 0 THEN 'invalid_baseline'
+            WHEN abs(d.n_rows - d.b) <= 0.2 * d.b THEN 'ok' ELSE 'outside_bounds' END AS drift_status,
+       coalesce(s.ok, true) AND d.ein_bad = 0 AND d.period_bad = 0 AND d.subsection_bad = 0 AS passed,
+       d.revenue_sum, d.revenue_median
+FROM d LEFT JOIN schema_ok s ON s.series = d.series
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -1066,4 +1109,5 @@ REFERENCE_SQL = {
     "category_report": CATEGORY_REPORT_SQL,
     "vintage_completeness": VINTAGE_COMPLETENESS_SQL,
     "merge_disagreements": MERGE_DISAGREEMENTS_SQL,
+    "legacy_quality_report": LEGACY_QUALITY_REPORT_SQL,
 }
