@@ -24,7 +24,7 @@ from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.plans.catalog import header_names
 from panelforge.plans.current import CurrentInputs, harmonized_current, load_current
 from panelforge.plans.legacy import harmonized_legacy, legacy_reference
-from panelforge.plans.panel import combined_rows, shared_targets
+from panelforge.plans.panel import COMBINED, combined_rows, merged_panel, shared_targets
 from panelforge.session import reusable
 from panelforge.sources.crosswalk import load_crosswalk
 from panelforge.sources.tables import ROW_ORDER, read_ordered, read_table
@@ -224,6 +224,20 @@ def legacy_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_checks(rows, targets, whitelist, read_table(spark, root, "prior_counts"))
 
 
+def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The same checks on the merged panel's partitions (series 990combined, one row per key).
+
+    The merged panel is what the combined series publishes, so it is checked
+    against the targets of both crosswalks that feed it and against the
+    previous run's 990combined counts.
+    """
+    xwalk, whitelist = legacy_reference(spark, root)
+    merged = reusable(merged_panel(spark, root)).withColumn("series", F.lit(COMBINED))
+    targets = sorted(shared_targets(xwalk) | set(xwalk.targets("legacy_pz")))
+    return quality_checks(merged, {COMBINED: targets}, whitelist,
+                          read_table(spark, root, "prior_counts"))
+
+
 def run_quality(spark: SparkSession, root: str, dest_root: str, strict: bool = False,
                 panel: DataFrame | None = None) -> DataFrame:
     """Save every partition's report and column profile; in strict mode fail afterwards.

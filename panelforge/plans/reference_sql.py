@@ -1054,6 +1054,47 @@ SELECT d.series, d.tax_year, d.n_rows, coalesce(s.ok, true) AS schema_ok, d.ein_
 FROM d LEFT JOIN schema_ok s ON s.series = d.series
 """
 
+
+
+PANEL_QUALITY_REPORT_SQL = f"""
+WITH {_PANEL_CTES},
+m AS (
+  SELECT coalesce(c.tax_year, l.tax_year) AS tax_year, coalesce(c.ein, l.ein) AS ein,
+         coalesce(c.tax_period, l.tax_period) AS tax_period,
+         coalesce(c.total_revenue, l.total_revenue) AS total_revenue,
+         coalesce(c.subsection_cd, l.subsection_cd) AS subsection_cd
+  FROM cur c FULL OUTER JOIN leg l
+    ON c.tax_year IS NOT DISTINCT FROM l.tax_year AND c.ein IS NOT DISTINCT FROM l.ein
+   AND c.tax_period IS NOT DISTINCT FROM l.tax_period),
+g AS (
+  SELECT '990combined' AS series, tax_year, count(*) AS n_rows,
+         count(*) FILTER (WHERE ein IS NULL) AS ein_bad,
+         count(*) - count(DISTINCT ein) AS ein_dupes,
+         count(*) FILTER (WHERE tax_period IS NOT NULL
+                          AND NOT regexp_matches(tax_period, '^[0-9]{{6}}$')) AS period_bad,
+         count(*) FILTER (WHERE regexp_matches(tax_period, '^[0-9]{{6}}$')
+                          AND CAST(substr(tax_period, 1, 4) AS INT)
+                              NOT BETWEEN 1985 AND {_MAX_YEAR}) AS period_out,
+         count(*) FILTER (WHERE subsection_cd IS NOT NULL AND subsection_cd NOT IN
+                          (SELECT subsection_code FROM code_lookup)) AS subsection_bad,
+         sum(total_revenue) AS revenue_sum, median(total_revenue) AS revenue_median
+  FROM m WHERE tax_year IS NOT NULL GROUP BY tax_year),
+prior AS (SELECT series, tax_year, arg_max_null(row_count, recorded_at) AS raw FROM prior_counts
+          GROUP BY ALL),
+d AS (
+  SELECT g.*, pr.series AS ps,
+         CASE WHEN regexp_matches(trim(pr.raw, {_WS}), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(pr.raw, {_WS}) AS BIGINT) END AS b
+  FROM g LEFT JOIN prior pr ON pr.series = g.series AND pr.tax_year = g.tax_year)
+SELECT series, tax_year, n_rows, true AS schema_ok, ein_bad, ein_dupes, period_bad, period_out,
+       subsection_bad, true AS types_ok,
+       CASE WHEN ps IS NULL THEN 'no_baseline'
+            WHEN b IS NULL OR b <= 0 THEN 'invalid_baseline'
+            WHEN abs(n_rows - b) <= 0.2 * b THEN 'ok' ELSE 'outside_bounds' END AS drift_status,
+       ein_bad = 0 AND period_bad = 0 AND subsection_bad = 0 AS passed, revenue_sum, revenue_median
+FROM d
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -1110,4 +1151,5 @@ REFERENCE_SQL = {
     "vintage_completeness": VINTAGE_COMPLETENESS_SQL,
     "merge_disagreements": MERGE_DISAGREEMENTS_SQL,
     "legacy_quality_report": LEGACY_QUALITY_REPORT_SQL,
+    "panel_quality_report": PANEL_QUALITY_REPORT_SQL,
 }
