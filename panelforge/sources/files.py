@@ -157,8 +157,12 @@ def publish_parquet(spark: SparkSession, processed_root: str, parquet_root: str,
     stale = F.col("copy_modified_at").isNull() | (F.col("copy_modified_at") < F.col("data_modified_at"))
     if overwrite:
         stale = F.lit(True)
-    plan = plan.withColumn("action", F.when(stale, "written").otherwise("skipped")).persist()
-    todo = plan.where(F.col("action") == "written").select(*partition_by).collect()
+    plan = plan.withColumn("action", F.when(stale, "written").otherwise("skipped"))
+    # One row per partition: frozen before writing, so the report shows what
+    # this run decided rather than the state after its own copies exist.
+    decided = plan.collect()
+    plan = spark.createDataFrame(decided, plan.schema)
+    todo = [r for r in decided if r["action"] == "written"]
     if todo:
         dirs = [processed_root.rstrip("/") + "/" + "/".join(f"{p}={r[p]}" for p in partition_by)
                 for r in todo]
