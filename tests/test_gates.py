@@ -52,3 +52,31 @@ def test_drift_status(spark):
     assert got == {2019: ("ok", 1000), 2020: ("outside_bounds", 1000),
                    2021: ("invalid_baseline", None), 2022: ("invalid_baseline", 0),
                    2023: ("no_baseline", None)}
+
+
+def test_gates_stop_the_run(spark, small_root):
+    import os
+    import tempfile
+
+    import pytest
+
+    from panelforge.plans import quality
+
+    stale = quality.dictionary_staleness(spark, small_root)
+    if stale.count():
+        with pytest.raises(RuntimeError, match="dictionaries"):
+            quality.require_fresh_dictionaries(stale)
+    report = quality.precheck_files(spark, small_root)
+    if report.where("NOT passed").count():
+        with pytest.raises(RuntimeError, match="gate"):
+            quality.require_prechecks(report)
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    failing = quality.quality_report(spark, small_root).where("NOT passed").count()
+    if failing:
+        with pytest.raises(RuntimeError, match="quality"):
+            quality.run_quality(spark, small_root, dest, strict=True)
+    else:
+        quality.run_quality(spark, small_root, dest, strict=True)
+    # Reports and profiles are saved before a strict run fails.
+    assert os.path.isdir(os.path.join(dest, "reports"))
+    assert os.path.isdir(os.path.join(dest, "profiles"))
