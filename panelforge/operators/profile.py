@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,3 +154,26 @@ def date_stats(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
         F.min(d).alias("min_date"), F.max(d).alias("max_date"),
         F.datediff(F.max(d), F.min(d)).alias("range_days"),
         F.count(d).alias("n_valid"))
+
+
+def top_values(df: DataFrame, group: Sequence[str], column: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-blank values of ``column`` per group.
+
+    Columns: the group, ``rank`` from 1, the value, its count ``n`` and
+    ``share_pct`` = 100 * n / non-blank values of the group (half-even, 2
+    places).  Equal counts put the smaller value first.  Counts are grouped
+    (combined map-side) before the per-group window, which then sees one
+    row per distinct value.
+    """
+    c = F.col(column)
+    present = c.isNotNull()
+    if isinstance(df.schema[column].dataType, T.StringType):
+        present = present & (c != "")
+    counts = df.where(present).groupBy(*group, column).agg(F.count(F.lit(1)).alias("n"))
+    by_group = Window.partitionBy(*group)
+    ranked = counts.select(
+        "*", F.sum("n").over(by_group).alias("_total"),
+        F.row_number().over(by_group.orderBy(F.desc("n"), F.asc(column))).alias("rank"))
+    top = ranked.where(F.col("rank") <= k)
+    share = F.bround(F.col("n") * 100.0 / F.col("_total"), 2)
+    return top.select(*group, "rank", column, "n", share.alias("share_pct"))

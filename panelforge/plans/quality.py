@@ -20,13 +20,11 @@ from panelforge.operators import profile as P
 from panelforge.operators.harmonize import IDENTITY
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.versions import bounded_broadcast
-from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.plans.catalog import header_names
 from panelforge.plans.current import CurrentInputs, harmonized_current, load_current
 from panelforge.plans.legacy import harmonized_legacy, legacy_reference
 from panelforge.plans.panel import COMBINED, combined_rows, merged_panel, shared_targets
 from panelforge.session import reusable
-from panelforge.sources.crosswalk import load_crosswalk
 from panelforge.sources.tables import ROW_ORDER, read_ordered, read_table
 
 PARTITION = ("series", "tax_year")
@@ -365,15 +363,7 @@ def approx_distinct_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def subsection_distribution(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` subsection codes per partition with their share of non-null codes."""
-    rows = current_partitions(spark, root).where(F.col("subsection_cd").isNotNull())
-    counts = rows.groupBy(*PARTITION, "subsection_cd").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-    total = F.sum("n").over(Window.partitionBy(*PARTITION))
-    counts = counts.withColumn("_total", total)
-    counts = counts.withColumn("_part", F.struct(*PARTITION))
-    top = top_k_per_group(counts, "_part", [F.desc("n"), F.asc("subsection_cd")], k)
-    return top.select(*PARTITION, "rank", "subsection_cd", "n",
-                      pct(F.col("n"), F.col("_total")).alias("share_pct"))
+    return P.top_values(current_partitions(spark, root), PARTITION, "subsection_cd", k)
 
 
 def financial_summary_of(rows: DataFrame, revenue: str = "total_revenue",

@@ -12,3 +12,14 @@ def test_date_stats(spark):
     assert (str(got["a"]["min_date"]), str(got["a"]["max_date"]), got["a"]["range_days"],
             got["a"]["n_valid"]) == ("2020-01-01", "2020-03-01", 60, 2)
     assert got["b"]["n_valid"] == 0 and got["b"]["range_days"] is None
+
+
+def test_top_values(spark):
+    from panelforge.operators.profile import top_values
+
+    df = spark.createDataFrame(
+        [("a", "x"), ("a", "x"), ("a", "y"), ("a", "z"), ("a", ""), ("a", None), ("b", "q")],
+        "g string, v string")
+    got = [(r["g"], r["rank"], r["v"], r["n"], r["share_pct"])
+           for r in top_values(df, ["g"], "v", k=2).orderBy("g", "rank").collect()]
+    assert got == [("a", 1, "x", 2, 50.0), ("a", 2, "y", 1, 25.0), ("b", 1, "q", 1, 100.0)]
