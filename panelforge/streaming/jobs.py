@@ -131,10 +131,15 @@ def read_latest_table(spark: SparkSession, table_root: str, before: int | None =
         stored = stored.where(F.col(BATCH) < before)
     if buckets is not None:
         stored = stored.where(F.col("bucket").isin(*buckets))
-    newest = stored.groupBy(F.col("bucket").alias("_b")).agg(F.max(BATCH).alias("_v"))
-    cur = stored.join(F.broadcast(newest), (stored["bucket"] == newest["_b"])
-                      & (stored[BATCH] == newest["_v"]), "left_semi")
-    return cur.drop(BATCH)
+    # Only partition values are read to find each bucket's newest version (one
+    # row per bucket); then only those folders are scanned, however many older
+    # versions the table keeps.
+    newest = stored.groupBy("bucket").agg(F.max(BATCH).alias("_v")).collect()
+    if not newest:
+        return None
+    root = table_root.rstrip("/")
+    paths = [f"{root}/bucket={r['bucket']}/{BATCH}={r['_v']}" for r in newest]
+    return spark.read.option("basePath", root).parquet(*paths).drop(BATCH)
 
 
 def upsert_latest_stream(stream: DataFrame, crosswalk: Crosswalk, whitelist: Sequence[int],
