@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions import normalize as N
@@ -134,6 +134,24 @@ def write_harmonized_legacy(df: DataFrame, dest_root: str,
     write_by_group(df, dest_root, "series", series, ("tax_year",), fmt)
 
 
+def legacy_filing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Years between a legacy row's tax period and its file year, per filer class.
+
+    Only rows with a valid period count (the others take the file year by
+    fallback); the year clamp is not applied.  ``share_pct`` is the share of
+    the class's counted rows (half-even, 2 places).  The spread of this lag
+    shows how often the file year is a fair stand-in for a missing period.
+    """
+    rows = harmonized_legacy(spark, root, clamp=False).where(
+        F.col("tax_period").isNotNull())
+    per = rows.groupBy("source_subsection_class",
+                       (file_year() - F.col("tax_year")).alias("lag")).agg(
+        F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("source_subsection_class"))
+    return per.select("source_subsection_class", "lag", "n",
+                      F.bround(F.col("n") * 100.0 / total, 2).alias("share_pct"))
+
+
 def legacy_activity_panel(spark: SparkSession, root: str) -> DataFrame:
     """Legacy filers and revenue per (file year, activity major group, state)."""
     rows = harmonized_legacy(spark, root, carry=("NTEECC", "STATE"))

@@ -1095,6 +1095,17 @@ SELECT series, tax_year, n_rows, true AS schema_ok, ein_bad, ein_dupes, period_b
 FROM d
 """
 
+
+
+LEGACY_FILING_LAG_SQL = f"""
+WITH {_LEGACY_CTES},
+g AS (SELECT cls AS source_subsection_class, file_year - tax_year AS lag, count(*) AS n
+      FROM lh WHERE tax_period IS NOT NULL GROUP BY ALL)
+SELECT source_subsection_class, lag, n,
+       round_even(100.0 * n / sum(n) OVER (PARTITION BY source_subsection_class), 2) AS share_pct
+FROM g
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "norm_ein": NORM_EIN_SQL,
@@ -1152,4 +1163,5 @@ REFERENCE_SQL = {
     "merge_disagreements": MERGE_DISAGREEMENTS_SQL,
     "legacy_quality_report": LEGACY_QUALITY_REPORT_SQL,
     "panel_quality_report": PANEL_QUALITY_REPORT_SQL,
+    "legacy_filing_lag": LEGACY_FILING_LAG_SQL,
 }
