@@ -89,12 +89,14 @@ def _yearly_990_revenue(latest: DataFrame) -> DataFrame:
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year revenue change per organization from definitive 990 filings."""
     yearly = _yearly_990_revenue(latest_filings(harmonize_current(spark, root)))
-    prior = yearly.select(
-        F.col("ein").alias("_ein"),
-        (F.col("tax_year") + 1).alias("_year"),
-        F.col("revenue").alias("prior_revenue"),
-    )
-    j = yearly.join(prior, (yearly["ein"] == prior["_ein"]) & (yearly["tax_year"] == prior["_year"]))
+    # One row per (ein, tax_year), so an organization's window holds at most one
+    # row per year: the previous row is the prior year when the years are adjacent.
+    by_org = Window.partitionBy("ein").orderBy("tax_year")
+    j = yearly.where(F.col("tax_year").isNotNull()).select(
+        "*", F.lag("tax_year").over(by_org).alias("_prev_year"),
+        F.lag("revenue").over(by_org).alias("_prev_revenue"),
+    ).where(F.col("_prev_year") == F.col("tax_year") - 1).withColumnRenamed(
+        "_prev_revenue", "prior_revenue")
     change = F.col("revenue") - F.col("prior_revenue")
     return j.select(
         "ein", "tax_year", "revenue", "prior_revenue", change.alias("change"),
@@ -149,10 +151,12 @@ def form_switchers(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_filings(harmonize_current(spark, root)).where(F.col("tax_year").isNotNull())
     yearly = latest.groupBy("ein", "tax_year").agg(
         F.max((F.col("form") == "990").cast("int")).alias("full"))
-    prev = yearly.select(F.col("ein").alias("_ein"), (F.col("tax_year") + 1).alias("_year"),
-                         F.col("full").alias("_prev_full"))
-    j = yearly.join(prev, (yearly["ein"] == prev["_ein"]) & (yearly["tax_year"] == prev["_year"]))
-    switches = j.where(F.col("full") != F.col("_prev_full"))
+    # At most one row per organization and year, so the window per organization is small.
+    by_org = Window.partitionBy("ein").orderBy("tax_year")
+    j = yearly.select("*", F.lag("tax_year").over(by_org).alias("_prev_year"),
+                      F.lag("full").over(by_org).alias("_prev_full"))
+    switches = j.where((F.col("_prev_year") == F.col("tax_year") - 1)
+                       & (F.col("full") != F.col("_prev_full")))
     return switches.groupBy("ein").agg(
         F.count(F.lit(1)).cast("int").alias("n_switches"),
         F.min("tax_year").alias("first_switch_year"),
