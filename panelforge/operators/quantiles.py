@@ -87,14 +87,13 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     first = F.col("_cum") - F.col("_c")
     last = F.col("_cum") - 1
     k1, k2 = F.floor("pos"), F.ceil("pos")
-    at = ranked.groupBy(*group, "i", "pos").agg(
+    at = ranked.groupBy(*group, "_n", "i", "pos").agg(
         F.max(F.when(~F.col("_below") & (first <= k1) & (k1 <= last), F.col("_kv"))).alias("_v1"),
         F.max(F.when(~F.col("_below") & (first <= k2) & (k2 <= last), F.col("_kv"))).alias("_v2"))
     q = F.col("_v1") + (F.col("pos") - F.floor("pos")) * (F.col("_v2") - F.col("_v1"))
-    per = at.select(*group, "i", q.alias("_q"))
-    wide = per.groupBy(*group).agg(
+    per = at.select(*group, "_n", "i", q.alias("_q"))
+    # Every group with a value reaches this point with all its probabilities,
+    # so the count travels along instead of being joined back.
+    return per.groupBy(*group).agg(
+        F.max("_n").alias("n"),
         *[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])
-    sizes = stats.select(*keys, F.col("_n").alias("n"))
-    cond = [F.col(k).eqNullSafe(F.col(c)) for c, k in zip(group, keys)]
-    return sizes.join(wide, cond, "left").select(
-        *[F.col(k).alias(c) for c, k in zip(group, keys)], "n", *names)

@@ -133,7 +133,7 @@ def drift(counts: DataFrame, prior_counts: DataFrame) -> DataFrame:
               .when(~valid, F.lit("invalid_baseline"))
               .when(change <= b * DRIFT_TOLERANCE, F.lit("ok"))
               .otherwise(F.lit("outside_bounds")))
-    return j.select("series", "tax_year", "n_rows", b.alias("baseline"),
+    return j.select(*[counts[c] for c in counts.columns], b.alias("baseline"),
                     F.when(valid, (F.col("n_rows") - b) * 100.0 / b).alias("pct_change"),
                     status.alias("status"))
 
@@ -184,9 +184,7 @@ def quality_checks(panel: DataFrame, crosswalk_targets: dict[str, list[str]],
         schema_ok = F.when(F.col("series") == s, F.lit(ok)).otherwise(schema_ok)
     g = g.select("*", schema_ok.alias("schema_ok"),
                  (F.lit(types_ok) & (F.col("_null_501c3") == 0)).alias("types_ok"))
-    d = drift(g.select(*PARTITION, "n_rows"), prior_counts).select(
-        F.col("series").alias("_ds"), F.col("tax_year").alias("_dy"), F.col("status").alias("drift_status"))
-    j = g.join(d, (g["series"] == d["_ds"]) & (g["tax_year"] == d["_dy"]), "left")
+    j = drift(g, prior_counts).withColumnRenamed("status", "drift_status")
     passed = (F.col("schema_ok") & (F.col("ein_bad") == 0) & (F.col("period_bad") == 0)
               & (F.col("subsection_bad") == 0) & F.col("types_ok"))
     return j.select("series", "tax_year", "n_rows", "schema_ok", "ein_bad", "ein_dupes",
