@@ -433,17 +433,18 @@ def vintage_completeness(spark: SparkSession, root: str) -> DataFrame:
     expected = vm.where(F.col("harmonized_name").isin(*sorted(shared))).select(
         F.col("series").alias("_f"), F.col("harmonized_name").alias("_c"),
         F.explode(years_array("years_present")).alias("_y")).distinct()
-    expected = bounded_broadcast(expected)
-    by_map = comp.join(expected, (comp["source_form"] == expected["_f"])
+    expected = bounded_broadcast(expected.withColumn("_hit", F.lit(True)))
+    tagged = comp.join(expected, (comp["source_form"] == expected["_f"])
                        & (comp["extract_year"] == expected["_y"])
-                       & (comp["column_name"] == expected["_c"]), "left_semi")
-    by_pipe = comp.where(F.col("column_name").isin(*pipeline))
-    exp_cols = by_map.unionByName(by_pipe).dropDuplicates([*cohort, "column_name"])
+                       & (comp["column_name"] == expected["_c"]), "left")
+    exp_cols = tagged.where(F.col("_hit").isNotNull() | F.col("column_name").isin(*pipeline))
     per_cohort = exp_cols.groupBy(*cohort).agg(
         F.max("n_rows").alias("n_rows"),
         F.count(F.lit(1)).cast("int").alias("n_expected_cols"),
         F.bround(F.sum("n_non_blank") * 100.0 / (F.max("n_rows") * F.count(F.lit(1))), 2)
         .alias("completeness_pct"))
+    # One row per cohort: computed once, then read for the cohort rows and the per-year rows.
+    per_cohort = reusable(per_cohort)
     overall = per_cohort.groupBy("tax_year").agg(
         F.sum("n_rows").alias("n_rows"),
         F.bround(F.sum(F.col("completeness_pct") * F.col("n_rows")) / F.sum("n_rows"), 2)
