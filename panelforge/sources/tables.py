@@ -34,18 +34,25 @@ def read_ordered(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over at least ``min_tasks`` tasks when its scan yields fewer.
+# Scans with at most this many splits count as small enough to reshuffle cheaply.
+SMALL_SCAN_SPLITS = 64
 
-    Row-by-row typing of the extracts is CPU-bound.  A large input already
-    has a task per file split and is returned unchanged (no shuffle); a
-    small file with one or two row groups would otherwise leave most cores
-    idle.  ``min_tasks`` defaults to the session's default parallelism.
+
+def spread(df: DataFrame, min_tasks: int | None = None,
+           max_splits: int = SMALL_SCAN_SPLITS) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_tasks`` tasks when a small scan yields fewer.
+
+    Row-by-row typing of the extracts is CPU-bound.  A small file with one
+    or two row groups would otherwise leave most cores idle, and moving it
+    is cheap.  A scan with more than ``max_splits`` splits is returned
+    unchanged: its splits already spread the work, and reshuffling a large
+    input would cost more than it saves.  ``min_tasks`` defaults to the
+    session's default parallelism.
     """
     sc = df.sparkSession.sparkContext
     want = sc.defaultParallelism if min_tasks is None else min_tasks
     have = df.rdd.getNumPartitions()
-    return df.repartition(want) if have < want else df
+    return df.repartition(want) if have < want and have <= max_splits else df
 
 
 def read_partitions(spark: SparkSession, root: str, **equal) -> DataFrame:

@@ -68,3 +68,13 @@ def test_read_partitions_prunes(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "tax_year" in plan
     assert read_partitions(spark, d).where(F.col("form") == "990ez").count() == 1
+
+
+def test_spread_only_small_scans(spark):
+    from panelforge.sources.tables import spread
+
+    small = spark.range(100).coalesce(1)
+    assert spread(small, min_tasks=4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(10)
+    assert spread(many, min_tasks=40, max_splits=8).rdd.getNumPartitions() == 10
+    assert sorted(r[0] for r in spread(small, min_tasks=4).collect()) == list(range(100))
