@@ -347,6 +347,23 @@ def data_dictionary_of(rows: DataFrame, var_map_ordered: DataFrame,
                     "source_vars")
 
 
+def panel_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The data dictionary of the merged panel per tax year (series 990combined).
+
+    Every merged column is described; its crosswalk text comes from the
+    first row naming it among the 990, 990ez and legacy crosswalks (in table
+    order; a legacy row's section stands in for its location), and
+    ``source_vars`` lists the source names of all three.
+    """
+    rows = merged_panel(spark, root).where(F.col("tax_year").isNotNull()).withColumn(
+        "series", F.lit(COMBINED))
+    vm = (read_ordered(spark, root, "var_map")
+          .where(F.col("series").isin("990", "990ez", "legacy_pz"))
+          .withColumn("series", F.lit(COMBINED))
+          .withColumn("location", F.coalesce("location", "section")))
+    return data_dictionary_of(rows, vm)
+
+
 def write_dictionaries(df: DataFrame, dest_root: str) -> None:
     """One dictionary file per partition."""
     df.repartition(*PARTITION).write.mode("overwrite").partitionBy(*PARTITION).option(

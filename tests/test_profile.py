@@ -23,3 +23,18 @@ def test_top_values(spark):
     got = [(r["g"], r["rank"], r["v"], r["n"], r["share_pct"])
            for r in top_values(df, ["g"], "v", k=2).orderBy("g", "rank").collect()]
     assert got == [("a", 1, "x", 2, 50.0), ("a", 2, "y", 1, 25.0), ("b", 1, "q", 1, 100.0)]
+
+
+def test_panel_dictionary_counts_match_the_merged_panel(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from panelforge.plans import panel, quality
+
+    merged = panel.merged_panel(spark, small_root).where(F.col("tax_year").isNotNull())
+    want = {r["tax_year"]: (r["n"], r["rev"]) for r in merged.groupBy("tax_year").agg(
+        F.count(F.lit(1)).alias("n"), F.count("total_revenue").alias("rev")).collect()}
+    d = quality.panel_data_dictionary(spark, small_root).where(
+        F.col("column_name") == "total_revenue").collect()
+    assert {r["tax_year"]: (r["n_rows"], r["n_non_blank"]) for r in d} == want
+    assert all(r["series"] == "990combined" and r["data_type"] == "double" for r in d)
+    assert all(r["description"] is not None for r in d)
