@@ -115,9 +115,13 @@ def harmonize_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_harmonized_current(df: DataFrame, dest_root: str,
-                             forms: Sequence[str] = CURRENT_FORMS, fmt: str = "parquet") -> None:
-    """One tree per form, partitioned by tax year; a form's stale years are replaced."""
-    write_by_group(df, dest_root, "form", forms, ("tax_year",), fmt)
+                             forms: Sequence[str] = CURRENT_FORMS, fmt: str = "parquet",
+                             materialize: bool = True) -> None:
+    """One tree per form, partitioned by tax year; a form's stale years are replaced.
+
+    ``materialize=False`` when ``df`` is already stored (read back from a table).
+    """
+    write_by_group(df, dest_root, "form", forms, ("tax_year",), fmt, materialize)
 
 
 def year_distribution(spark: SparkSession, root: str) -> DataFrame:

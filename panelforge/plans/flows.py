@@ -32,7 +32,7 @@ def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     inp = current.load_current(spark, root)
     # Harmonized once; every output below reads these rows.
     harmonized = reusable(current.harmonized_current(inp))
-    current.write_harmonized_current(harmonized, f"{dest}/current")
+    current.write_harmonized_current(harmonized, f"{dest}/current", materialize=False)
     combined = panel.project_shared(harmonized, panel.shared_targets(inp.crosswalk))
     panel.write_combined(combined, f"{dest}/combined")
     reports = quality.run_quality(spark, root, f"{dest}/quality", strict=strict, panel=harmonized)

@@ -51,15 +51,17 @@ def write_by_group(
     values: Sequence[str],
     partition_by: Sequence[str] = ("tax_year",),
     fmt: str = "parquet",
+    materialize: bool = True,
 ) -> None:
     """One replaced tree per group value at ``root/<group>=<value>``.
 
     Writing a group replaces only that group's partitions, so refreshing one
     form never touches another form's output.  With several groups the rows
-    are computed once and read back per group.
+    are computed once and read back per group, unless ``materialize`` is
+    False because ``df`` is already stored.
     """
     values = list(values)
-    rows = reusable(df) if len(values) > 1 else df
+    rows = reusable(df) if materialize and len(values) > 1 else df
     for v in values:
         write_partitioned(rows.where(F.col(group) == v).drop(group),
                           f"{root.rstrip('/')}/{group}={v}", partition_by, fmt)
