@@ -26,7 +26,14 @@ def test_run_current_writes_trees(spark, small_root):
         assert _years(os.path.join(dest, "current", f"form={form}")) == want
     written = spark.read.parquet(os.path.join(dest, "current", "form=990"))
     assert written.count() == panel.where("form = '990' AND tax_year IS NOT NULL").count()
-    assert os.path.isdir(os.path.join(dest, "dictionaries"))
+    dictionaries = os.path.join(dest, "dictionaries")
+    for series in os.listdir(dictionaries):
+        if not series.startswith("series="):
+            continue
+        for year in os.listdir(os.path.join(dictionaries, series)):
+            files = [f for f in os.listdir(os.path.join(dictionaries, series, year))
+                     if f.endswith(".csv")]
+            assert len(files) == 1, (series, year, files)
     assert spark.read.parquet(os.path.join(dest, "rejects")).count() > 0
     assert spark.read.parquet(os.path.join(dest, "baseline")).count() == reports.count()
 
