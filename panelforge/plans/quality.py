@@ -364,6 +364,22 @@ def panel_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return data_dictionary_of(rows, vm)
 
 
+def legacy_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The data dictionary of each legacy output partition (990combined and 990pf by tax year).
+
+    Columns are described from the legacy crosswalk that produced the
+    series (charities and nonprofits, or foundations); its section text
+    stands in for the location.
+    """
+    rows = harmonized_legacy(spark, root)
+    out_series = F.when(F.col("series") == "legacy_pf", F.lit("990pf")).otherwise(F.lit(COMBINED))
+    vm = (read_ordered(spark, root, "var_map")
+          .where(F.col("series").isin("legacy_pz", "legacy_pf"))
+          .withColumn("series", out_series)
+          .withColumn("location", F.coalesce("location", "section")))
+    return data_dictionary_of(rows, vm)
+
+
 def write_dictionaries(df: DataFrame, dest_root: str) -> None:
     """One dictionary file per partition."""
     df.repartition(*PARTITION).write.mode("overwrite").partitionBy(*PARTITION).option(

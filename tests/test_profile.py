@@ -38,3 +38,18 @@ def test_panel_dictionary_counts_match_the_merged_panel(spark, small_root):
     assert {r["tax_year"]: (r["n_rows"], r["n_non_blank"]) for r in d} == want
     assert all(r["series"] == "990combined" and r["data_type"] == "double" for r in d)
     assert all(r["description"] is not None for r in d)
+
+
+def test_legacy_dictionary_counts_match_the_legacy_rows(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from panelforge.plans import legacy, quality
+
+    rows = legacy.harmonize_legacy(spark, small_root)
+    want = {(r["series"], r["tax_year"]): (r["n"], r["rev"]) for r in rows.groupBy(
+        "series", "tax_year").agg(F.count(F.lit(1)).alias("n"),
+                                  F.count("total_revenue").alias("rev")).collect()}
+    d = quality.legacy_data_dictionary(spark, small_root).where(
+        F.col("column_name") == "total_revenue").collect()
+    assert {(r["series"], r["tax_year"]): (r["n_rows"], r["n_non_blank"]) for r in d} == want
+    assert all(r["source_vars"] == "TOTREV" and r["location"] for r in d)
