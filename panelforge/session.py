@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library's plans are written for: adaptive execution with
@@ -32,12 +32,20 @@ def build_session(master: str | None = None, app_name: str = "panelforge",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A session on one machine may leave it unset; it then gets a new temporary
+    folder.  On a cluster the setting is required, because a folder of one
+    machine would be invisible to the other executors.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelforge-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -49,15 +57,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def reusable(df: DataFrame) -> DataFrame:
     """``df`` computed once for a job that reads it in several passes.
 
-    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
-    written there as a Parquet table and read back: lineage is cut, a lost
-    executor does not force the upstream scans and shuffles to run again,
-    and each pass reads only the columns it needs.  Without one they are
-    persisted in memory and on disk, and lost blocks are recomputed.
+    The rows are written as a Parquet table under the shared checkpoint folder
+    and read back: lineage is cut, a lost executor does not force the upstream
+    scans and shuffles to run again, and each pass reads only the columns it
+    needs.  Select the needed columns first; the table stays in the checkpoint
+    folder until that is cleaned.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        path = work_dir(spark, "reuse")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_dir(df.sparkSession, "reuse")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
