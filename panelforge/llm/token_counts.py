@@ -16,23 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelforge.llm.arrow import slices
-from panelforge.llm.tokens import PIECE, PieceCache, tokenizer_file
+from panelforge.llm.tokens import PIECE, PieceCache, load_tokenizer, tokenizer_file
 from panelforge.sources.tables import read_table
 
 
-def _span_bytes(encoding) -> bytes:
-    return np.array(encoding.offsets, "<i4").reshape(-1, 2).tobytes()
+class SpanCache(PieceCache):
+    """Character spans of a piece's tokens, as pairs of 32-bit integers."""
+
+    def __init__(self, spec: str):
+        super().__init__()
+        self.tokenizer = load_tokenizer(spec)
+
+    def value(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).offsets, "<i4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
-def _span_cache(spec: str) -> PieceCache:
-    return PieceCache(spec, _span_bytes)
+def _span_cache(spec: str) -> SpanCache:
+    return SpanCache(spec)
 
 
 def token_spans(tokenizer: str, text: str) -> np.ndarray:
     """(first character, end) of each token of ``text``, in order."""
     pieces = PIECE.findall(text)
-    spans = _span_cache(tokenizer).lookup(pieces)
+    spans = list(map(_span_cache(tokenizer).__getitem__, pieces))
     at = np.zeros(len(pieces), np.int64)
     np.cumsum([len(p) for p in pieces[:-1]], out=at[1:])
     tokens = np.fromiter(map(len, spans), np.int64, len(spans)) // 8

@@ -19,7 +19,7 @@ WHITE = "\t-\r \x85\xa0  -     　"
 # A word with the one space before it, or white space up to that space.
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # Pieces kept per worker, and the longest piece worth keeping.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
 KEPT_CHARS = 48
 
 
@@ -43,38 +43,60 @@ def load_tokenizer(spec: str):
     return tokenizer
 
 
-class PieceCache:
-    """Remembers ``value(encoding)`` of each piece of text."""
+class PieceCache(dict):
+    """Remembers a value of each piece of text, worked out when first asked for."""
 
-    def __init__(self, spec: str, value):
+    def value(self, piece: str) -> bytes:
+        raise NotImplementedError
+
+    def __missing__(self, piece: str) -> bytes:
+        value = self.value(piece)
+        if len(piece) <= KEPT_CHARS:
+            if len(self) >= KEPT_PIECES:
+                self.clear()
+            self[piece] = value
+        return value
+
+
+class IdCache(PieceCache):
+    """Ids of pieces as little-endian unsigned 32-bit integers.
+
+    Most new pieces are words of Latin letters, perhaps with punctuation
+    behind.  The tokenizer's slow steps, normalization and splitting, treat
+    each such letter by itself, so they run once per letter, and the words go
+    straight to the model.
+    """
+
+    def __init__(self, spec: str):
+        super().__init__()
         self.tokenizer = load_tokenizer(spec)
-        self.value = value
-        self.known: dict[str, bytes] = {}
-
-    def lookup(self, pieces: list[str]) -> list[bytes]:
-        """The value of each piece, in order."""
-        known = self.known
-        try:
-            return [known[p] for p in pieces]
-        except KeyError:
-            pass
-        new = list({p for p in pieces if p not in known})
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        found = {p: self.value(e) for p, e in zip(new, encoded)}
-        values = [found[p] if p in found else known[p] for p in pieces]
-        if len(known) + len(found) > KEPT_PIECES:
-            known.clear()
-        known.update((p, v) for p, v in found.items() if len(p) <= KEPT_CHARS)
-        return values
-
-
-def _id_bytes(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+        self.tokenize = self.tokenizer.model.tokenize
+        self.letters = {}
+        for code in range(ord("A"), 0x250):
+            if chr(code).isalpha() and len(parts := self._split(chr(code))) == 1:
+                self.letters[code] = parts[0]
+        self.letters[ord(" ")] = self._split(" a")[0].removesuffix(self._split("a")[0])
+        letters = "".join(chr(c) for c in self.letters if c != ord(" "))
+        self.word = re.compile(f"( ?[{letters}]+)([.,;:!?%&$#*]*)").fullmatch
+
+    def _split(self, text: str) -> list[str]:
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def value(self, piece: str) -> bytes:
+        found = self.word(piece)
+        if found is None:
+            return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if found[2]:
+            return self[found[1]] + self[found[2]]
+        tokens = self.tokenize(piece.translate(self.letters))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
 
 @functools.lru_cache(maxsize=2)
-def _id_cache(spec: str) -> PieceCache:
-    return PieceCache(spec, _id_bytes)
+def _id_cache(spec: str) -> IdCache:
+    return IdCache(spec)
 
 
 def encode(spec: str, text: str | None, end_id: int | None = 0) -> bytes:
@@ -83,4 +105,4 @@ def encode(spec: str, text: str | None, end_id: int | None = 0) -> bytes:
     Null counts as the empty text.
     """
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
-    return b"".join(_id_cache(spec).lookup(PIECE.findall(text or ""))) + end
+    return b"".join(map(_id_cache(spec).__getitem__, PIECE.findall(text or ""))) + end
