@@ -1,4 +1,4 @@
-"""Version selection per key: first / latest row, deduplication, small-side joins.
+"""Version selection per key: first / latest row and deduplication.
 
 All selections are grouped aggregates (``min_by`` / ``max_by`` over a
 struct), which Spark combines map-side: a key with millions of rows costs
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def pick_by_key(
     df: DataFrame,
@@ -24,10 +21,12 @@ def pick_by_key(
     values: Sequence[str],
     latest: bool = True,
     count_as: str | None = None,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key: the values of the row with the greatest (or least) ``order``.
 
-    Null key parts group together.  ``count_as`` adds the row count per key.
+    Null key parts group together.  ``count_as`` adds the row count per key,
+    ``also`` further aggregates over the key's rows (named by their alias).
     """
     ord_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     val_struct = F.struct(*[F.col(v) for v in values])
@@ -35,18 +34,9 @@ def pick_by_key(
     aggs = [pick.alias("_pick")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*key).agg(*aggs)
+    out = df.groupBy(*key).agg(*aggs, *also)
+    more = [c for c in out.columns if c not in (*key, "_pick", count_as)]
     cols = [*key, *[F.col(f"_pick.{v}").alias(v) for v in values if v not in key]]
     if count_as:
         cols.append(count_as)
-    return out.select(*cols)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so the planner falls back to a
-    shuffled join instead of shipping an unbounded table to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return out.select(*cols, *more)

@@ -1,6 +1,6 @@
 """Reports over the harmonized current panel: versions, growth, rankings, trends.
 
-Each report starts from ``harmonize_current`` and reduces it with grouped
+Each report starts from the harmonized current rows and reduces it with grouped
 aggregates.  Rankings use ``row_number() <= k`` over a window, which Spark
 plans with a partial group limit before the shuffle, so only k rows per
 group and task travel.
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.versions import bounded_broadcast, pick_by_key
-from panelforge.plans.current import harmonize_current, load_current, typed_rows
+from panelforge.operators.versions import pick_by_key
+from panelforge.plans.current import current_filings, harmonize_current, load_current, typed_rows
 from panelforge.sources.tables import read_table
 
 FILING_KEY = ("form", "ein", "tax_period")
@@ -33,14 +33,17 @@ def keyed(panel: DataFrame) -> DataFrame:
 def latest_filings(panel: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The definitive row per filing key: latest extract, then file and line."""
     values = ["extract_year", "tax_year", "total_revenue", "total_assets_eoy",
-              "is_amendment", *extra]
-    return pick_by_key(keyed(panel), FILING_KEY, VERSION_ORDER, values,
-                       latest=True, count_as="n_versions")
+              *extra]
+    latest = pick_by_key(keyed(panel), FILING_KEY, VERSION_ORDER, values, latest=True,
+                         count_as="n_versions", also=[F.min("extract_year").alias("_first_year")])
+    # The key's first vintage comes from the same pass, so the flag needs no join.
+    return latest.withColumn("is_amendment", F.col("extract_year") > F.col("_first_year")).select(
+        *FILING_KEY, *values[:4], "is_amendment", *extra, "n_versions")
 
 
 def latest_filing(spark: SparkSession, root: str) -> DataFrame:
     """One row per (form, ein, tax_period) from its latest delivery."""
-    return latest_filings(harmonize_current(spark, root))
+    return latest_filings(current_filings(spark, root))
 
 
 def amendment_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +67,7 @@ def filing_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def filer_history(spark: SparkSession, root: str) -> DataFrame:
     """Per organization: first and last tax year, years filed, filings, gaps, forms."""
-    panel = harmonize_current(spark, root).where(
+    panel = current_filings(spark, root).where(
         F.col("ein").isNotNull() & F.col("tax_year").isNotNull())
     out = panel.groupBy("ein").agg(
         F.min("tax_year").alias("first_year"),
@@ -88,7 +91,7 @@ def _yearly_990_revenue(latest: DataFrame) -> DataFrame:
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year revenue change per organization from definitive 990 filings."""
-    yearly = _yearly_990_revenue(latest_filings(harmonize_current(spark, root)))
+    yearly = _yearly_990_revenue(latest_filings(current_filings(spark, root)))
     # One row per (ein, tax_year), so an organization's window holds at most one
     # row per year: the previous row is the prior year when the years are adjacent.
     by_org = Window.partitionBy("ein").orderBy("tax_year")
@@ -113,7 +116,7 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, rank: str =
 
 def top_filers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` largest organizations by revenue in each tax year."""
-    latest = latest_filings(harmonize_current(spark, root)).where(
+    latest = latest_filings(current_filings(spark, root)).where(
         F.col("total_revenue").isNotNull() & F.col("tax_year").isNotNull())
     per = latest.groupBy("ein", "tax_year").agg(F.max("total_revenue").alias("revenue"))
     top = top_k_per_group(per, "tax_year", [F.desc("revenue"), F.asc("ein")], k)
@@ -122,7 +125,7 @@ def top_filers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def subsection_trends(spark: SparkSession, root: str) -> DataFrame:
     """Filers and revenue by (tax_year, subsection code), with the code's classification."""
-    latest = latest_filings(harmonize_current(spark, root), extra=("subsection_cd",))
+    latest = latest_filings(current_filings(spark, root), extra=("subsection_cd",))
     per = latest.groupBy("tax_year", "subsection_cd").agg(
         F.count_distinct("ein").alias("n_filers"),
         F.sum("total_revenue").alias("revenue"),
@@ -131,14 +134,13 @@ def subsection_trends(spark: SparkSession, root: str) -> DataFrame:
     # The smallest cl_code decides; equal cl_codes fall back to the smallest label.
     labels = lookup.groupBy(F.col("subsection_code").alias("_code")).agg(
         F.min_by("classification", F.struct("cl_code", "classification")).alias("classification"))
-    labels = bounded_broadcast(labels)
     j = per.join(labels, per["subsection_cd"] == labels["_code"], "left")
     return j.select("tax_year", "subsection_cd", "classification", "n_filers", "revenue")
 
 
 def balance_mismatch(spark: SparkSession, root: str, tolerance: float = 1.0) -> DataFrame:
     """990 rows whose assets minus liabilities differ from net assets by more than ``tolerance``."""
-    p = harmonize_current(spark, root).where(
+    p = current_filings(spark, root).where(
         (F.col("form") == "990") & F.col("total_assets_eoy").isNotNull()
         & F.col("total_liabilities_eoy").isNotNull() & F.col("net_assets_eoy").isNotNull())
     diff = F.col("total_assets_eoy") - F.col("total_liabilities_eoy") - F.col("net_assets_eoy")
@@ -148,7 +150,7 @@ def balance_mismatch(spark: SparkSession, root: str, tolerance: float = 1.0) ->
 
 def form_switchers(spark: SparkSession, root: str) -> DataFrame:
     """Organizations whose form (990 vs 990ez) changed between consecutive tax years."""
-    latest = latest_filings(harmonize_current(spark, root)).where(F.col("tax_year").isNotNull())
+    latest = latest_filings(current_filings(spark, root)).where(F.col("tax_year").isNotNull())
     yearly = latest.groupBy("ein", "tax_year").agg(
         F.max((F.col("form") == "990").cast("int")).alias("full"))
     # At most one row per organization and year, so the window per organization is small.
@@ -165,7 +167,7 @@ def form_switchers(spark: SparkSession, root: str) -> DataFrame:
 
 def amendment_changes(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and asset change between the first and the latest delivery of a filing."""
-    panel = keyed(harmonize_current(spark, root))
+    panel = keyed(current_filings(spark, root))
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     vals = F.struct("extract_year", "total_revenue", "total_assets_eoy")
     per = panel.groupBy(*FILING_KEY).agg(

@@ -18,7 +18,7 @@ from panelforge.functions import normalize as N
 from panelforge.operators import harmonize as H
 from panelforge.sources.crosswalk import Crosswalk, load_crosswalk, load_whitelist
 from panelforge.sources.sinks import write_by_group
-from panelforge.sources.tables import read_ordered, read_table, spread
+from panelforge.sources.tables import read_ordered, read_table
 
 # Crosswalk series of the current extracts, one per form.
 CURRENT_FORMS = ("990", "990ez")
@@ -56,7 +56,7 @@ class CurrentInputs:
 
 def load_current(spark: SparkSession, root: str, max_year: int | None = None) -> CurrentInputs:
     return CurrentInputs(
-        extract=spread(read_table(spark, root, "filing_extract")),
+        extract=read_table(spark, root, "filing_extract"),
         crosswalk=load_crosswalk(read_ordered(spark, root, "var_map")),
         whitelist=load_whitelist(read_table(spark, root, "code_lookup")),
         max_year=max_year,
@@ -93,20 +93,24 @@ CURRENT_TARGET_ORDER = (
 
 def order_current(df: DataFrame) -> DataFrame:
     """Provenance, identity, amendment flag, then the remaining targets in a fixed order."""
-    head = [*PROVENANCE, *H.IDENTITY, "is_amendment"]
+    head = [*PROVENANCE, *H.IDENTITY, *(["is_amendment"] if "is_amendment" in df.columns else [])]
     rest = [c for c in df.columns if c not in head]
     known = [c for c in CURRENT_TARGET_ORDER if c in rest]
     return df.select(*head, *known, *[c for c in rest if c not in known])
 
 
 def harmonized_current(inp: CurrentInputs, carry: Sequence[str] = (),
-                       clamp: bool = True) -> DataFrame:
-    """The harmonized current panel: typed rows, year filter, amendment flag."""
+                       clamp: bool = True, amendments: bool = True) -> DataFrame:
+    """The harmonized current panel: typed rows, year filter, amendment flag.
+
+    The flag needs a second look at every filing key; reports that do not
+    read it pass ``amendments=False`` and cost one scan.
+    """
     rows = typed_rows(inp, carry)
     if clamp:
         rows = rows.where(F.col("tax_year").isNull()
                           | (F.col("tax_year") > CURRENT_MIN_EXCLUSIVE_YEAR))
-    return order_current(H.flag_amendments(rows))
+    return order_current(H.flag_amendments(rows) if amendments else rows)
 
 
 def harmonize_current(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +118,11 @@ def harmonize_current(spark: SparkSession, root: str) -> DataFrame:
     return harmonized_current(load_current(spark, root))
 
 
+def current_filings(spark: SparkSession, root: str) -> DataFrame:
+    """The harmonized current panel without the amendment flag."""
+    return harmonized_current(load_current(spark, root), amendments=False)
+
+
 def write_harmonized_current(df: DataFrame, dest_root: str,
                              forms: Sequence[str] = CURRENT_FORMS, fmt: str = "parquet",
                              materialize: bool = True) -> None:

@@ -8,12 +8,15 @@ reports overlap counts and conflicting values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import merge as M
 from panelforge.plans.current import harmonized_current, load_current
 from panelforge.plans.legacy import harmonized_legacy
+from panelforge.session import reusable
 from panelforge.sources.crosswalk import Crosswalk
 from panelforge.sources.sinks import write_partitioned
 
@@ -41,9 +44,10 @@ def project_shared(panel: DataFrame, shared: set[str]) -> DataFrame:
     return df.select(*head, *[c for c in keep if c not in head])
 
 
-def combined_rows(spark: SparkSession, root: str, clamp: bool = True) -> DataFrame:
+def combined_rows(spark: SparkSession, root: str, clamp: bool = True, amendments: bool = True) -> DataFrame:
     inp = load_current(spark, root)
-    return project_shared(harmonized_current(inp, clamp=clamp), shared_targets(inp.crosswalk))
+    return project_shared(harmonized_current(inp, clamp=clamp, amendments=amendments),
+                          shared_targets(inp.crosswalk))
 
 
 def derive_combined(spark: SparkSession, root: str) -> DataFrame:
@@ -56,11 +60,15 @@ def write_combined(df: DataFrame, dest_root: str, fmt: str = "parquet") -> None:
     write_partitioned(df, dest_root, ("tax_year",), fmt)
 
 
-def aligned_panel(spark: SparkSession, root: str) -> M.Aligned:
-    """Both sides aligned per key; no year clamp on either side, so they overlap."""
-    current = combined_rows(spark, root, clamp=False)
+def aligned_panel(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> M.Aligned:
+    """Both sides aligned per key; no year clamp on either side, so they overlap.
+
+    ``columns`` are those a report reads besides the key (default: all).
+    """
+    amendments = columns is None or "is_amendment" in columns
+    current = combined_rows(spark, root, clamp=False, amendments=amendments)
     legacy = harmonized_legacy(spark, root, clamp=False).where(F.col("series") == COMBINED)
-    return M.align_sides(current, legacy, PANEL_KEY)
+    return M.align_sides(current, legacy, PANEL_KEY, columns=columns)
 
 
 def merged_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -70,22 +78,29 @@ def merged_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def build_panel(spark: SparkSession, root: str) -> DataFrame:
     """The merged panel's key, provenance flags and headline values."""
-    return merged_panel(spark, root).select(*PANEL_REPORT_COLUMNS)
+    return M.merged(aligned_panel(spark, root, PANEL_REPORT_COLUMNS)).select(*PANEL_REPORT_COLUMNS)
 
 
 def write_panel(spark: SparkSession, root: str, dest_root: str, fmt: str = "parquet") -> None:
-    """Write merged partitions, the conflict audit and the overlap counts per tax year."""
+    """Write merged partitions, the conflict audit and the overlap counts per tax year.
+
+    Rows without a tax year have a partition of their own.  The sides are
+    aligned once and stored; the three outputs read that table.
+    """
     al = aligned_panel(spark, root)
-    write_partitioned(M.merged(al), f"{dest_root}/merged", ("tax_year",), fmt)
-    write_partitioned(M.disagreements(al), f"{dest_root}/disagreements", ("tax_year",), fmt)
+    al.df = reusable(al.df)
+    write_partitioned(M.merged(al), f"{dest_root}/merged", ("tax_year",), fmt, drop_null_partitions=False)
+    write_partitioned(M.disagreements(al), f"{dest_root}/disagreements", ("tax_year",), fmt,
+                      drop_null_partitions=False)
     M.key_overlap(al).write.mode("overwrite").format(fmt).save(f"{dest_root}/overlap")
 
 
 def merge_disagreements(spark: SparkSession, root: str) -> DataFrame:
     """Where both sides carry different non-blank values for one key and column."""
-    return M.disagreements(aligned_panel(spark, root))
+    legacy = harmonized_legacy(spark, root, clamp=False).columns
+    return M.disagreements(aligned_panel(spark, root, [c for c in legacy if c not in M.AUDIT_EXCLUDED]))
 
 
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per tax year, keys on the legacy side only, the current side only, or both."""
-    return M.key_overlap(aligned_panel(spark, root))
+    return M.key_overlap(aligned_panel(spark, root, ("line_no",)))

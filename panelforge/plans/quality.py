@@ -19,7 +19,6 @@ from panelforge.functions.years import years_array
 from panelforge.operators import profile as P
 from panelforge.operators.harmonize import IDENTITY
 from panelforge.operators.quantiles import exact_quantiles
-from panelforge.operators.versions import bounded_broadcast
 from panelforge.plans.catalog import header_names
 from panelforge.plans.current import CurrentInputs, harmonized_current, load_current
 from panelforge.plans.legacy import harmonized_legacy, legacy_reference
@@ -44,8 +43,8 @@ def partitions(panel: DataFrame) -> DataFrame:
     return known if "series" in panel.columns else known.withColumn("series", F.col("form"))
 
 
-def current_partitions(spark: SparkSession, root: str) -> DataFrame:
-    return partitions(harmonized_current(load_current(spark, root)))
+def current_partitions(spark: SparkSession, root: str, amendments: bool = True) -> DataFrame:
+    return partitions(harmonized_current(load_current(spark, root), amendments=amendments))
 
 
 # ---- repeated deliveries -------------------------------------------------------------
@@ -83,7 +82,7 @@ def precheck(file_catalog: DataFrame, var_map: DataFrame,
     per = names.groupBy("path").agg(
         F.count(F.lit(1)).cast("int").alias("n_names"),
         F.count_distinct("name").cast("int").alias("_n_unique"))
-    exp = bounded_broadcast(expected_counts(var_map, series))
+    exp = expected_counts(var_map, series)
     j = (files.select("path", "series", "year", "byte_size", "line_count")
          .join(per, "path", "left").join(exp, ["series", "year"], "left"))
     n = F.coalesce(F.col("n_names"), F.lit(0))
@@ -109,9 +108,11 @@ def precheck_files(spark: SparkSession, root: str) -> DataFrame:
 
 def require_prechecks(report: DataFrame) -> None:
     """Stop the run when any file failed its gate."""
-    failed = report.where(~F.col("passed")).select("path").limit(20).collect()
+    failures = report.where(~F.col("passed")).select("path")
+    failed = failures.limit(20).collect()
     if failed:
-        raise RuntimeError("files failed their gate: " + ", ".join(r[0] for r in failed))
+        raise RuntimeError(f"{failures.count()} files failed their gate, among them: "
+                           + ", ".join(r[0] for r in failed))
 
 
 # ---- partition gates -----------------------------------------------------------------
@@ -121,7 +122,6 @@ def drift(counts: DataFrame, prior_counts: DataFrame) -> DataFrame:
     """Each (series, tax_year) count against the previous run's recorded count (±20%)."""
     prior = prior_counts.groupBy(F.col("series").alias("_s"), F.col("tax_year").alias("_y")).agg(
         F.max_by("row_count", "recorded_at").alias("_raw"))
-    prior = bounded_broadcast(prior)
     j = counts.join(prior, (counts["series"] == prior["_s"]) & (counts["tax_year"] == prior["_y"]),
                     "left")
     text = N.trim_ws("_raw")
@@ -144,7 +144,7 @@ def partition_counts(panel: DataFrame) -> DataFrame:
 
 def row_drift(spark: SparkSession, root: str) -> DataFrame:
     """Rows per harmonized partition compared with the previous run's counts."""
-    counts = partition_counts(harmonized_current(load_current(spark, root)))
+    counts = partition_counts(harmonized_current(load_current(spark, root), amendments=False))
     return drift(counts, read_table(spark, root, "prior_counts"))
 
 
@@ -340,7 +340,7 @@ def data_dictionary_of(rows: DataFrame, var_map_ordered: DataFrame,
                        approx_rsd: float | None = None) -> DataFrame:
     """The data dictionary of harmonized partitions (``series`` and ``tax_year`` set)."""
     d = P.dictionary(_long_rows(rows), PARTITION, approx_rsd)
-    meta = bounded_broadcast(crosswalk_metadata(var_map_ordered))
+    meta = crosswalk_metadata(var_map_ordered)
     j = d.join(meta, (d["series"] == meta["_s"]) & (d["column_name"] == meta["_c"]), "left")
     return j.select(*PARTITION, "column_name", "data_type", "n_rows", "n_non_blank", "null_pct",
                     "n_distinct", "min_value", "max_value", "description", "location",
@@ -394,7 +394,7 @@ def approx_distinct_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def subsection_distribution(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` subsection codes per partition with their share of non-null codes."""
-    return P.top_values(current_partitions(spark, root), PARTITION, "subsection_cd", k)
+    return P.top_values(current_partitions(spark, root, amendments=False), PARTITION, "subsection_cd", k)
 
 
 def financial_summary_of(rows: DataFrame, revenue: str = "total_revenue",
@@ -428,7 +428,8 @@ def financial_summary_of(rows: DataFrame, revenue: str = "total_revenue",
 
 def financial_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sum and median of revenue, expenses and assets per partition."""
-    return financial_summary_of(reusable(current_partitions(spark, root)))
+    return financial_summary_of(reusable(current_partitions(spark, root, amendments=False).select(
+        *PARTITION, "total_revenue", "total_expenses", "total_assets_eoy")))
 
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
@@ -437,7 +438,6 @@ def category_report(spark: SparkSession, root: str) -> DataFrame:
     vm = read_ordered(spark, root, "var_map").where(F.col("harmonized_name").isNotNull())
     cat = vm.groupBy(F.col("series").alias("_s"), F.col("harmonized_name").alias("_c")).agg(
         F.min_by(location_category("location", "section"), ROW_ORDER).alias("category"))
-    cat = bounded_broadcast(cat)
     per_series = cat.groupBy("_s", "category").agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
     present = comp.join(cat, (comp["series"] == cat["_s"]) & (comp["column_name"] == cat["_c"]))
     g = present.groupBy(*PARTITION, "category").agg(
@@ -466,7 +466,7 @@ def vintage_completeness(spark: SparkSession, root: str) -> DataFrame:
     expected = vm.where(F.col("harmonized_name").isin(*sorted(shared))).select(
         F.col("series").alias("_f"), F.col("harmonized_name").alias("_c"),
         F.explode(years_array("years_present")).alias("_y")).distinct()
-    expected = bounded_broadcast(expected.withColumn("_hit", F.lit(True)))
+    expected = expected.withColumn("_hit", F.lit(True))
     tagged = comp.join(expected, (comp["source_form"] == expected["_f"])
                        & (comp["extract_year"] == expected["_y"])
                        & (comp["column_name"] == expected["_c"]), "left")

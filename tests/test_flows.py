@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from panelforge.plans import current, flows
+from panelforge.plans import analytics, current, flows, panel, quality
 from panelforge.sources.sinks import write_partitioned
 
 
@@ -19,13 +19,13 @@ def test_run_current_writes_trees(spark, small_root):
     dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     reports = flows.run_current(spark, small_root, dest, check_files=False)
     assert reports.count() > 0
-    panel = current.harmonize_current(spark, small_root)
+    rows = current.harmonize_current(spark, small_root)
     for form in ("990", "990ez"):
-        want = sorted(r[0] for r in panel.where((F.col("form") == form) & F.col("tax_year").isNotNull())
+        want = sorted(r[0] for r in rows.where((F.col("form") == form) & F.col("tax_year").isNotNull())
                       .select("tax_year").distinct().collect())
         assert _years(os.path.join(dest, "current", f"form={form}")) == want
     written = spark.read.parquet(os.path.join(dest, "current", "form=990"))
-    assert written.count() == panel.where("form = '990' AND tax_year IS NOT NULL").count()
+    assert written.count() == rows.where("form = '990' AND tax_year IS NOT NULL").count()
     dictionaries = os.path.join(dest, "dictionaries")
     for series in os.listdir(dictionaries):
         if not series.startswith("series="):
@@ -53,3 +53,13 @@ def test_legacy_and_panel_runs(spark, small_root):
     assert counts.where(~F.col("tax_year").between(1985, 2011)).count() == 0
     overlap = flows.run_build_panel(spark, small_root, dest)
     assert overlap.count() > 0
+    written = spark.read.parquet(os.path.join(dest, "panel", "merged"))
+    merged = panel.build_panel(spark, small_root)
+    by_year = lambda df: {r[0]: r[1] for r in df.groupBy("tax_year").count().collect()}
+    assert by_year(written) == by_year(merged) and None in by_year(written)
+
+
+def test_reports_without_amendments_scan_the_extract_once(spark, small_root):
+    for report in (quality.row_drift, analytics.balance_mismatch, quality.subsection_distribution, analytics.latest_filing):
+        plan = report(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+        assert sum("Relation" in line and "source_file" in line for line in plan.splitlines()) == 1, report.__name__

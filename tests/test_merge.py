@@ -3,72 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelforge.operators import merge as M
 from panelforge.operators.harmonize import flag_amendments
 from panelforge.operators.versions import pick_by_key
 
-SIDE = "tax_year int, ein string, tax_period string, source_file string, line_no bigint, total_revenue double"
-
-
-def _side(spark, rows, extra=None):
-    schema = SIDE + (f", {extra} string" if extra else "")
-    return spark.createDataFrame(rows, schema)
-
-
-def test_merge_current_wins_and_flags(spark):
-    legacy = _side(spark, [(2010, "1", "201012", "a", 1, 100.0, "x"),
-                           (2010, "2", "201012", "a", 2, 200.0, "y")], "legacy_only_col")
-    cur = _side(spark, [(2010, "1", "201012", "b", 1, 105.0, "p"),
-                        (2010, "3", "201012", "b", 2, 300.0, "q")], "soi_only_col")
-    al = M.align_sides(cur, legacy)
-    rows = {r["ein"]: r for r in M.merged(al).collect()}
-    assert set(rows) == {"1", "2", "3"}
-    assert rows["1"]["total_revenue"] == 105.0 and rows["1"]["has_legacy_augment"]
-    assert rows["1"]["source_pipeline"] == "soi_current"
-    assert rows["1"]["legacy_only_col"] == "x" and rows["1"]["soi_only_col"] == "p"
-    assert rows["2"]["source_pipeline"] == "legacy" and not rows["2"]["has_legacy_augment"]
-    assert rows["3"]["legacy_only_col"] is None
-    ov = M.key_overlap(al).collect()[0]
-    assert (ov["n_legacy"], ov["n_current"], ov["n_both"], ov["n_legacy_only"],
-            ov["n_current_only"]) == (2, 2, 1, 1, 1)
-
-
-def test_conflict_audit(spark):
-    legacy = _side(spark, [(2010, "1", "201012", "a", 1, 1000000.0)])
-    cur = _side(spark, [(2010, "1", "201012", "a", 1, 1050000.0)])
-    audit = M.disagreements(M.align_sides(cur, legacy)).collect()
-    assert [(r["column_name"], r["current_value"], r["legacy_value"]) for r in audit] == [
-        ("total_revenue", "1050000", "1000000")]
-    merged = M.merged(M.align_sides(cur, legacy)).collect()
-    assert merged[0]["total_revenue"] == 1050000.0
-
-
-def test_blank_current_value_falls_back(spark):
-    legacy = _side(spark, [(2010, "1", "201012", "a", 1, 7.0)])
-    cur = _side(spark, [(2010, "1", "201012", "b", 1, None)])
-    merged = M.merged(M.align_sides(cur, legacy)).collect()
-    assert merged[0]["total_revenue"] == 7.0
-    audit = M.disagreements(M.align_sides(cur, legacy))
-    assert audit.where(F.col("column_name") == "total_revenue").count() == 0
-
-
-def test_duplicate_key_keeps_first_and_null_keys_match(spark):
-    legacy = _side(spark, [(2010, "1", "201012", "a", 2, 200.0),
-                           (2010, "1", "201012", "a", 1, 100.0),
-                           (2010, None, None, "a", 3, 5.0)])
-    cur = _side(spark, [(2010, None, None, "b", 1, 6.0)])
-    rows = M.merged(M.align_sides(cur, legacy)).collect()
-    by = {r["ein"]: r for r in rows}
-    assert by["1"]["total_revenue"] == 100.0
-    assert by[None]["has_legacy_augment"] and by[None]["total_revenue"] == 6.0
-    assert len(rows) == 2
-
-
-def test_one_side_absent_passes_through(spark):
-    legacy = _side(spark, [(2010, "1", "201012", "a", 1, 100.0)])
-    rows = M.merged(M.align_sides(None, legacy)).collect()
-    assert rows[0]["source_pipeline"] == "legacy" and not rows[0]["has_legacy_augment"]
+SIDE = "tax_year int, ein string, tax_period string, source_file string, line_no bigint, assets double"
+
+
+def _sides(spark):
+    """One filer on both sides (delivered twice by the old one), one on each side, and rows without a key."""
+    old = spark.createDataFrame([
+        (2009, "50-0000001", "200906", "old", 8, 40.5, "N"), (2009, "50-0000001", "200906", "old", 3, 41.5, "S"),
+        (2009, "50-0000002", "200912", "old", 4, None, "E"), (None, None, None, "old", 5, 9.0, "W"),
+    ], SIDE + ", region string")
+    new = spark.createDataFrame([
+        (2009, "50-0000001", "200906", "new", 1, None, True), (2009, "50-0000003", "200903", "new", 2, 7.0, False),
+        (None, None, None, "new", 9, 9.5, None),
+    ], SIDE + ", audited boolean")
+    return new, old
+
+
+def test_current_value_wins_unless_it_is_blank(spark):
+    rows = {r.ein: r for r in M.merged(M.align_sides(*_sides(spark))).collect()}
+    got = {k: (r.source_pipeline, r.has_legacy_augment, r.assets, r.region, r.audited) for k, r in rows.items()}
+    assert got == {
+        "50-0000001": ("soi_current", True, 41.5, "S", True),  # blank, so the old side's first line fills it
+        "50-0000002": ("legacy", False, None, "E", None),
+        "50-0000003": ("soi_current", False, 7.0, None, False),
+        None: ("soi_current", True, 9.5, "W", None),
+    }
+
+
+def test_overlap_counts_distinct_keys(spark):
+    rows = {r.tax_year: tuple(r)[1:] for r in M.key_overlap(M.align_sides(*_sides(spark), columns=("line_no",))).collect()}
+    assert rows == {2009: (2, 2, 1, 1, 1), None: (1, 1, 1, 0, 0)}
+
+
+def test_audit_names_values_that_differ_but_not_where_rows_came_from(spark):
+    rows = M.disagreements(M.align_sides(*_sides(spark))).collect()
+    assert [tuple(r) for r in rows] == [(None, None, None, "assets", "9.5", "9")]
+
+
+def test_one_side_alone_passes_through(spark):
+    new, old = _sides(spark)
+    assert {r.source_pipeline for r in M.merged(M.align_sides(None, old)).collect()} == {"legacy"}
+    assert M.merged(M.align_sides(new, None)).count() == 3
+
+
+def test_numbers_as_audit_text(spark):
+    values = {1e22: "10000000000000000000000", 1e-20: "1e-20", 0.1: "0.1", -2.0: "-2", 0.0005: "0.0005", 0.0: "0",
+              123456789.125: "123456789.125", 98765432109.87: "98765432109.87", 0.012345678901234567: "0.012345678901234567"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(M.value_text(F.col("v"), T.DoubleType())).collect()] == list(values.values())
 
 
 def test_amendment_flag_null_keys_match(spark):
