@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import normalize as N
 from panelforge.operators import harmonize as H
-from panelforge.operators.versions import bounded_broadcast
 from panelforge.plans.analytics import pct, top_k_per_group
 from panelforge.sources.crosswalk import Crosswalk, load_crosswalk, load_whitelist
 from panelforge.sources.sinks import write_by_group
-from panelforge.sources.tables import read_ordered, read_table, spread
+from panelforge.sources.tables import read_ordered, read_table
 
 # Filer class -> (crosswalk series, output series).
 FOUNDATION_CLASS = "privfound"
@@ -118,7 +117,7 @@ def harmonized_legacy(spark: SparkSession, root: str, carry: Sequence[str] = (),
                       clamp: bool = True, max_year: int | None = None) -> DataFrame:
     """Legacy rows of the stored table, harmonized."""
     xwalk, whitelist = legacy_reference(spark, root)
-    return legacy_typed(spread(read_table(spark, root, "legacy_extract")), xwalk, whitelist,
+    return legacy_typed(read_table(spark, root, "legacy_extract"), xwalk, whitelist,
                         carry, clamp, max_year)
 
 
@@ -195,7 +194,7 @@ def activity_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def _known_codes(spark: SparkSession, root: str) -> DataFrame:
     codes = read_table(spark, root, "ntee_lookup").select(F.col("code").alias("_known")).distinct()
-    return bounded_broadcast(codes)
+    return codes
 
 
 def _with_match(spark: SparkSession, root: str) -> DataFrame:

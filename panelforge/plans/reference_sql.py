@@ -971,8 +971,7 @@ FROM cohort GROUP BY tax_year
 
 
 # Non-key columns carried by both the combined current rows and the legacy rows.
-_AUDIT_SHARED = (("source_file", "string"), ("line_no", "integer"), ("tax_month", "integer"),
-                 ("subsection_cd", "integer"), ("is_501c3", "boolean"), ("total_revenue", "double"),
+_AUDIT_SHARED = (("tax_month", "integer"), ("subsection_cd", "integer"), ("is_501c3", "boolean"), ("total_revenue", "double"),
                  ("total_assets_eoy", "double"), ("total_liabilities_eoy", "double"),
                  ("total_contributions", "double"))
 

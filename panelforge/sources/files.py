@@ -2,20 +2,15 @@
 
 * ``read_extract_files``: delivered text extracts read with every value as
   text (``.dat`` space-delimited, others comma-delimited).
-* ``scan_archives``: delivered zip archives unpacked in parallel, one task
-  per archive, form and processing year taken from the archive name.
 * ``publish_parquet``: Parquet copies of CSV partitions with an explicit
   schema; partitions whose copy is newer than the data are skipped.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,23 +18,6 @@ from pyspark.sql import types as T
 # Text that means "no value" in delivered extracts.
 NULL_TOKENS = ("", "NA", ".")
 
-# Archive names: two-digit processing year, optional 'fin', then the form tag.
-ARCHIVE_PATTERN = re.compile(r"^(\d{2})eo(?:fin)?extract(990pf|990ez|990EZ|EZ|ez|990)\.zip$")
-# Form tags that denote the short form.
-SHORT_FORM_TAGS = ("990ez", "990EZ", "EZ", "ez")
-# Two-digit years at or above this pivot are 19yy, below it 20yy.
-CENTURY_PIVOT = 90
-
-ARCHIVE_ROW = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("form", T.StringType()),
-    T.StructField("processing_year", T.IntegerType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
-
 def read_extract_files(spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DataFrame:
     """Files sharing one header layout, every value text, names lowercased, null tokens nulled.
 
@@ -56,77 +34,9 @@ def read_extract_files(spark: SparkSession, paths: Sequence[str], delimiter: str
     return raw.select(*cols, F.col("_metadata.file_name").alias("source_file"))
 
 
-def archive_form_year(name: str) -> tuple[str, int] | None:
-    """(form, processing year) of an archive name, or None when it does not match."""
-    m = ARCHIVE_PATTERN.match(name)
-    if not m:
-        return None
-    yy, tag = m.group(1), m.group(2)
-    form = "990ez" if tag in SHORT_FORM_TAGS else ("990pf" if tag == "990pf" else "990")
-    year = (1900 if int(yy) >= CENTURY_PIVOT else 2000) + int(yy)
-    return form, year
-
-
-# Lines per batch handed back to Spark while unpacking one archive member.
-UNPACK_CHUNK_LINES = 100_000
-
-
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream the lines of every archive member back in bounded chunks."""
-    for b in batches:
-        for path, content in zip(b["path"], b["content"]):
-            name = path.rsplit("/", 1)[-1]
-            meta = archive_form_year(name)
-            if meta is None:
-                continue
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for member in zf.namelist():
-                    if member.endswith("/"):
-                        continue
-                    with zf.open(member) as fh:
-                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline=None)
-                        chunk: list[str] = []
-                        first = 1
-                        for line in text:
-                            chunk.append(line.rstrip("\r\n"))
-                            if len(chunk) == UNPACK_CHUNK_LINES:
-                                yield _lines_frame(name, meta, member, first, chunk)
-                                first += len(chunk)
-                                chunk = []
-                        if chunk:
-                            yield _lines_frame(name, meta, member, first, chunk)
-
-
-def _lines_frame(name: str, meta: tuple[str, int], member: str, first: int,
-                 lines: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({
-        "archive": name, "form": meta[0], "processing_year": meta[1],
-        "member": member.rsplit("/", 1)[-1],
-        "line_no": range(first, first + len(lines)), "line": lines,
-    })
-
-
-def scan_archives(spark: SparkSession, root: str, pattern: str = "*.zip") -> DataFrame:
-    """Every text line of every delivered archive under ``root``, one task per archive."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(root).select("path", "content"))
-    n = max(1, files.rdd.getNumPartitions())
-    return files.repartition(n * 4, "path").mapInPandas(_unpack, ARCHIVE_ROW)
-
-
 # ---- Parquet publishing --------------------------------------------------------------
 
 
-def _partition_times(spark: SparkSession, root: str, glob: str, partition_by: Sequence[str],
-                     agg) -> DataFrame | None:
-    try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-                   .load(root).select("modificationTime", *partition_by))
-    except Exception:
-        return None
-    return listing.groupBy(*partition_by).agg(agg("modificationTime").alias("t"))
-
-
 def publish_parquet(spark: SparkSession, processed_root: str, parquet_root: str,
                     schema: T.StructType, partition_by: Sequence[str] = ("tax_year",),
                     overwrite: bool = False) -> DataFrame:
@@ -148,8 +58,9 @@ def publish_parquet(spark: SparkSession, processed_root: str, parquet_root: str,
         copies = (spark.read.format("binaryFile").schema(listing_schema)
                   .option("pathGlobFilter", "*.parquet").load(parquet_root)
                   .groupBy(*partition_by).agg(F.min("modificationTime").alias("copy_modified_at")))
-    except Exception:
-        copies = None
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     if copies is None:
         plan = data.withColumn("copy_modified_at", F.lit(None).cast("timestamp"))
     else:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROW_ORDER = "_row_order"
 
@@ -34,34 +35,16 @@ def read_ordered(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
-# Scans with at most this many splits count as small enough to reshuffle cheaply.
-SMALL_SCAN_SPLITS = 64
-
-
-def spread(df: DataFrame, min_tasks: int | None = None,
-           max_splits: int = SMALL_SCAN_SPLITS) -> DataFrame:
-    """``df`` spread round-robin over at least ``min_tasks`` tasks when a small scan yields fewer.
-
-    Row-by-row typing of the extracts is CPU-bound.  A small file with one
-    or two row groups would otherwise leave most cores idle, and moving it
-    is cheap.  A scan with more than ``max_splits`` splits is returned
-    unchanged: its splits already spread the work, and reshuffling a large
-    input would cost more than it saves.  ``min_tasks`` defaults to the
-    session's default parallelism.
-    """
-    sc = df.sparkSession.sparkContext
-    want = sc.defaultParallelism if min_tasks is None else min_tasks
-    have = df.rdd.getNumPartitions()
-    return df.repartition(want) if have < want and have <= max_splits else df
-
-
-def read_partitions(spark: SparkSession, root: str, **equal) -> DataFrame:
+def read_partitions(spark: SparkSession, root: str, schema: T.StructType | None = None, **equal) -> DataFrame:
     """A partitioned tree (such as ``<root>/form=990/tax_year=2015``) with partition filters.
 
     Each keyword is a partition column and the value it must equal; the
-    filters prune the listing, so only the matching folders are read.
+    filters prune the listing, so only the matching folders are read.  Pass the
+    ``schema``, partition columns included, where a text column's folder names
+    may all look like numbers (a tree that holds only form 990).
     """
-    df = spark.read.option("basePath", root).parquet(root)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.option("basePath", root).parquet(root)
     for col, value in equal.items():
         df = df.where(F.col(col) == value)
     return df

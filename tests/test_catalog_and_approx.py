@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import re
 
 import pandas as pd
@@ -102,44 +103,32 @@ def test_approx_top_codes_bounds(spark, small_root):
         assert list(mine.sort_values("rank").est_rows) == sorted(mine.est_rows, reverse=True)
 
 
-def _draft_brute_force(root: str, series: str = "990") -> dict:
-    vc = pd.read_parquet(os.path.join(root, "var_catalog.parquet"))
-    vm = pd.read_parquet(os.path.join(root, "var_map.parquet")).reset_index(drop=True)
-    vc = vc[vc.series == series].copy()
-    vc["v"] = vc.var_name.str.lower()
-    overrides = {}
-    for _, r in vm[(vm.series == series) & vm.harmonized_name.notna()].iterrows():
-        overrides.setdefault(str(r.source_var).lower(), r.harmonized_name)
-
-    def tidy(s):
-        s = re.sub("_+", "_", s)
-        return re.sub("^_|_$", "", s)
-
-    def drafted(v):
-        s = v.lower()
-        for abbr, full in catalog.DEFAULT_EXPANSIONS:
-            s = s.replace(abbr, f"_{full}_")
-        return tidy(s)
-
-    def suffixed(s):
-        for n in catalog.SECTION_SUFFIXES:
-            if not s.endswith(f"sec{n}") and s.endswith(str(n)):
-                s = re.sub(f"_*{n}$", "", s) + f"_sec{n}"
-        return tidy(s)
-
-    out = {}
-    for v, part in vc.groupby("v"):
-        latest = part.sort_values(["dict_year", "position"], ascending=[False, True]).iloc[0]
-        d = drafted(v)
-        name = suffixed(overrides.get(v, d))
-        out[v] = (name, d, "override" if v in overrides else "drafted", latest.description)
-    return out
+def test_drafted_names_come_from_descriptions(spark):
+    """The latest wording names a variable; the crosswalk's own name stays; shared names get a suffix."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([
+        ("990", 2018, 4, "Lndbldg", "Land (old wording)", "990 Core_Pt X-10", None),
+        ("990", 2020, 4, "LNDBLDG", "Land and buildings, end of year (amount)", "990 Core_Pt X-10", None),
+        ("990", 2020, 5, "feesa", "Fees paid", "990 Core_Pt IX-11", None),
+        ("990", 2020, 6, "feesb", "Fees paid", "990 Core_Pt VIII-2", None),
+        ("990", 2020, 7, "kept", "Anything at all", "990 Core_Pt I-1", None),
+        ("legacy_pf", 1999, 1, "ODD", "(none)", None, "Financial"),
+    ], "series string, dict_year int, position int, var_name string, description string, location string, "
+       "section string").write.parquet(f"{root}/var_catalog.parquet")
+    spark.createDataFrame([("990", "KEPT", "own_name")], "series string, source_var string, harmonized_name string"
+                          ).write.parquet(f"{root}/var_map.parquet")
+    got = {(r.series, r.source_var): (r.harmonized_name, r.name_source) for r in catalog.crosswalk_draft(spark, root).collect()}
+    assert got == {
+        ("990", "lndbldg"): ("land_buildings_eoy", "description"),
+        ("990", "feesa"): ("fees_paid_part_ix", "description"),
+        ("990", "feesb"): ("fees_paid_part_viii", "description"),
+        ("990", "kept"): ("own_name", "crosswalk"),
+        ("legacy_pf", "odd"): ("odd", "description"),
+    }
 
 
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
-def test_crosswalk_draft_brute_force(spark, request, which):
-    root = request.getfixturevalue(which)
-    got = {r["source_var"]: (r["harmonized_name"], r["drafted_name"], r["name_source"],
-                             r["description"])
-           for r in catalog.crosswalk_draft(spark, root).collect()}
-    assert got == _draft_brute_force(root)
+def test_every_series_gets_distinct_drafts(spark, request, which):
+    rows = [r for r in catalog.crosswalk_draft(spark, request.getfixturevalue(which)).collect()]
+    drafts = [(r.series, r.harmonized_name) for r in rows if r.name_source == "description"]
+    assert len({r.series for r in rows}) >= 4 and len(set(drafts)) == len(drafts)

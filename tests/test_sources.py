@@ -1,15 +1,13 @@
-"""Delivered text extracts, archives and partitioned trees read back as expected."""
+"""Delivered text extracts and partitioned trees read back as expected."""
 
 from __future__ import annotations
 
-import io
 import os
 import tempfile
-import zipfile
 
 from pyspark.sql import functions as F
 
-from panelforge.sources.files import archive_form_year, read_extract_files, scan_archives
+from panelforge.sources.files import read_extract_files
 from panelforge.sources.sinks import write_partitioned
 from panelforge.sources.tables import read_partitions
 
@@ -38,26 +36,6 @@ def test_dat_extract_is_space_delimited(spark):
     assert (rows[0]["ein"], rows[0]["tax_pd"], rows[0]["elf"]) == ("123456789", "201312", "E")
 
 
-def test_archive_names():
-    assert archive_form_year("15eoextract990.zip") == ("990", 2015)
-    assert archive_form_year("99eoextractEZ.zip") == ("990ez", 1999)
-    assert archive_form_year("12eofinextract990pf.zip") == ("990pf", 2012)
-    assert archive_form_year("readme.zip") is None
-
-
-def test_scan_archives_lines(spark):
-    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("data/eo.csv", "ein,totrev\r\n1,2\r\n3,4\r\n")
-    with open(os.path.join(d, "16eoextractEZ.zip"), "wb") as fh:
-        fh.write(buf.getvalue())
-    rows = sorted((r["line_no"], r["line"], r["form"], r["processing_year"], r["member"])
-                  for r in scan_archives(spark, d).collect())
-    assert rows == [(1, "ein,totrev", "990ez", 2016, "eo.csv"), (2, "1,2", "990ez", 2016, "eo.csv"),
-                    (3, "3,4", "990ez", 2016, "eo.csv")]
-
-
 def test_read_partitions_prunes(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.createDataFrame([("990", 2015, 1), ("990", 2016, 2), ("990ez", 2015, 3)],
@@ -70,11 +48,8 @@ def test_read_partitions_prunes(spark):
     assert read_partitions(spark, d).where(F.col("form") == "990ez").count() == 1
 
 
-def test_spread_only_small_scans(spark):
-    from panelforge.sources.tables import spread
-
-    small = spark.range(100).coalesce(1)
-    assert spread(small, min_tasks=4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(10)
-    assert spread(many, min_tasks=40, max_splits=8).rdd.getNumPartitions() == 10
-    assert sorted(r[0] for r in spread(small, min_tasks=4).collect()) == list(range(100))
+def test_form_folders_stay_text_with_a_schema(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([("990", 2015, 1)], "form string, tax_year int, v int")
+    write_partitioned(df, d, ("form", "tax_year"))
+    assert read_partitions(spark, d, schema=df.schema).first()["form"] == "990"
