@@ -182,3 +182,32 @@ def amendment_changes(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_latest.total_revenue") - F.col("_first.total_revenue")).alias("revenue_change"),
         (F.col("_latest.total_assets_eoy") - F.col("_first.total_assets_eoy")).alias("assets_change"),
     )
+
+
+def revisions_of(panel: DataFrame) -> DataFrame:
+    """Per (form, tax_year) and extract year: filings known by then, those revised, and their revenue.
+
+    A version of a filing counts from its extract until the filing's next one.
+    Versions are summed per such span first, so only that small summary is
+    spread over the extract years.
+    """
+    rows = keyed(panel).where(F.col("tax_year").isNotNull())
+    key = (*FILING_KEY, "tax_year")
+    versions = pick_by_key(rows, (*key, "extract_year"), ("source_file", "line_no"), ("total_revenue",))
+    of_key = Window.partitionBy(*key).orderBy("extract_year")
+    spans = versions.select(
+        "form", "tax_year", "extract_year", "total_revenue",
+        F.lead("extract_year").over(of_key).alias("until"), (F.row_number().over(of_key) > 1).alias("revised"),
+    ).groupBy("form", "tax_year", "extract_year", "until", "revised").agg(
+        F.count("*").alias("n"), F.sum("total_revenue").alias("revenue"))
+    years = rows.select("form", F.col("extract_year").alias("as_of_year")).distinct()
+    known = (F.col("as_of_year") >= F.col("extract_year")) & (
+        F.col("until").isNull() | (F.col("as_of_year") < F.col("until")))
+    return spans.join(years, "form").where(known).groupBy("form", "tax_year", "as_of_year").agg(
+        F.sum("n").alias("n_filings"), F.sum(F.when(F.col("revised"), F.col("n")).otherwise(0)).alias("n_revised"),
+        F.sum("revenue").alias("revenue"))
+
+
+def revision_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """How the filings and revenue known for each tax year grew with every later extract."""
+    return revisions_of(current_filings(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators import merge as M
@@ -104,3 +104,23 @@ def merge_disagreements(spark: SparkSession, root: str) -> DataFrame:
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per tax year, keys on the legacy side only, the current side only, or both."""
     return M.key_overlap(aligned_panel(spark, root, ("line_no",)))
+
+
+def retention_of(filings: DataFrame) -> DataFrame:
+    """Per first tax year: organizations that filed 0, 1, 2, ... years later, and their share.
+
+    ``filings`` has ``ein`` and ``tax_year``; rows without either are left out.
+    """
+    years = filings.where(F.col("ein").isNotNull() & F.col("tax_year").isNotNull()).select(
+        "ein", "tax_year").distinct()
+    # At most one row per organization and year, so the window per organization is small.
+    cohort = years.withColumn("cohort_year", F.min("tax_year").over(Window.partitionBy("ein")))
+    counts = cohort.groupBy("cohort_year", (F.col("tax_year") - F.col("cohort_year")).alias("years_since")).agg(
+        F.count("*").alias("n_filers"))
+    first = F.max(F.when(F.col("years_since") == 0, F.col("n_filers"))).over(Window.partitionBy("cohort_year"))
+    return counts.withColumn("share_pct", F.col("n_filers") * 100.0 / first)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the organizations that first filed in each tax year, how many filed in later ones."""
+    return retention_of(aligned_panel(spark, root, ("line_no",)).df)
