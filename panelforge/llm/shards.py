@@ -7,7 +7,7 @@ Fisher-Yates shuffle) and writes it.  Only built-in expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,10 +51,11 @@ def write_shuffled_shards(docs: DataFrame, path: str, shards: int, id_col: str =
      .select("shard", "bucket", "place", "entry.row").write.partitionBy("shard").parquet(path))
 
 
-def read_shuffled_shards(spark: SparkSession, path: str, row: T.StructType) -> DataFrame:
+def read_shuffled_shards(spark: SparkSession, path: str, row: T.StructType, *values: Column) -> DataFrame:
     """(shard, slot, row) of every written row; slots of a shard count from 0 without gaps.
 
-    ``row`` is the schema of the written documents.
+    ``row`` is the schema of the written documents.  ``values`` computed from
+    the column ``row`` replace it; only they travel to where slots are counted.
     """
     stored = spark.read.schema(T.StructType([
         T.StructField("bucket", T.IntegerType()), T.StructField("place", T.IntegerType()),
@@ -62,8 +63,9 @@ def read_shuffled_shards(spark: SparkSession, path: str, row: T.StructType) -> D
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored.groupBy("shard", "bucket").count().select(
         "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    return stored.join(offsets, ["shard", "bucket"]).select(
-        "shard", (F.col("before") + F.col("place")).alias("slot"), "row")
+    taken = stored.select("shard", "bucket", "place", *(values or ("row",)))
+    return taken.join(offsets, ["shard", "bucket"]).select(
+        "shard", (F.col("before") + F.col("place")).alias("slot"), *taken.columns[3:])
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
@@ -77,7 +79,8 @@ def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFram
     docs = read_table(spark, root, "documents")
     write_shuffled_shards(docs, path, shards)
     text = F.coalesce("row.text", F.lit(""))
-    return read_shuffled_shards(spark, path, docs.schema).select(
-        F.col("row.doc_id").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
-    ).withColumn("grown_shard", shard_of("doc_id", shards + 1))
+    return read_shuffled_shards(
+        spark, path, docs.schema, F.col("row.doc_id").alias("doc_id"),
+        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+    ).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+             shard_of("doc_id", shards + 1).alias("grown_shard"))
