@@ -159,9 +159,9 @@ def date_stats(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
 def top_values(df: DataFrame, group: Sequence[str], column: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-blank values of ``column`` per group.
 
-    Columns: the group, ``rank`` from 1, the value, its count ``n`` and
+    Columns: the group, ``rank`` from 1, the value, its count ``n``,
     ``share_pct`` = 100 * n / non-blank values of the group (half-even, 2
-    places).  Equal counts put the smaller value first.  Counts are grouped
+    places) and ``n_distinct``, the group's distinct values.  Equal counts put the smaller value first.  Counts are grouped
     (combined map-side) before the per-group window, which then sees one
     row per distinct value.
     """
@@ -172,8 +172,8 @@ def top_values(df: DataFrame, group: Sequence[str], column: str, k: int = 10) ->
     counts = df.where(present).groupBy(*group, column).agg(F.count(F.lit(1)).alias("n"))
     by_group = Window.partitionBy(*group)
     ranked = counts.select(
-        "*", F.sum("n").over(by_group).alias("_total"),
+        "*", F.sum("n").over(by_group).alias("_total"), F.count("*").over(by_group).alias("n_distinct"),
         F.row_number().over(by_group.orderBy(F.desc("n"), F.asc(column))).alias("rank"))
     top = ranked.where(F.col("rank") <= k)
     share = F.bround(F.col("n") * 100.0 / F.col("_total"), 2)
-    return top.select(*group, "rank", column, "n", share.alias("share_pct"))
+    return top.select(*group, "rank", column, "n", share.alias("share_pct"), "n_distinct")

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import normalize as N
 from panelforge.operators import harmonize as H
+from panelforge.session import reusable
 from panelforge.sources.crosswalk import Crosswalk, load_crosswalk, load_whitelist
+from panelforge.sources.files import read_deliveries
 from panelforge.sources.sinks import write_by_group
 from panelforge.sources.tables import read_ordered, read_table
 
@@ -133,6 +135,20 @@ def write_harmonized_current(df: DataFrame, dest_root: str,
     write_by_group(df, dest_root, "form", forms, ("tax_year",), fmt, materialize)
 
 
+def ingest_deliveries(spark: SparkSession, deliveries: str, root: str, dest_root: str) -> DataFrame:
+    """Take delivered files (see ``read_deliveries``) to the harmonized current panel.
+
+    ``root`` holds the crosswalk and the code list.  Writes one partition per
+    form and known tax year under ``dest_root`` and returns all kept rows.
+    """
+    rows = reusable(harmonized_current(CurrentInputs(
+        extract=read_deliveries(spark, deliveries),
+        crosswalk=load_crosswalk(read_ordered(spark, root, "var_map")),
+        whitelist=load_whitelist(read_table(spark, root, "code_lookup")))))
+    write_harmonized_current(rows, dest_root, materialize=False)
+    return rows
+
+
 def year_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (form, tax_year) of the typed rows before the year filter."""
     rows = typed_rows(load_current(spark, root))

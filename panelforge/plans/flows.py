@@ -1,18 +1,27 @@
-"""The three end-to-end runs as plain functions: current, legacy and merged panel.
+"""End-to-end runs over the stored input tables under ``root``.
 
-Each run reads the stored input tables under ``root`` and writes its trees
-under ``dest_root``; every step is one of the library's jobs.  Gates stop a
-run before harmonization (failed delivered files) and, in strict mode,
-after all quality reports are saved.
+``run_current`` harmonizes and reports on the current extracts; its gates stop
+it before harmonization (failed delivered files) and, in strict mode, after
+all quality reports are saved.  The ``release_*`` runs take a whole history to
+published partitions and compare them with the release before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from panelforge.operators import merge as M
 from panelforge.plans import current, legacy, panel, quality
-from panelforge.session import reusable
+from panelforge.plans.quality import PARTITION
+from panelforge.session import reusable, work_dir
+from panelforge.sources.crosswalk import load_whitelist
+from panelforge.sources.sinks import write_partitioned
 from panelforge.sources.tables import read_ordered, read_table
 
 
@@ -45,19 +54,110 @@ def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     return reports
 
 
-def run_legacy(spark: SparkSession, root: str, dest_root: str) -> DataFrame:
-    """Harmonize the legacy files into one tree per output series; returns rows per partition."""
-    dest = dest_root.rstrip("/")
-    legacy.write_harmonized_legacy(legacy.harmonize_legacy(spark, root), f"{dest}/legacy")
-    written = spark.read.parquet(f"{dest}/legacy")
-    return written.groupBy("series", "tax_year").agg(F.count(F.lit(1)).alias("n_rows"))
+def file_times(spark: SparkSession, tree: str) -> DataFrame:
+    """(series, year, modified_at) of every file of a partitioned tree."""
+    schema = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+        T.StructField("series", T.StringType()), T.StructField("tax_year", T.IntegerType())])
+    return spark.read.format("binaryFile").schema(schema).load(tree).select(
+        "series", F.col("tax_year").alias("year"), F.col("modificationTime").alias("modified_at"))
 
 
-def run_build_panel(spark: SparkSession, root: str, dest_root: str) -> DataFrame:
-    """Merge legacy and current rows per tax year; returns the overlap counts it wrote."""
-    dest = dest_root.rstrip("/")
-    if read_table(spark, root, "legacy_extract").limit(1).count() == 0 and \
-            read_table(spark, root, "filing_extract").limit(1).count() == 0:
-        raise ValueError("at least one harmonized side is required to build the panel")
-    panel.write_panel(spark, root, f"{dest}/panel")
-    return spark.read.parquet(f"{dest}/panel/overlap")
+def last_counts(spark: SparkSession, path: str, otherwise: DataFrame) -> DataFrame:
+    """Row counts that earlier releases stored at ``path``; ``otherwise`` before the first one."""
+    try:
+        return spark.read.schema("series string, tax_year int, row_count string, recorded_at timestamp").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return otherwise
+
+
+def release(rows: DataFrame, dest: str, var_map: DataFrame, whitelist: Sequence[int], prior_counts: DataFrame,
+            *more: Column) -> DataFrame:
+    """Write, check, document and publish the partitions (series, tax_year) of ``rows``.
+
+    Under ``dest``: ``data``, ``reports``, ``dictionaries``, the ``published``
+    copy and the row ``counts`` that the next release there compares itself
+    with (the first one takes ``prior_counts``).  Partitions without rows do
+    not survive.  Failed checks are reported and stop nothing; a missing or
+    old dictionary stops the release before it publishes.  Returns the saved
+    reports, with the aggregates ``more`` if given.
+    """
+    spark = rows.sparkSession
+    write_partitioned(rows, f"{dest}/data", PARTITION, drop_null_partitions=False)
+    rows = spark.read.schema(rows.schema).parquet(f"{dest}/data")
+    bad = (F.col("ein").isNull() | (F.col("tax_period").isNotNull() & ~F.col("tax_period").rlike("^[0-9]{6}$"))
+           | (F.col("subsection_cd").isNotNull() & ~F.col("subsection_cd").isin(*whitelist)))
+    report = quality.drift(
+        rows.groupBy(*PARTITION).agg(
+            F.count("*").alias("n_rows"), F.count_distinct("ein").alias("n_filers"),
+            F.sum("total_revenue").alias("revenue"), (F.count_if(bad) == 0).alias("passed"), *more),
+        last_counts(spark, f"{dest}/counts", prior_counts))
+    write_partitioned(report, f"{dest}/reports", PARTITION, drop_null_partitions=False)
+    saved = spark.read.schema(report.schema).parquet(f"{dest}/reports")
+    quality.write_dictionaries(quality.data_dictionary_of(rows, var_map), f"{dest}/dictionaries")
+    quality.require_fresh_dictionaries(quality.stale_dictionaries(
+        file_times(spark, f"{dest}/data"), file_times(spark, f"{dest}/dictionaries")))
+    write_partitioned(rows, f"{dest}/published", PARTITION, drop_null_partitions=False)
+    quality.next_baseline(saved).write.mode("append").parquet(f"{dest}/counts")
+    return saved
+
+
+def release_current(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Release all extracts but those of the latest year, then all, and compare the two.
+
+    This is the rollout of a new processing year.  ``dest`` is a new folder
+    under the checkpoint folder unless given.
+    """
+    dest = dest or work_dir(spark, "release")
+    inp = current.load_current(spark, root)
+    newest = inp.extract.agg(F.max("extract_year")).first()[0]
+    none = spark.createDataFrame([], "series string, tax_year int, row_count string, recorded_at timestamp")
+    for extract in (inp.extract.where(F.col("extract_year") < F.lit(newest)), inp.extract):
+        rows = reusable(current.harmonized_current(replace(inp, extract=extract)).where("tax_year IS NOT NULL"))
+        combined = panel.project_shared(rows, panel.shared_targets(inp.crosswalk))
+        both = rows.withColumn("series", F.col("form")).unionByName(
+            combined.withColumn("series", F.lit(panel.COMBINED)), allowMissingColumns=True)
+        report = release(both, dest, read_ordered(spark, root, "var_map"), inp.whitelist, none)
+    return report.select(*PARTITION, "n_rows", F.col("baseline").alias("prior_rows"), "pct_change", "status", "passed")
+
+
+def release_legacy(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Release the harmonized legacy files; ``dest`` as in ``release_current``."""
+    report = release(
+        legacy.harmonize_legacy(spark, root), dest or work_dir(spark, "release"),
+        quality.descriptions(spark, root, quality.LEGACY_SOURCES),
+        load_whitelist(read_table(spark, root, "code_lookup")), read_table(spark, root, "prior_counts"))
+    return report.select(*PARTITION, "n_rows", "n_filers", "revenue", "status", "passed")
+
+
+def release_panel(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Release the merged panel with its conflict audit, and the foundations' own series.
+
+    Foundations have no current side, so the first row of each key passes
+    through.  Rows without a tax year are a partition of their own.  ``dest``
+    as in ``release_current``.
+    """
+    dest = dest or work_dir(spark, "release")
+    aligned = panel.aligned_panel(spark, root)
+    aligned.df = reusable(aligned.df)
+    conflicts = M.disagreements(aligned)
+    write_partitioned(conflicts, f"{dest}/disagreements", ("tax_year",), drop_null_partitions=False)
+    foundations = legacy.harmonized_legacy(spark, root, clamp=False).where(F.col("series") == "990pf")
+    rows = M.merged(aligned).withColumn("series", F.lit(panel.COMBINED)).unionByName(
+        M.merged(M.align_sides(None, foundations, panel.PANEL_KEY)), allowMissingColumns=True)
+    on_current = F.col("source_pipeline") == M.CURRENT
+    report = release(
+        rows, dest, quality.descriptions(spark, root, {**quality.PANEL_SOURCES, **quality.LEGACY_SOURCES}),
+        load_whitelist(read_table(spark, root, "code_lookup")), read_table(spark, root, "prior_counts"),
+        F.count_if(~on_current).alias("n_legacy"),
+        F.count_if(on_current & ~F.col("has_legacy_augment")).alias("n_current"),
+        F.count_if("has_legacy_augment").alias("n_both"))
+    audit = spark.read.schema(conflicts.schema).parquet(f"{dest}/disagreements").groupBy(
+        F.lit(panel.COMBINED).alias("_series"), F.col("tax_year").alias("_year")).agg(F.count("*").alias("n_conflicts"))
+    same = (report["series"] == audit["_series"]) & report["tax_year"].eqNullSafe(audit["_year"])
+    return report.join(audit, same, "left").select(
+        *PARTITION, "n_rows", "n_legacy", "n_current", "n_both",
+        F.coalesce("n_conflicts", F.lit(0)).alias("n_conflicts"), "revenue", "status", "passed")

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.normalize import trim_ws
 from panelforge.operators import merge as M
 from panelforge.plans.current import harmonized_current, load_current
 from panelforge.plans.legacy import harmonized_legacy
-from panelforge.session import reusable
 from panelforge.sources.crosswalk import Crosswalk
 from panelforge.sources.sinks import write_partitioned
 
@@ -81,20 +81,6 @@ def build_panel(spark: SparkSession, root: str) -> DataFrame:
     return M.merged(aligned_panel(spark, root, PANEL_REPORT_COLUMNS)).select(*PANEL_REPORT_COLUMNS)
 
 
-def write_panel(spark: SparkSession, root: str, dest_root: str, fmt: str = "parquet") -> None:
-    """Write merged partitions, the conflict audit and the overlap counts per tax year.
-
-    Rows without a tax year have a partition of their own.  The sides are
-    aligned once and stored; the three outputs read that table.
-    """
-    al = aligned_panel(spark, root)
-    al.df = reusable(al.df)
-    write_partitioned(M.merged(al), f"{dest_root}/merged", ("tax_year",), fmt, drop_null_partitions=False)
-    write_partitioned(M.disagreements(al), f"{dest_root}/disagreements", ("tax_year",), fmt,
-                      drop_null_partitions=False)
-    M.key_overlap(al).write.mode("overwrite").format(fmt).save(f"{dest_root}/overlap")
-
-
 def merge_disagreements(spark: SparkSession, root: str) -> DataFrame:
     """Where both sides carry different non-blank values for one key and column."""
     legacy = harmonized_legacy(spark, root, clamp=False).columns
@@ -124,3 +110,28 @@ def retention_of(filings: DataFrame) -> DataFrame:
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Of the organizations that first filed in each tax year, how many filed in later ones."""
     return retention_of(aligned_panel(spark, root, ("line_no",)).df)
+
+
+def activity_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Filers and revenue per tax year and activity major group of the merged panel."""
+    code = trim_ws("NTEECC")
+    legacy = harmonized_legacy(spark, root, carry=("NTEECC",), clamp=False).where(
+        F.col("series") == COMBINED).withColumn(
+        "major", F.when(code.rlike("^[A-Za-z]"), F.upper(F.substring(code, 1, 1))))
+    return activity_groups(combined_rows(spark, root, clamp=False, amendments=False), legacy)
+
+
+def activity_groups(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Merge both sides and count them by ``major``, which only legacy rows carry.
+
+    A filing on the current side without a group takes that of its filer's
+    latest legacy row that has one.
+    """
+    rows = M.merged(M.align_sides(current, legacy, PANEL_KEY, columns=("total_revenue", "major")))
+    latest = legacy.where(F.col("major").isNotNull() & F.col("ein").isNotNull()).groupBy("ein").agg(
+        F.max_by("major", F.struct("tax_year", "source_file", "line_no")).alias("_latest"))
+    carried = F.when(F.col("source_pipeline") == M.CURRENT, F.col("_latest"))
+    return (rows.join(latest, "ein", "left").withColumn("major", F.coalesce("major", carried))
+            .groupBy("tax_year", "major").agg(
+                F.count("*").alias("n_filings"), F.count_distinct("ein").alias("n_filers"),
+                F.sum("total_revenue").alias("revenue")))

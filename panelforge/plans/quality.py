@@ -18,6 +18,7 @@ from panelforge.functions.categories import location_category
 from panelforge.functions.years import years_array
 from panelforge.operators import profile as P
 from panelforge.operators.harmonize import IDENTITY
+from panelforge.operators.merge import value_text
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.plans.catalog import header_names
 from panelforge.plans.current import CurrentInputs, harmonized_current, load_current
@@ -33,6 +34,10 @@ IDENTITY_TYPES = {"ein": T.StringType(), "tax_period": T.StringType(),
                   "tax_year": T.IntegerType(), "tax_month": T.IntegerType(),
                   "subsection_cd": T.IntegerType(), "is_501c3": T.BooleanType()}
 
+# Crosswalk series and the output series that each feeds.
+LEGACY_SOURCES = {"legacy_pz": COMBINED, "legacy_pf": "990pf"}
+PANEL_SOURCES = {"990": COMBINED, "990ez": COMBINED, "legacy_pz": COMBINED}
+
 DRIFT_TOLERANCE = 0.2
 COUNT_TOLERANCE = 0.05
 
@@ -260,12 +265,15 @@ def run_quality(spark: SparkSession, root: str, dest_root: str, strict: bool = F
 def dictionary_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Published partitions whose dictionary is missing or older than the data."""
     fc = read_table(spark, root, "file_catalog")
-    data = fc.where(F.col("tier") == "processed").groupBy("series", "year").agg(
-        F.max("modified_at").alias("data_modified_at"))
-    dic = fc.where(F.col("tier") == "dictionary").groupBy(
-        F.col("series").alias("_s"), F.col("year").alias("_y")).agg(
+    return stale_dictionaries(fc.where(F.col("tier") == "processed"), fc.where(F.col("tier") == "dictionary"))
+
+
+def stale_dictionaries(data: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Partitions of ``data`` files without a dictionary at least as new; both list series, year, modified_at."""
+    data = data.groupBy("series", "year").agg(F.max("modified_at").alias("data_modified_at"))
+    dic = dictionaries.groupBy(F.col("series").alias("_s"), F.col("year").alias("_y")).agg(
         F.max("modified_at").alias("dictionary_modified_at"))
-    j = data.join(dic, (data["series"] == dic["_s"]) & (data["year"] == dic["_y"]), "left")
+    j = data.join(dic, (data["series"] == dic["_s"]) & data["year"].eqNullSafe(dic["_y"]), "left")
     status = (F.when(F.col("_s").isNull(), F.lit("missing"))
               .when(F.col("dictionary_modified_at") < F.col("data_modified_at"), F.lit("stale")))
     return j.select("series", "year", status.alias("status"), "data_modified_at",
@@ -347,6 +355,14 @@ def data_dictionary_of(rows: DataFrame, var_map_ordered: DataFrame,
                     "source_vars")
 
 
+def descriptions(spark: SparkSession, root: str, outputs: dict[str, str]) -> DataFrame:
+    """Crosswalk rows under the output series they feed; a section stands in for a missing location."""
+    names = F.create_map(*[F.lit(x) for pair in outputs.items() for x in pair])
+    return (read_ordered(spark, root, "var_map").where(F.col("series").isin(*outputs))
+            .withColumn("series", names[F.col("series")])
+            .withColumn("location", F.coalesce("location", "section")))
+
+
 def panel_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """The data dictionary of the merged panel per tax year (series 990combined).
 
@@ -357,11 +373,7 @@ def panel_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = merged_panel(spark, root).where(F.col("tax_year").isNotNull()).withColumn(
         "series", F.lit(COMBINED))
-    vm = (read_ordered(spark, root, "var_map")
-          .where(F.col("series").isin("990", "990ez", "legacy_pz"))
-          .withColumn("series", F.lit(COMBINED))
-          .withColumn("location", F.coalesce("location", "section")))
-    return data_dictionary_of(rows, vm)
+    return data_dictionary_of(rows, descriptions(spark, root, PANEL_SOURCES))
 
 
 def legacy_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -371,13 +383,7 @@ def legacy_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     series (charities and nonprofits, or foundations); its section text
     stands in for the location.
     """
-    rows = harmonized_legacy(spark, root)
-    out_series = F.when(F.col("series") == "legacy_pf", F.lit("990pf")).otherwise(F.lit(COMBINED))
-    vm = (read_ordered(spark, root, "var_map")
-          .where(F.col("series").isin("legacy_pz", "legacy_pf"))
-          .withColumn("series", out_series)
-          .withColumn("location", F.coalesce("location", "section")))
-    return data_dictionary_of(rows, vm)
+    return data_dictionary_of(harmonized_legacy(spark, root), descriptions(spark, root, LEGACY_SOURCES))
 
 
 def write_dictionaries(df: DataFrame, dest_root: str) -> None:
@@ -394,7 +400,23 @@ def approx_distinct_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def subsection_distribution(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` subsection codes per partition with their share of non-null codes."""
-    return P.top_values(current_partitions(spark, root, amendments=False), PARTITION, "subsection_cd", k)
+    rows = current_partitions(spark, root, amendments=False)
+    return P.top_values(rows, PARTITION, "subsection_cd", k).drop("n_distinct")
+
+
+def code_values(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ``k`` values of the other code columns per partition.
+
+    These are the reason codes of current filings and the activity codes of
+    legacy ones, the latter as delivered because typing does not keep them.
+    """
+    reason = "non_pf_status_reason"
+    current = current_partitions(spark, root, amendments=False)
+    current = current.select(*PARTITION, F.lit(reason).alias("column_name"),
+                             value_text(F.col(reason), current.schema[reason].dataType).alias("value"))
+    legacy = harmonized_legacy(spark, root, carry=("NTEECC",)).select(
+        *PARTITION, F.lit("ntee_code").alias("column_name"), N.trim_ws("NTEECC").alias("value"))
+    return P.top_values(current.unionByName(legacy), (*PARTITION, "column_name"), "value", k)
 
 
 def financial_summary_of(rows: DataFrame, revenue: str = "total_revenue",
@@ -487,3 +509,33 @@ def vintage_completeness(spark: SparkSession, root: str) -> DataFrame:
                              F.lit(None).cast("int").alias("n_expected_cols"), "completeness_pct")
     return per_cohort.select("tax_year", "extract_year", "source_form", "n_rows",
                              "n_expected_cols", "completeness_pct").unionByName(overall)
+
+
+def legacy_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of each legacy partition on the columns that its tax year was expected to carry."""
+    rows = harmonized_legacy(spark, root)
+    counts = reusable(P.completeness(_long_rows(rows), PARTITION))
+    return expected_completeness(counts, descriptions(spark, root, LEGACY_SOURCES))
+
+
+def expected_completeness(counts: DataFrame, var_map: DataFrame) -> DataFrame:
+    """Mean completeness per partition over its expected columns.
+
+    ``counts`` has n_rows and n_non_blank per partition and column.  Expected
+    are the identity columns and every target that ``var_map`` lists for the
+    partition's series and year; one that the rows lack counts as empty.
+    """
+    sizes = counts.groupBy(*PARTITION).agg(F.max("n_rows").alias("n_rows"))
+    listed = var_map.where(F.trim("harmonized_name") != "").select(
+        "series", F.explode(years_array("years_present")).alias("tax_year"),
+        F.trim("harmonized_name").alias("column_name"))
+    always = sizes.select(*PARTITION, F.explode(F.array(*map(F.lit, IDENTITY))).alias("column_name"))
+    expected = listed.unionByName(always).distinct()
+    found = expected.join(counts.drop("n_rows"), [*PARTITION, "column_name"], "left")
+    means = found.groupBy(*PARTITION).agg(
+        F.count("*").cast("int").alias("n_expected_cols"),
+        F.coalesce(F.sum("n_non_blank"), F.lit(0)).alias("_filled"))
+    return sizes.join(means, list(PARTITION)).select(
+        *PARTITION, "n_rows", "n_expected_cols",
+        F.bround(F.col("_filled") * 100.0 / (F.col("n_rows") * F.col("n_expected_cols")), 2)
+        .alias("completeness_pct"))

@@ -1,37 +1,85 @@
 """Scans of delivered files and the Parquet publishing step.
 
-* ``read_extract_files``: delivered text extracts read with every value as
-  text (``.dat`` space-delimited, others comma-delimited).
+* ``read_deliveries``: delivered text extracts with drifting headers, every
+  value as text.
 * ``publish_parquet``: Parquet copies of CSV partitions with an explicit
   schema; partitions whose copy is newer than the data are skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.session import reusable
+
 # Text that means "no value" in delivered extracts.
 NULL_TOKENS = ("", "NA", ".")
 
-def read_extract_files(spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DataFrame:
-    """Files sharing one header layout, every value text, names lowercased, null tokens nulled.
+# Columns that a delivered file may have; a longer header is an error.
+MAX_COLUMNS = 300
+
+
+def merged_names(headers: Iterable[Sequence[str]]) -> list[str]:
+    """Every name of several headers once, each behind the name that it follows in its file."""
+    order: list[str] = []
+    for names in sorted(headers, key=lambda h: (-len(h), h)):
+        at = 0
+        for name in names:
+            if name not in order:
+                order.insert(at, name)
+            at = order.index(name) + 1
+    return order
+
+
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of delivered extract files, whatever columns each file has.
 
-    Files with different headers must be read separately: a multi-file CSV
-    read binds columns by position.  Short rows are padded with nulls.
+    Each file lies alone in ``extract_year=<y>/form=<f>/source_file=<name>``
+    under ``root``.  Names ending in ``.dat`` are space-separated, others
+    comma-separated.  Columns are those of all headers, lower-cased; a file
+    without one has nulls there, and so do short lines.  All values are text,
+    and those that read exactly '', 'NA' or '.' are null.  ``line_no`` counts
+    a file's lines, the header being line 1.
     """
-    raw = (spark.read.option("header", "true").option("sep", delimiter)
-           .option("mode", "PERMISSIVE").option("inferSchema", "false")
-           .option("nullValue", "\u0000").option("emptyValue", "").csv(list(paths)))
-    cols = []
-    for c in raw.columns:
-        v = F.col(f"`{c}`")
-        cols.append(F.when(~F.trim(v).isin(*NULL_TOKENS), v).alias(c.strip().lower()))
-    return raw.select(*cols, F.col("_metadata.file_name").alias("source_file"))
+    cells = [f"_{k}" for k in range(MAX_COLUMNS + 1)]
+    file = ["extract_year", "form", "source_file"]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*cells, *file]])
+    schema["extract_year"].dataType = T.IntegerType()
+
+    def lines(separator: str, files: Column) -> DataFrame:
+        return (spark.read.schema(schema).option("sep", separator).option("escape", '"')
+                .option("multiLine", "true").csv(root).where(files))
+
+    spaced = F.col("source_file").endswith(".dat")
+    # One task reads a file from top to bottom, so the ids of its lines follow each other.
+    # They are stored, because another reading might number the lines otherwise.
+    stored = reusable(lines(" ", spaced).unionByName(lines(",", ~spaced)).select(
+        *file, F.monotonically_increasing_id().alias("_at"), F.array(*cells).alias("_values")))
+    clean = F.transform("_names", lambda n: F.lower(F.trim(F.replace(n, F.lit("\ufeff"), F.lit("")))))
+    headers = reusable(stored.groupBy(*file).agg(
+        F.min("_at").alias("_first"), F.min_by("_values", "_at").alias("_names")).withColumn("_names", clean))
+    if headers.where(F.get("_names", F.lit(MAX_COLUMNS)).isNotNull()).limit(1).count():
+        raise ValueError(f"a delivered file has more than {MAX_COLUMNS} columns")
+    # As many layouts as the deliveries had, each a list of names.
+    layouts = headers.select(F.array_compact("_names")).distinct().collect()
+    names = [n for n in merged_names(r[0] for r in layouts) if n and n not in (*file, "line_no")]
+    places = headers.select(*file, "_first", F.struct(*[
+        (F.array_position("_names", F.lit(n)) - 1).cast("int").alias(f"_{k}") for k, n in enumerate(names)
+    ]).alias("_places"))
+
+    def value(k: int) -> Column:
+        found = F.get("_values", F.col("_places")[f"_{k}"])
+        return F.when(~found.isin(*NULL_TOKENS), found)
+
+    # Stored as plain columns: rules that read one several times would else repeat its lookup.
+    return reusable(stored.join(places, file).where(F.col("_at") > F.col("_first")).select(
+        *file, (F.col("_at") - F.col("_first") + 1).alias("line_no"),
+        *[value(k).alias(n) for k, n in enumerate(names)]))
 
 
 # ---- Parquet publishing --------------------------------------------------------------
