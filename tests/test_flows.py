@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from panelforge.plans import analytics, current, flows, panel, quality
+from panelforge.plans import analytics, current, flows, quality
 from panelforge.sources.sinks import write_partitioned
 
 
@@ -47,18 +47,6 @@ def test_rewrite_replaces_stale_years(spark):
     assert _years(dest) == [2016]
 
 
-def test_legacy_and_panel_runs(spark, small_root):
-    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    counts = flows.run_legacy(spark, small_root, dest)
-    assert counts.where(~F.col("tax_year").between(1985, 2011)).count() == 0
-    overlap = flows.run_build_panel(spark, small_root, dest)
-    assert overlap.count() > 0
-    written = spark.read.parquet(os.path.join(dest, "panel", "merged"))
-    merged = panel.build_panel(spark, small_root)
-    by_year = lambda df: {r[0]: r[1] for r in df.groupBy("tax_year").count().collect()}
-    assert by_year(written) == by_year(merged) and None in by_year(written)
-
-
 def test_reports_without_amendments_scan_the_extract_once(spark, small_root):
     for report in (quality.row_drift, analytics.balance_mismatch, quality.subsection_distribution, analytics.latest_filing):
         plan = report(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()

@@ -5,35 +5,50 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from panelforge.sources.files import read_extract_files
+from panelforge.sources.files import MAX_COLUMNS, merged_names, read_deliveries
 from panelforge.sources.sinks import write_partitioned
 from panelforge.sources.tables import read_partitions
 
 
-def _write(folder, name, text):
-    path = os.path.join(folder, name)
-    with open(path, "w") as fh:
+def _deliver(root, year, form, name, text):
+    folder = os.path.join(root, f"extract_year={year}", f"form={form}", f"source_file={name}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "delivered.txt"), "w", encoding="utf-8", newline="") as fh:
         fh.write(text)
-    return path
 
 
-def test_csv_extract_nulls_short_rows_and_lowercase_names(spark):
+def test_deliveries_with_different_headers(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    path = _write(d, "eo_2019.csv", "EIN,TotRev,Flag\n123456789,100,Y\n,NA,.\n987654321,5\n")
-    rows = read_extract_files(spark, [path]).collect()
-    assert [c for c in rows[0].asDict()] == ["ein", "totrev", "flag", "source_file"]
-    got = [(r["ein"], r["totrev"], r["flag"]) for r in rows]
-    assert got == [("123456789", "100", "Y"), (None, None, None), ("987654321", "5", None)]
-    assert rows[0]["source_file"] == "eo_2019.csv"
+    _deliver(d, 2019, "990", "eo_2019.csv",
+             'EIN,TotRev,Note\n123456789,100,"a ""b"", c\nd"\n,NA,.\n987654321, 5\n')
+    _deliver(d, 2013, "990ez", "eo_2013.dat", "\ufeffEIN TAX_PD\n123456789 201312\n")
+    rows = read_deliveries(spark, d)
+    assert set(rows.columns) == {"extract_year", "form", "source_file", "line_no", "ein", "totrev", "note", "tax_pd"}
+    got = {(r.extract_year, r.form, r.source_file, r.line_no): (r.ein, r.totrev, r.note, r.tax_pd)
+           for r in rows.collect()}
+    assert got == {
+        (2019, "990", "eo_2019.csv", 2): ("123456789", "100", 'a "b", c\nd', None),
+        (2019, "990", "eo_2019.csv", 3): (None, None, None, None),
+        (2019, "990", "eo_2019.csv", 4): ("987654321", " 5", None, None),
+        (2013, "990ez", "eo_2013.dat", 2): ("123456789", None, None, "201312"),
+    }
 
 
-def test_dat_extract_is_space_delimited(spark):
+def test_too_wide_a_delivery_is_an_error(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    path = _write(d, "eo_2013.dat", "EIN TAX_PD ELF\n123456789 201312 E\n")
-    rows = read_extract_files(spark, [path], delimiter=" ").collect()
-    assert (rows[0]["ein"], rows[0]["tax_pd"], rows[0]["elf"]) == ("123456789", "201312", "E")
+    names = ",".join(f"c{k}" for k in range(MAX_COLUMNS + 1))
+    _deliver(d, 2019, "990", "wide.csv", f"{names}\n1,2\n")
+    with pytest.raises(ValueError, match="columns"):
+        read_deliveries(spark, d)
+
+
+def test_columns_keep_the_order_of_their_files():
+    names = merged_names([["ein", "elf"], ["ein", "tax_pd", "totrev", "elf"], ["ein", "tax_prd", "totrev", "note"]])
+    assert sorted(names) == ["ein", "elf", "note", "tax_pd", "tax_prd", "totrev"]
+    assert names.index("ein") < names.index("tax_prd") < names.index("totrev") < names.index("elf")
 
 
 def test_read_partitions_prunes(spark):
