@@ -134,13 +134,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = ("doc_id", "piece"),
+def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = ("doc_id", "piece", "ids_crc32"),
          length_col: str = "length") -> DataFrame:
     """``pieces`` (a stored table) with ``sequence_id`` and ``offset`` of each.
 
     Lengths run from 1 to ``capacity``; offsets in a sequence have no gaps.
     A length that many pieces share is ranked in hash buckets whose counts
-    are summed up, so no task holds all pieces of a length.
+    are summed up, so no task holds all pieces of a length.  ``order`` tells
+    pieces apart, repeated ids included, so a task that runs again gives each
+    the same rank.
     """
     spark = pieces.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
