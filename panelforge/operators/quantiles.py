@@ -10,13 +10,11 @@ order statistics are found in two passes instead:
    that bracket the wanted ranks: the sketch's rank error is at most
    ``n / accuracy``, so asking for ``p -/+ 3 / accuracy`` brackets rank
    ``p * (n - 1)``.
-2. Each value is tagged per probability as below the bracket, inside it,
-   or above it (dropped).  A grouped count over (group, probability,
-   value) folds all values below the bracket into one row per group, so
-   only the values inside it (about ``8 n / accuracy`` of them) reach the
-   ordered window that assigns ranks.
+2. A grouped count folds all values between two brackets into one row, so
+   only the values inside brackets (about ``8 n / accuracy`` for each
+   probability) reach the ordered window that turns counts into ranks.
 
-Small groups (``n <= 2 * accuracy``) skip the bracket and rank every value;
+Small groups (``n <= 2 * accuracy``) have no brackets and rank every value;
 that window is bounded by the same size.  The result is linear
 interpolation between the two order statistics around ``p * (n - 1)``,
 the same definition as Spark's ``percentile``.
@@ -25,10 +23,13 @@ the same definition as Spark's ``percentile``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.session import reusable
 
 DEFAULT_ACCURACY = 10_000
 
@@ -36,64 +37,41 @@ DEFAULT_ACCURACY = 10_000
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     probs: Sequence[float] = (0.25, 0.5, 0.75),
                     names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row per group: ``n`` non-null values and the exact quantile at each probability.
 
-    ``few_groups`` broadcasts the per-group brackets to the pass over the
-    values; pass False when the number of groups grows with the data, and
-    the brackets are joined by a shuffle instead.
-
     Columns are the group columns, ``n`` and one column per probability
-    (named by ``names``, default ``q0``, ``q1``, ...); quantiles are null
-    for a group without non-null values.  Groups with no non-null value at
-    all are absent.
+    (named by ``names``, default ``q0``, ``q1``, ...).  Groups with no
+    non-null value are absent.  The brackets are stored first, so Spark knows
+    their size when it chooses how to join them with the values.
     """
     group = list(group)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     margin = 3.0 / accuracy
     vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v"))
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", edges, accuracy).alias("_edges"))
-    small = F.col("_n") <= 2 * accuracy
-    brackets = F.array(*[
-        F.struct(F.lit(i).alias("i"),
-                 F.when(small, F.lit(float("-inf"))).otherwise(F.col("_edges")[2 * i]).alias("lo"),
-                 F.when(small, F.lit(float("inf"))).otherwise(F.col("_edges")[2 * i + 1]).alias("hi"),
-                 (F.lit(p) * (F.col("_n") - 1)).alias("pos"))
-        for i, p in enumerate(probs)])
-    keys = [f"_g{i}" for i in range(len(group))]
-    stats = stats.select(*[F.col(c).alias(k) for c, k in zip(group, keys)],
-                         "_n", brackets.alias("_b"))
-    if few_groups:
-        # One row per group, and the caller vouches that groups are few (such as
-        # partitions x columns, which do not grow with the row count).
-        stats = F.broadcast(stats)
+    edges = [min(1.0, max(0.0, edge)) for p in probs for edge in (p - margin, p + margin)]
+    brackets = reusable(vals.groupBy(*group).agg(
+        F.count("*").alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_edges")))
+    keys = {c: f"_g{i}" for i, c in enumerate(group)}
+    known = vals.join(brackets.withColumnsRenamed(keys), [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()])
+
+    v, highs = F.col("_v"), [F.col("_edges")[2 * i + 1] for i in range(len(probs))]
+    inside = reduce(or_, (v.between(F.col("_edges")[2 * i], high) for i, high in enumerate(highs)),
+                    F.col("_n") <= 2 * accuracy)
+    passed = sum((v > high).cast("int") for high in highs)
+    counts = known.groupBy(
+        *group, "_n", F.when(inside, v).alias("_value"), F.when(~inside, passed).alias("_between"),
+    ).agg(F.count("*").alias("_c"), F.min("_v").alias("_least"))
+    up_to = Window.partitionBy(*group).orderBy("_least").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_end", F.sum("_c").over(up_to))
+
+    def at(rank: Column) -> Column:
+        """The value at a rank from 0."""
+        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_value")))
 
-    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)]
-    tagged = vals.join(stats, cond).select(*group, "_n", "_v", F.inline("_b"))
-    below = F.col("_v") < F.col("lo")
-    kept = tagged.where(F.col("_v") <= F.col("hi")).select(
-        *group, "_n", "i", "pos", below.alias("_below"),
-        F.when(~below, F.col("_v")).alias("_kv"))
-    counts = kept.groupBy(*group, "_n", "i", "pos", "_below", "_kv").agg(
-        F.count(F.lit(1)).alias("_c"))
-    w = (Window.partitionBy(*group, "i").orderBy(F.desc("_below"), F.asc("_kv"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.select("*", F.sum("_c").over(w).alias("_cum"))
-    first = F.col("_cum") - F.col("_c")
-    last = F.col("_cum") - 1
-    k1, k2 = F.floor("pos"), F.ceil("pos")
-    at = ranked.groupBy(*group, "_n", "i", "pos").agg(
-        F.max(F.when(~F.col("_below") & (first <= k1) & (k1 <= last), F.col("_kv"))).alias("_v1"),
-        F.max(F.when(~F.col("_below") & (first <= k2) & (k2 <= last), F.col("_kv"))).alias("_v2"))
-    q = F.col("_v1") + (F.col("pos") - F.floor("pos")) * (F.col("_v2") - F.col("_v1"))
-    per = at.select(*group, "_n", "i", q.alias("_q"))
-    # Every group with a value reaches this point with all its probabilities,
-    # so the count travels along instead of being joined back.
-    return per.groupBy(*group).agg(
-        F.max("_n").alias("n"),
-        *[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])
+    quantiles = []
+    for p, name in zip(probs, names):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        quantiles.append((low + F.max(position - F.floor(position)) * (high - low)).alias(name))
+    return ranked.groupBy(*group).agg(F.max("_n").alias("n"), *quantiles)
