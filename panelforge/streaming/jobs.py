@@ -116,55 +116,50 @@ def read_legacy_stream(spark: SparkSession, out_root: str,
 # ---- keyed upsert of definitive filings ---------------------------------------------
 
 
-def bucket_of(key: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+def newest_snapshot(spark: SparkSession, table_root: str) -> int:
+    """The last batch that the newest complete snapshot covers; -1 before the first one."""
+    try:
+        listed = spark.read.schema(f"{BATCH} int").json(f"{table_root}/snapshots")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return listed.agg(F.max(BATCH)).first()[0]
 
 
-def read_latest_table(spark: SparkSession, table_root: str, before: int | None = None,
-                      buckets: Sequence[int] | None = None) -> DataFrame | None:
-    """The current version of every bucket (the newest batch that rewrote it)."""
-    try:
-        stored = spark.read.parquet(table_root)
-    except AnalysisException:
-        return None
-    if before is not None:
-        stored = stored.where(F.col(BATCH) < before)
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(*buckets))
-    # Only partition values are read to find each bucket's newest version (one
-    # row per bucket); then only those folders are scanned, however many older
-    # versions the table keeps.
-    newest = stored.groupBy("bucket").agg(F.max(BATCH).alias("_v")).collect()
-    if not newest:
-        return None
-    root = table_root.rstrip("/")
-    paths = [f"{root}/bucket={r['bucket']}/{BATCH}={r['_v']}" for r in newest]
-    return spark.read.option("basePath", root).parquet(*paths).drop(BATCH)
+def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The definitive row of every key, from the newest snapshot and the changes after it.
+
+    Older snapshots, and the changes that the newest one covers, are not opened.
+    """
+    newest = newest_snapshot(spark, table_root)
+    rows = spark.read.parquet(f"{table_root}/changes").where(F.col(BATCH) > newest).drop(BATCH)
+    if newest >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{table_root}/merged-{newest}"))
+    return pick_by_key(rows, LATEST_KEY, LATEST_ORDER, LATEST_VALUES)
 
 
 def upsert_latest_stream(stream: DataFrame, crosswalk: Crosswalk, whitelist: Sequence[int],
-                         table_root: str, checkpoint: str, buckets: int = 64,
+                         table_root: str, checkpoint: str, merge_every: int = 20,
                          max_year: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge each batch into a table of definitive filings keyed by (form, ein, tax_period).
 
-    The table is split into hash buckets; a batch rewrites only the buckets
-    its keys fall in, as a new version under ``batch=n``.  A stored row is
-    replaced by a newer extract year, or an equal year with a greater
-    (source_file, line_no), so the result does not depend on batch order.
+    A batch only adds its own latest row of each key; every ``merge_every``
+    batches a new snapshot merges what is stored.  A stored row gives way to a
+    newer extract year, or an equal year with a greater (source_file, line_no),
+    so the result does not depend on batch order.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = current_batch_rows(batch, crosswalk, whitelist, max_year).where(
             F.col("ein").isNotNull() & F.col("tax_period").isNotNull())
-        latest = pick_by_key(rows, LATEST_KEY, LATEST_ORDER, LATEST_VALUES)
-        latest = latest.withColumn("bucket", bucket_of(LATEST_KEY, buckets)).persist()
-        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-        if touched:
-            stored = read_latest_table(spark, table_root, before=batch_id, buckets=touched)
-            both = latest if stored is None else latest.unionByName(stored)
-            merged = pick_by_key(both, (*LATEST_KEY, "bucket"), LATEST_ORDER, LATEST_VALUES)
-            _write_batch(merged, table_root, batch_id, ("bucket",))
-        latest.unpersist()
+        (pick_by_key(rows, LATEST_KEY, LATEST_ORDER, LATEST_VALUES)
+         .write.mode("overwrite").parquet(f"{table_root}/changes/{BATCH}={batch_id}"))
+        # A batch that runs again after a stop may have its snapshot already.
+        if (batch_id + 1) % merge_every == 0 and newest_snapshot(spark, table_root) < batch_id:
+            read_latest_table(spark, table_root).write.mode("overwrite").parquet(f"{table_root}/merged-{batch_id}")
+            (spark.createDataFrame([(batch_id,)], f"{BATCH} int")
+             .write.mode("append").json(f"{table_root}/snapshots"))
 
     return _start(stream, run, checkpoint, available_now)
 

@@ -54,10 +54,22 @@ def test_upsert_resumes_without_double_apply(spark, small_root):
     for wave in waves:
         wave.repartition(2).write.mode("append").parquet(feed)
         J.upsert_latest_stream(_stream(spark, src.schema, feed), inp.crosswalk, inp.whitelist,
-                               table, ckpt, buckets=8, max_year=inp.max_year).awaitTermination()
+                               table, ckpt, merge_every=3, max_year=inp.max_year).awaitTermination()
     # Running again with nothing new changes nothing.
     J.upsert_latest_stream(_stream(spark, src.schema, feed), inp.crosswalk, inp.whitelist,
-                           table, ckpt, buckets=8, max_year=inp.max_year).awaitTermination()
+                           table, ckpt, merge_every=3, max_year=inp.max_year).awaitTermination()
     got = J.read_upserted(spark, table)
     want = analytics.latest_filing(spark, small_root)
     assert _rows(got, got.columns) == _rows(want, got.columns)
+
+
+def test_failed_files_are_quarantined(spark, small_root):
+    catalog = read_table(spark, small_root, "file_catalog")
+    feed, out, ckpt = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    catalog.write.mode("append").parquet(feed)
+    J.precheck_stream(_stream(spark, catalog.schema, feed), read_table(spark, small_root, "var_map"),
+                      out, ckpt).awaitTermination()
+    held = {r.path for r in J.read_precheck(spark, out, quarantine=True).collect()}
+    empty = {r.path for r in catalog.where("tier = 'raw' AND line_count < 2").collect()}
+    assert empty and empty <= held
+    assert held == {r.path for r in J.read_precheck(spark, out).where("NOT passed").collect()}
