@@ -166,12 +166,16 @@ def legacy_activity_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def name_key(name: str = "NAME") -> Column:
+    """An organization's name in upper case, its white space collapsed."""
+    return F.upper(F.trim(F.regexp_replace(F.col(name), r"(?U)\s+", " ")))
+
+
 def org_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Legacy filers whose organization name is spelled differently across files."""
     lg = read_table(spark, root, "legacy_extract")
     ein = N.norm_ein("EIN")
-    name = F.upper(F.trim(F.regexp_replace(F.col("NAME"), r"(?U)\s+", " ")))
-    rows = lg.select(ein.alias("ein"), name.alias("name")).where(
+    rows = lg.select(ein.alias("ein"), name_key().alias("name")).where(
         F.col("ein").isNotNull() & F.col("name").isNotNull())
     per = rows.groupBy("ein").agg(
         F.count_distinct("name").cast("int").alias("n_names"),
