@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.llm.arrow import slices
+from panelforge.session import reusable
 from panelforge.sources.tables import read_table
 
 WINDOW_WORDS = 10
-# Benchmark text that fits into every worker's pattern tables; more is an error, never cut off.
-MAX_BENCHMARK_BYTES = 64_000_000
+# Benchmark text in one worker's pattern tables, which take about a hundred times as much
+# memory; more text is searched part by part.
+PART_BYTES = 4_000_000
+# Longer items are cut into overlapping pieces, so that parts can be even.
+PIECE_WORDS = 50_000
 
 # A-Z become a-z; every other ASCII character that is no letter or digit ends a word.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -78,58 +82,96 @@ def pattern_groups(items: Iterable[tuple[object, str | None]], window: int = WIN
     return [PatternGroup(patterns, n) for n, patterns in sorted(by_length.items())]
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
-                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its words, the words inside benchmark windows, and the items found.
+def benchmark_parts(benchmark: DataFrame, window: int = WINDOW_WORDS, item_col: str = "item_id",
+                    text_col: str = "text") -> list[DataFrame]:
+    """The whole benchmark as tables (item, text), each small enough for a worker.
 
-    Returns (id, n_words, n_hit, items), ``items`` sorted as text.  Null texts
-    have no words.  The benchmark goes to every worker; its size is checked
-    first.
+    Pieces of a long item overlap, so together they have its windows.
     """
-    run = _searcher(benchmark, window, item_col, item_text_col)
-    schema = T.StructType([docs.schema[id_col], T.StructField("n_words", T.LongType()),
-                           T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType()))])
+    piece = PIECE_WORDS
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, hit, items = zip(*map(run, batch.column(1).to_pylist())) if batch.num_rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(words, pa.int64()), pa.array(hit, pa.int64()),
-                pa.array(items, pa.list_(pa.string()))], names=schema.names)
+            for item, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = words_of(text)
+                texts = [b" ".join(words[at:at + piece + window - 1]).decode()
+                         for at in range(0, max(1, len(words) - window + 1), piece)]
+                yield pa.RecordBatch.from_pydict({"item": [str(item)] * len(texts), "text": texts})
 
-    return docs.select(id_col, text_col).mapInArrow(search, schema)
+    pieces = benchmark.select(item_col, text_col).mapInArrow(cut, "item string, text string")
+    parts = (pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    return [pieces.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) for part in range(parts)]
 
 
-def _searcher(benchmark: DataFrame, window: int, item_col: str, item_text_col: str):
-    """A function of a text that gives (words, words hit, items), for use in tasks."""
-    size = benchmark.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; workers hold at most {MAX_BENCHMARK_BYTES}")
-    rows = [tuple(r) for r in benchmark.select(item_col, item_text_col).collect()]
-    shared = benchmark.sparkSession.sparkContext.broadcast(rows)
+def _searcher(part: DataFrame, window: int):
+    """A function of a text that gives (words, spans of words hit, items), for use in tasks."""
+    shared = part.sparkSession.sparkContext.broadcast([tuple(r) for r in part.collect()])
     tables: list[list[PatternGroup]] = []  # made once in each worker
 
-    def run(text: str | None) -> tuple[int, int, list[str]]:
+    def run(text: str | None) -> tuple[int, list[list[int]], set[str]]:
         if not tables:
             tables.append(pattern_groups(shared.value, window))
         words = words_of(text)
-        found: set[str] = set()
-        hit: set[int] = set()
+        items: set[str] = set()
+        spans: list[list[int]] = []
         for group in tables[0]:
-            for start, items in group.search(words):
-                found |= items
-                hit.update(range(start, start + group.length))
-        return len(words), len(hit), sorted(found)
+            for start, found in group.search(words):
+                items |= found
+                if spans and spans[-1][0] <= start <= spans[-1][1]:
+                    spans[-1][1] = max(spans[-1][1], start + group.length)
+                else:
+                    spans.append([start, start + group.length])
+        return len(words), spans, items
 
     return run
 
 
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
+                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: its words, the words inside benchmark windows, and the items found.
+
+    Returns (id, n_words, n_hit, items), ``items`` sorted as text.  Null texts
+    have no words.  A benchmark too large for a worker is searched part by
+    part, with the same result.
+    """
+    schema = T.StructType([
+        docs.schema[id_col], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
+        T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))), T.StructField("items", T.ArrayType(T.StringType()))])
+    none = F.lit(None)
+    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), none.cast("long").alias("n_words"),
+                       none.cast("array<array<long>>").alias("spans"), none.cast("array<string>").alias("items"))
+    parts = benchmark_parts(benchmark, window, item_col, item_text_col)
+    for number, part in enumerate(parts, 1):
+        run, last = _searcher(part, window), number == len(parts)
+
+        def search(batches: Iterator[pa.RecordBatch], run=run, last=last) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                found = [run(text) for text in batch.column(1).to_pylist()]
+                # What earlier parts found stays.
+                spans = [[*(old or []), *new] for old, (_, new, _) in zip(batch.column(3).to_pylist(), found)]
+                items = [sorted(new.union(old or [])) for old, (_, _, new) in zip(batch.column(4).to_pylist(), found)]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0), pa.nulls(batch.num_rows, pa.string()) if last else batch.column(1), pa.array([n for n, _, _ in found], pa.int64()),
+                    pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(items, pa.list_(pa.string()))],
+                    names=schema.names)
+
+        rows = (reusable(rows) if number > 1 else rows).mapInArrow(search, schema)
+    # Sorted spans: each adds the words behind the furthest end so far.
+    step = lambda done, span: F.struct(
+        (done["n"] + F.greatest(F.lit(0), span[1] - F.greatest(span[0], done["end"]))).alias("n"),
+        F.greatest(done["end"], span[1]).alias("end"))
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+    return rows.select(id_col, "n_words", F.aggregate(F.array_sort("spans"), start, step)["n"].alias("n_hit"), "items")
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                       text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that contain no window of ``benchmark``, with all their columns."""
-    run = _searcher(benchmark, window, "item_id", "text")
-    clean = F.udf(lambda text: run(text)[1] == 0, "boolean", useArrow=True)
-    return docs.where(clean(F.col(text_col)))
+    for number, part in enumerate(benchmark_parts(benchmark, window)):
+        run = _searcher(part, window)
+        clean = F.udf(lambda text, run=run: not run(text)[2], "boolean", useArrow=True)
+        docs = (reusable(docs) if number else docs).where(clean(F.col(text_col)))
+    return docs
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -181,6 +181,7 @@ def _search_part(docs: DataFrame, items: pa.Table, k: int, id_col: str, text_col
         weights = [term_weight(documents, int(frequency[t])) * count for t, count in zip(terms, item.values())]
         queries.append((rank[terms], np.array(weights, np.int64)))
     shared = spark.sparkContext.broadcast((rank, queries, items.column(0).combine_chunks()))
+    most_documents, most_pairs = TREE_DOCUMENTS, TREE_PAIRS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, queries, names = shared.value
@@ -207,7 +208,7 @@ def _search_part(docs: DataFrame, items: pa.Table, k: int, id_col: str, text_col
                 terms.append(numbers[order])
                 counts.append(np.array(often, np.int64)[order])
                 pairs += len(found)
-                if len(ids) >= TREE_DOCUMENTS or pairs >= TREE_PAIRS:
+                if len(ids) >= most_documents or pairs >= most_pairs:
                     yield search()
                     pairs = 0
                     for held in (ids, lengths, terms, counts):

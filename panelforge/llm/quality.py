@@ -75,11 +75,12 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, epochs: int = 20, ba
 
     Steps in small batches adapt to each feature's gradients, and weights that
     do not pay for themselves go to zero, so rare words add no noise.  Features
-    of fewer than ``least_documents`` documents are left out.
+    of fewer than ``least_documents`` documents are left out.  Ratings of fewer
+    than two grades teach nothing: every text then counts as of the best grade.
     """
-    levels = int(grades.max()) + 1 if len(grades) else 1
-    if levels < 2:
-        raise ValueError("ratings need at least two grades")
+    if len(np.unique(grades)) < 2:
+        return OrdinalModel(np.zeros(FEATURES, np.float32), np.array([-30.0]))
+    levels = int(grades.max()) + 1
     documents = np.bincount(np.concatenate([np.unique(r) for r in rows]), minlength=FEATURES)
     used = np.flatnonzero(documents >= least_documents)
     number = np.full(FEATURES, -1)

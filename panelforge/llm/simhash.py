@@ -176,13 +176,19 @@ def keep_one_of_each(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, ma
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without near-duplicates: of each component the row with the smallest id stays.
 
-    Repeated rows of one id leave one row.  Rows without an id cannot be told
-    apart from their copies by it, so all of them stay.
+    Rows are told apart by id and text, so different texts with one id count as
+    different documents, and repeated rows leave one.  Rows without an id
+    cannot name a component, so all of them stay.
     """
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), words_per_shingle, max_bits, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())).select(*docs.columns))
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    known = docs.where(F.col(id_col).isNotNull())
+    groups = near_duplicates(known.select(row.alias("row"), F.col(text_col).alias("text")), words_per_shingle, max_bits,
+                             "row", "text")
+    kept = groups.where(F.col("row") == F.col("component_id")).select(
+        F.col("row.id").alias("_id"), F.col("row.text").alias("_text")).distinct()
+    one = known.join(kept, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_text"))).dropDuplicates(
+        ["_id", "_text"]).select(*docs.columns)
+    return one.unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

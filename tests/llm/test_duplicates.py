@@ -78,7 +78,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(
         [(3, "one two three four five"), (2, "One two three four FIVE"), (2, "one two three four five"),
-         (9, "quite another text than that"), (None, "one two three four five")], "doc_id long, text string")
+         (9, "quite another text than that"), (None, "one two three four five"), (2, "a text of its own under an id in use"),
+         (9, "quite another text than that")], "doc_id long, text string")
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 9]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 2, 9]

@@ -28,7 +28,11 @@ def plain_hits(text: str | None, items: list[tuple], window: int) -> tuple[int,
     return len(words), len(hit), sorted(found)
 
 
-def test_benchmark_hits_equal_brute_force(spark, odd_docs, odd_texts):
+@pytest.mark.parametrize("limits", [{}, {"PART_BYTES": 150, "PIECE_WORDS": 7}])
+def test_benchmark_hits_equal_brute_force(spark, monkeypatch, odd_texts, limits):
+    """Also when the benchmark is cut and searched in parts."""
+    for name, value in limits.items():
+        monkeypatch.setattr(decontamination, name, value)
     r = random.Random(1)
     items = [(1, prose(2, 80)[100:260]), (2, None), (3, "!!"), (10, "Ka"), (11, "lo, MI"), (12, prose(9, 15)), (12, "tu")]
     texts = [(i, t) for i, t in odd_texts if i != 6] + [(900, f"x {prose(9, 15).upper()}; y {prose(9, 15)}")]
@@ -36,6 +40,7 @@ def test_benchmark_hits_equal_brute_force(spark, odd_docs, odd_texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     for window in (3, 10):
+        assert len(decontamination.benchmark_parts(bench, window)) > 1 or not limits
         found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in
                  decontamination.benchmark_hits(docs, bench, window).collect()}
         assert found == {i: plain_hits(t, items, window) for i, t in texts}
@@ -43,13 +48,6 @@ def test_benchmark_hits_equal_brute_force(spark, odd_docs, odd_texts):
         assert clean == {i for i, f in found.items() if not f[1]}
 
 
-def test_benchmark_too_large_for_a_worker_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 3)
-    table = spark.createDataFrame([(1, "abcd")], "item_id long, text string")
-    with pytest.raises(ValueError, match="at most 3"):
-        decontamination.without_benchmark(table.withColumnRenamed("item_id", "doc_id"), table)
-
-
 @pytest.mark.parametrize("url, expected", [
     ("http://A.Example.NET/en/1?q#f", ("a.example.net", "/en/1", "example.net/en/", "allow")),
     ("http://example.net/en", ("example.net", "/en", "net/", "block")),

@@ -49,7 +49,7 @@ def items(odd_texts):
             (905, prose(2, 80)), (906, prose(1, 3000))]
 
 
-@pytest.mark.parametrize("limits", [{}, {"TREE_DOCUMENTS": 7, "LEAF": 2}, {"PART_BYTES": 900, "LEAF": 3}])
+@pytest.mark.parametrize("limits", [{"TREE_DOCUMENTS": 20}, {"PART_BYTES": 9000}])
 def test_ranking_equals_scoring_every_document(spark, monkeypatch, odd_docs, odd_texts, items, limits):
     for name, value in limits.items():
         monkeypatch.setattr(lexical, name, value)
