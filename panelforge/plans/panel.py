@@ -135,3 +135,28 @@ def activity_groups(current: DataFrame, legacy: DataFrame) -> DataFrame:
             .groupBy("tax_year", "major").agg(
                 F.count("*").alias("n_filings"), F.count_distinct("ein").alias("n_filers"),
                 F.sum("total_revenue").alias("revenue")))
+
+
+def with_code_as_of(filings: DataFrame, reports: DataFrame) -> DataFrame:
+    """``filings`` with the code last reported for their ``ein`` on or before their ``tax_year``.
+
+    Adds activity_code, reported_year and age (null without such a report).
+    ``reports`` has ein, tax_year, code and the file order.  They shrink to one
+    per filer and year first, so a filer's list is short and only filings travel
+    in numbers.
+    """
+    yearly = reports.where(F.col("ein").isNotNull() & F.col("tax_year").isNotNull() & F.col("code").isNotNull()).groupBy(
+        "ein", "tax_year").agg(F.max_by("code", F.struct(*M.FIRST_ROW_ORDER)).alias("code"))
+    known = yearly.groupBy("ein").agg(F.collect_list(F.struct("tax_year", "code")).alias("_known"))
+    last = F.array_max(F.filter("_known", lambda r: r["tax_year"] <= F.col("tax_year")))
+    return filings.join(known, "ein", "left").withColumn("_last", last).select(
+        *filings.columns, F.col("_last.code").alias("activity_code"), F.col("_last.tax_year").alias("reported_year"),
+        (F.col("tax_year") - F.col("_last.tax_year")).alias("age"))
+
+
+def activity_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every filing of the merged panel with its filer's activity code as known in that tax year."""
+    code = F.upper(trim_ws("NTEECC"))
+    reports = harmonized_legacy(spark, root, carry=("NTEECC",), clamp=False).where(F.col("series") == COMBINED).withColumn(
+        "code", F.when(code.rlike("^[A-Z]"), code))
+    return with_code_as_of(aligned_panel(spark, root, ("line_no",)).df.select(*PANEL_KEY), reports)
