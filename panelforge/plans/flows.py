@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelforge.operators import merge as M
 from panelforge.plans import current, legacy, panel, quality
 from panelforge.plans.quality import PARTITION
 from panelforge.session import reusable, work_dir
 from panelforge.sources.crosswalk import load_whitelist
+from panelforge.sources.files import partition_files
 from panelforge.sources.sinks import write_partitioned
 from panelforge.sources.tables import read_ordered, read_table
 
@@ -54,16 +56,6 @@ def run_current(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     return reports
 
 
-def file_times(spark: SparkSession, tree: str) -> DataFrame:
-    """(series, year, modified_at) of every file of a partitioned tree."""
-    schema = T.StructType([
-        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
-        T.StructField("series", T.StringType()), T.StructField("tax_year", T.IntegerType())])
-    return spark.read.format("binaryFile").schema(schema).load(tree).select(
-        "series", F.col("tax_year").alias("year"), F.col("modificationTime").alias("modified_at"))
-
-
 def last_counts(spark: SparkSession, path: str, otherwise: DataFrame) -> DataFrame:
     """Row counts that earlier releases stored at ``path``; ``otherwise`` before the first one."""
     try:
@@ -75,37 +67,52 @@ def last_counts(spark: SparkSession, path: str, otherwise: DataFrame) -> DataFra
 
 
 def release(rows: DataFrame, dest: str, var_map: DataFrame, whitelist: Sequence[int], prior_counts: DataFrame,
-            *more: Column) -> DataFrame:
+            *more: Column, strict: bool = False) -> DataFrame:
     """Write, check, document and publish the partitions (series, tax_year) of ``rows``.
 
     Under ``dest``: ``data``, ``reports``, ``dictionaries``, the ``published``
     copy and the row ``counts`` that the next release there compares itself
     with (the first one takes ``prior_counts``).  Partitions without rows do
-    not survive.  Failed checks are reported and stop nothing; a missing or
-    old dictionary stops the release before it publishes.  Returns the saved
-    reports, with the aggregates ``more`` if given.
+    not survive.  Failed checks are reported and stop nothing, or in strict
+    mode the release once all reports are saved; a missing or old dictionary
+    stops it before it publishes, and a copy with other rows than its data
+    after that.  Returns the saved reports: rows, filers, revenue, the rows
+    that each check found bad, and the aggregates ``more``.
     """
     spark = rows.sparkSession
     write_partitioned(rows, f"{dest}/data", PARTITION, drop_null_partitions=False)
     rows = spark.read.schema(rows.schema).parquet(f"{dest}/data")
-    bad = (F.col("ein").isNull() | (F.col("tax_period").isNotNull() & ~F.col("tax_period").rlike("^[0-9]{6}$"))
-           | (F.col("subsection_cd").isNotNull() & ~F.col("subsection_cd").isin(*whitelist)))
+    bad = {"ein_bad": F.col("ein").isNull(),
+           "period_bad": F.col("tax_period").isNotNull() & ~F.col("tax_period").rlike("^[0-9]{6}$"),
+           "subsection_bad": F.col("subsection_cd").isNotNull() & ~F.col("subsection_cd").isin(*whitelist)}
     report = quality.drift(
         rows.groupBy(*PARTITION).agg(
             F.count("*").alias("n_rows"), F.count_distinct("ein").alias("n_filers"),
-            F.sum("total_revenue").alias("revenue"), (F.count_if(bad) == 0).alias("passed"), *more),
+            F.sum("total_revenue").alias("revenue"), *[F.count_if(c).alias(name) for name, c in bad.items()],
+            (F.count_if(reduce(or_, bad.values())) == 0).alias("passed"), *more),
         last_counts(spark, f"{dest}/counts", prior_counts))
     write_partitioned(report, f"{dest}/reports", PARTITION, drop_null_partitions=False)
     saved = spark.read.schema(report.schema).parquet(f"{dest}/reports")
+    if strict:
+        quality.require_passed(saved)
     quality.write_dictionaries(quality.data_dictionary_of(rows, var_map), f"{dest}/dictionaries")
     quality.require_fresh_dictionaries(quality.stale_dictionaries(
-        file_times(spark, f"{dest}/data"), file_times(spark, f"{dest}/dictionaries")))
+        partition_files(spark, f"{dest}/data"), partition_files(spark, f"{dest}/dictionaries")))
     write_partitioned(rows, f"{dest}/published", PARTITION, drop_null_partitions=False)
+    require_same_counts(saved, spark.read.schema(rows.schema).parquet(f"{dest}/published"))
     quality.next_baseline(saved).write.mode("append").parquet(f"{dest}/counts")
     return saved
 
 
-def release_current(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+def require_same_counts(report: DataFrame, published: DataFrame) -> None:
+    """Stop the release if a published partition has other rows than its report counted."""
+    counts = published.groupBy(*PARTITION).agg(F.count("*").alias("n_rows"))
+    wrong = report.select(*counts.columns).exceptAll(counts).limit(20).collect()
+    if wrong:
+        raise RuntimeError("published copies lack rows: " + ", ".join(f"{r[0]}/{r[1]}" for r in wrong))
+
+
+def release_current(spark: SparkSession, root: str, dest: str | None = None, strict: bool = False) -> DataFrame:
     """Release all extracts but those of the latest year, then all, and compare the two.
 
     This is the rollout of a new processing year.  ``dest`` is a new folder
@@ -120,20 +127,21 @@ def release_current(spark: SparkSession, root: str, dest: str | None = None) ->
         combined = panel.project_shared(rows, panel.shared_targets(inp.crosswalk))
         both = rows.withColumn("series", F.col("form")).unionByName(
             combined.withColumn("series", F.lit(panel.COMBINED)), allowMissingColumns=True)
-        report = release(both, dest, read_ordered(spark, root, "var_map"), inp.whitelist, none)
+        report = release(both, dest, read_ordered(spark, root, "var_map"), inp.whitelist, none, strict=strict)
     return report.select(*PARTITION, "n_rows", F.col("baseline").alias("prior_rows"), "pct_change", "status", "passed")
 
 
-def release_legacy(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+def release_legacy(spark: SparkSession, root: str, dest: str | None = None, strict: bool = False) -> DataFrame:
     """Release the harmonized legacy files; ``dest`` as in ``release_current``."""
     report = release(
         legacy.harmonize_legacy(spark, root), dest or work_dir(spark, "release"),
         quality.descriptions(spark, root, quality.LEGACY_SOURCES),
-        load_whitelist(read_table(spark, root, "code_lookup")), read_table(spark, root, "prior_counts"))
+        load_whitelist(read_table(spark, root, "code_lookup")), read_table(spark, root, "prior_counts"),
+        strict=strict)
     return report.select(*PARTITION, "n_rows", "n_filers", "revenue", "status", "passed")
 
 
-def release_panel(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+def release_panel(spark: SparkSession, root: str, dest: str | None = None, strict: bool = False) -> DataFrame:
     """Release the merged panel with its conflict audit, and the foundations' own series.
 
     Foundations have no current side, so the first row of each key passes
@@ -154,7 +162,7 @@ def release_panel(spark: SparkSession, root: str, dest: str | None = None) -> Da
         load_whitelist(read_table(spark, root, "code_lookup")), read_table(spark, root, "prior_counts"),
         F.count_if(~on_current).alias("n_legacy"),
         F.count_if(on_current & ~F.col("has_legacy_augment")).alias("n_current"),
-        F.count_if("has_legacy_augment").alias("n_both"))
+        F.count_if("has_legacy_augment").alias("n_both"), strict=strict)
     audit = spark.read.schema(conflicts.schema).parquet(f"{dest}/disagreements").groupBy(
         F.lit(panel.COMBINED).alias("_series"), F.col("tax_year").alias("_year")).agg(F.count("*").alias("n_conflicts"))
     same = (report["series"] == audit["_series"]) & report["tax_year"].eqNullSafe(audit["_year"])

@@ -253,15 +253,20 @@ def run_quality(spark: SparkSession, root: str, dest_root: str, strict: bool = F
     report.write.mode("overwrite").partitionBy(*PARTITION).parquet(f"{dest_root}/reports")
     column_profile_of(panel).write.mode("overwrite").partitionBy(*PARTITION).parquet(
         f"{dest_root}/profiles")
-    saved = spark.read.parquet(f"{dest_root}/reports")
+    saved = spark.read.schema(report.schema).parquet(f"{dest_root}/reports")
     if strict:
-        failed = saved.where(~F.col("passed")).select(*PARTITION).limit(20).collect()
-        if failed:
-            raise RuntimeError("partitions failed quality checks: "
-                               + ", ".join(f"{r[0]}/{r[1]}" for r in failed))
+        require_passed(saved)
     return saved
 
 
+def require_passed(report: DataFrame) -> None:
+    """Stop the run if any partition's saved report did not pass."""
+    failed = report.where(~F.col("passed")).select(*PARTITION)
+    if some := failed.limit(20).collect():
+        raise RuntimeError(f"{failed.count()} partitions failed quality checks, among them: "
+                           + ", ".join(f"{r[0]}/{r[1]}" for r in some))
+
+
 def dictionary_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Published partitions whose dictionary is missing or older than the data."""
     fc = read_table(spark, root, "file_catalog")
