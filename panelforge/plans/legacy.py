@@ -249,3 +249,38 @@ def approx_top_codes(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
         F.count(F.lit(1)).alias("est_rows"))
     top = top_k_per_group(counts, "file_year", [F.desc("est_rows"), F.asc("code")], k)
     return top.select("file_year", "rank", "code", "est_rows")
+
+
+# ---- register of filers --------------------------------------------------------------
+
+REGISTER = ("name", "state", "activity_code")
+
+
+def spells_of(reports: DataFrame, attributes: Sequence[str] = REGISTER) -> DataFrame:
+    """Per ``ein``, the years in which its ``attributes`` stayed the same: (ein, valid_from, valid_to, attributes...).
+
+    ``reports`` has ein, year, the file order and the attributes, '' counting as
+    null.  Within a year the last value holds; a year without one keeps that of
+    the year before.  The last spell has no end.
+    """
+    order = F.struct("source_file", "line_no")
+    filled = lambda c: F.when(F.col(c) != "", F.col(c))
+    # One row per filer and year, so the windows per filer are short however often it filed.
+    yearly = reports.groupBy("ein", "year").agg(*[
+        F.max_by(filled(c), F.when(filled(c).isNotNull(), order)).alias(c) for c in attributes])
+    of_filer = Window.partitionBy("ein").orderBy("year")
+    held = yearly.select("ein", "year", *[F.last(c, ignorenulls=True).over(of_filer).alias(c) for c in attributes])
+    state = F.struct(*attributes)
+    marked = held.select("*", F.row_number().over(of_filer).alias("_n"), F.lag(state).over(of_filer).alias("_before"))
+    begun = marked.where((F.col("_n") == 1) | ~state.eqNullSafe(F.col("_before")))
+    return begun.select("ein", F.col("year").alias("valid_from"), (F.lead("year").over(of_filer) - 1).alias("valid_to"),
+                        *attributes)
+
+
+def filer_register(spark: SparkSession, root: str) -> DataFrame:
+    """What name, state and activity code each legacy filer had, and in which years."""
+    upper = lambda c: F.upper(N.trim_ws(c))
+    rows = read_table(spark, root, "legacy_extract").select(
+        "source_file", "line_no", N.norm_ein("EIN").alias("ein"), file_year().alias("year"), name_key().alias("name"),
+        upper("STATE").alias("state"), upper("NTEECC").alias("activity_code"))
+    return spells_of(rows.where(F.col("ein").isNotNull()))
