@@ -10,6 +10,7 @@ last committed batch.  Results are read back with a plain batch read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,6 +191,43 @@ def read_precheck(spark: SparkSession, out_root: str, quarantine: bool = False)
     return spark.read.parquet(f"{out_root}/{'quarantine' if quarantine else 'results'}").drop(BATCH)
 
 
+# ---- dictionaries that did not arrive in time -----------------------------------------
+
+
+def watch_dictionaries_stream(stream: DataFrame, out_root: str, checkpoint: str,
+                              available_now: bool = True) -> StreamingQuery:
+    """Keep when each data partition and each dictionary of a growing listing was published.
+
+    Listings arrive in any order, so a watermark would drop entries that
+    settle an earlier one; what is late is decided on reading.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.where(F.col("tier").isin("processed", "dictionary")).select(
+            "path", "tier", "series", "year", "modified_at"), out_root, batch_id)
+
+    return _start(stream, run, checkpoint, available_now)
+
+
+def read_late_dictionaries(spark: SparkSession, out_root: str, wait: str = "5 minutes",
+                           until: datetime | None = None) -> DataFrame:
+    """Data partitions without a dictionary published within ``wait`` after them.
+
+    An earlier dictionary describes older data and does not count.  With
+    ``until``, partitions whose wait is not over by then are left out.
+    """
+    listed = spark.read.schema(
+        "path string, tier string, series string, year int, modified_at timestamp").parquet(out_root).drop(BATCH)
+    data = listed.where(F.col("tier") == "processed").drop("tier")
+    last = F.col("modified_at") + F.expr(f"INTERVAL {wait}")
+    if until is not None:
+        data = data.where(last < F.lit(until))
+    named = listed.where(F.col("tier") == "dictionary").select(
+        F.col("series").alias("_series"), F.col("year").alias("_year"), F.col("modified_at").alias("_at"))
+    in_time = ((F.col("series") == F.col("_series")) & (F.col("year") == F.col("_year"))
+               & F.col("_at").between(F.col("modified_at"), last))
+    return data.join(named, in_time, "left_anti")
+
+
 # ---- running partition counts --------------------------------------------------------
 
 
