@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,11 +108,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
      .mapInArrow(sections, schema).write.option("compression", "none").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, *values: Column, id_col: str = "doc_id") -> DataFrame:
     """Every document in the files: (id, start, ids).
 
     ``start`` counts the ids of all documents before it; ``ids`` are
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  ``values`` computed from the
+    column ``ids`` replace it; the ids then stay in the task that read them.
     """
     stored = spark.read.parquet(path)
     key = stored.schema["keys"].dataType.elementType
@@ -142,10 +143,9 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     parts = stored.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return (
-        stored.mapInArrow(documents, schema).join(offsets, "part")
-        .select(id_col, (F.col("start") + F.col("before")).alias("start"), "ids")
-    )
+    read = stored.mapInArrow(documents, schema).select("part", "start", id_col, *(values or ("ids",)))
+    return read.join(offsets, "part").select(
+        id_col, (F.col("start") + F.col("before")).alias("start"), *read.columns[3:])
 
 
 def token_file_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
@@ -155,6 +155,5 @@ def token_file_documents(spark: SparkSession, root: str, tokenizer: str | None =
     """
     path = work_dir(spark, "tokens")
     write_token_files(read_table(spark, root, "documents"), path, tokenizer or tokenizer_file("byte_bpe_50k.json"))
-    return read_token_files(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                            F.crc32("ids").alias("ids_crc32"))
