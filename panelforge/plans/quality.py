@@ -34,6 +34,9 @@ IDENTITY_TYPES = {"ein": T.StringType(), "tax_period": T.StringType(),
                   "tax_year": T.IntegerType(), "tax_month": T.IntegerType(),
                   "subsection_cd": T.IntegerType(), "is_501c3": T.BooleanType()}
 
+# Columns whose values the quality report reads.
+CHECKED = ("ein", "tax_period", "subsection_cd", "is_501c3", "total_revenue")
+
 # Crosswalk series and the output series that each feeds.
 LEGACY_SOURCES = {"legacy_pz": COMBINED, "legacy_pf": "990pf"}
 PANEL_SOURCES = {"990": COMBINED, "990ez": COMBINED, "legacy_pz": COMBINED}
@@ -163,11 +166,14 @@ def next_baseline(counts: DataFrame, recorded_at: Column | None = None) -> DataF
 def quality_checks(panel: DataFrame, crosswalk_targets: dict[str, list[str]],
                    whitelist: Sequence[int], prior_counts: DataFrame,
                    max_year: int | None = None) -> DataFrame:
-    """The five hard checks, drift and revenue summary per (series, tax_year)."""
+    """The five hard checks, drift and revenue summary per (series, tax_year).
+
+    The columns that they read are stored once; of the others only names and types count.
+    """
     max_year = N.default_max_tax_year() if max_year is None else max_year
-    rows = partitions(panel)
-    types = {f.name: f.dataType for f in rows.schema.fields}
+    types = {f.name: f.dataType for f in panel.schema.fields}
     types_ok = all(types.get(c) == t for c, t in IDENTITY_TYPES.items())
+    rows = reusable(partitions(panel).select(*PARTITION, *CHECKED))
     six = F.col("tax_period").rlike("^[0-9]{6}$")
     year = F.substring("tax_period", 1, 4).try_cast("int")
     g = rows.groupBy(*PARTITION).agg(
@@ -185,7 +191,7 @@ def quality_checks(panel: DataFrame, crosswalk_targets: dict[str, list[str]],
     g = g.join(medians, list(PARTITION), "left")
     schema_ok = F.lit(False)
     for s, targets in crosswalk_targets.items():
-        ok = all(t in rows.columns for t in targets)
+        ok = all(t in types for t in targets)
         schema_ok = F.when(F.col("series") == s, F.lit(ok)).otherwise(schema_ok)
     g = g.select("*", schema_ok.alias("schema_ok"),
                  (F.lit(types_ok) & (F.col("_null_501c3") == 0)).alias("types_ok"))
@@ -200,7 +206,7 @@ def quality_checks(panel: DataFrame, crosswalk_targets: dict[str, list[str]],
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per harmonized partition: hard checks, drift status and revenue summary."""
     inp = load_current(spark, root)
-    return quality_report_of(spark, root, reusable(harmonized_current(inp)), inp)
+    return quality_report_of(spark, root, harmonized_current(inp, amendments=False), inp)
 
 
 def quality_report_of(spark: SparkSession, root: str, panel: DataFrame,
@@ -219,7 +225,7 @@ def legacy_quality_report(spark: SparkSession, root: str) -> DataFrame:
     crosswalk that produced them, and their counts against the previous run's.
     """
     xwalk, whitelist = legacy_reference(spark, root)
-    rows = reusable(harmonized_legacy(spark, root))
+    rows = harmonized_legacy(spark, root)
     targets = {out: xwalk.targets(src) for src, out in (("legacy_pz", "990combined"),
                                                          ("legacy_pf", "990pf"))}
     return quality_checks(rows, targets, whitelist, read_table(spark, root, "prior_counts"))
@@ -233,7 +239,7 @@ def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
     previous run's 990combined counts.
     """
     xwalk, whitelist = legacy_reference(spark, root)
-    merged = reusable(merged_panel(spark, root)).withColumn("series", F.lit(COMBINED))
+    merged = merged_panel(spark, root).withColumn("series", F.lit(COMBINED))
     targets = sorted(shared_targets(xwalk) | set(xwalk.targets("legacy_pz")))
     return quality_checks(merged, {COMBINED: targets}, whitelist,
                           read_table(spark, root, "prior_counts"))
@@ -301,8 +307,8 @@ def _long_rows(rows: DataFrame) -> DataFrame:
     return P.long_values(rows, PARTITION, cols)
 
 
-def _long_panel(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
-    rows = current_partitions(spark, root)
+def _long_panel(spark: SparkSession, root: str, reuse: bool = False, amendments: bool = True) -> DataFrame:
+    rows = current_partitions(spark, root, amendments)
     return _long_rows(reusable(rows) if reuse else rows)
 
 
@@ -319,7 +325,7 @@ def column_profile_of(panel: DataFrame) -> DataFrame:
 
 def approx_numeric_profile(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of every numeric column per partition (rank error under 1%)."""
-    rows = current_partitions(spark, root)
+    rows = current_partitions(spark, root, amendments=False)
     numeric = [f.name for f in rows.schema.fields
                if P.type_name(f.dataType) in ("integer", "double") and f.name != "series"]
     lv = P.long_values(rows, PARTITION, numeric)
@@ -461,7 +467,8 @@ def financial_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
     """Column completeness rolled up to report categories of the crosswalk locations."""
-    comp = P.completeness(_long_panel(spark, root), PARTITION)
+    # Categories come from the crosswalk, which knows no amendment flag.
+    comp = P.completeness(_long_panel(spark, root, amendments=False), PARTITION)
     vm = read_ordered(spark, root, "var_map").where(F.col("harmonized_name").isNotNull())
     cat = vm.groupBy(F.col("series").alias("_s"), F.col("harmonized_name").alias("_c")).agg(
         F.min_by(location_category("location", "section"), ROW_ORDER).alias("category"))

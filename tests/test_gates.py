@@ -63,20 +63,44 @@ def test_gates_stop_the_run(spark, small_root):
     from panelforge.plans import quality
 
     stale = quality.dictionary_staleness(spark, small_root)
-    if stale.count():
-        with pytest.raises(RuntimeError, match="dictionaries"):
-            quality.require_fresh_dictionaries(stale)
+    with pytest.raises(RuntimeError, match="dictionaries"):
+        quality.require_fresh_dictionaries(stale)
+    quality.require_fresh_dictionaries(stale.limit(0))
     report = quality.precheck_files(spark, small_root)
-    if report.where("NOT passed").count():
-        with pytest.raises(RuntimeError, match="gate"):
-            quality.require_prechecks(report)
+    with pytest.raises(RuntimeError, match="gate"):
+        quality.require_prechecks(report)
+    quality.require_prechecks(report.where("passed"))
     dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    failing = quality.quality_report(spark, small_root).where("NOT passed").count()
-    if failing:
-        with pytest.raises(RuntimeError, match="quality"):
-            quality.run_quality(spark, small_root, dest, strict=True)
-    else:
+    with pytest.raises(RuntimeError, match="quality"):
         quality.run_quality(spark, small_root, dest, strict=True)
     # Reports and profiles are saved before a strict run fails.
     assert os.path.isdir(os.path.join(dest, "reports"))
     assert os.path.isdir(os.path.join(dest, "profiles"))
+
+
+def test_report_stores_only_what_it_reads(spark, small_root, monkeypatch):
+    from panelforge.plans import quality
+
+    stored = []
+    monkeypatch.setattr(quality, "reusable", lambda df: stored.append(df) or df)
+    report = quality.quality_report(spark, small_root)
+    assert [df.columns for df in stored] == [[*quality.PARTITION, *quality.CHECKED]]
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
+    assert "total_assets_eoy" not in plan and report.columns[-1] == "revenue_median"
+
+
+def test_missing_target_fails_its_series_alone(spark):
+    from panelforge.plans import quality
+
+    rows = spark.createDataFrame(
+        [("990", 2020, "12-3456789", "202012", 12, 3, True, 5.0), ("990ez", 2020, None, "2020", 12, 99, True, 7.0)],
+        "series string, tax_year int, ein string, tax_period string, tax_month int, subsection_cd int, is_501c3 boolean, "
+        "total_revenue double")
+    prior = spark.createDataFrame([("990", 2020, "1", None)], "series string, tax_year int, row_count string, recorded_at timestamp")
+    targets = {"990": ["ein", "total_revenue", "total_assets_eoy"], "990ez": ["ein", "total_revenue"]}
+    found = {r.series: r for r in quality.quality_checks(rows, targets, [3, 4], prior, 2025).collect()}
+    assert (found["990"].schema_ok, found["990"].ein_bad, found["990"].types_ok, found["990"].passed) == (False, 0, True, False)
+    ez = found["990ez"]
+    assert (ez.schema_ok, ez.ein_bad, ez.period_bad, ez.subsection_bad, ez.passed) == (True, 1, 1, 1, False)
+    assert ez.revenue_median == 7.0
