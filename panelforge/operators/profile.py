@@ -126,16 +126,19 @@ def profile(long_df: DataFrame, group: Sequence[str], exact: bool = True,
 
 def dictionary(long_df: DataFrame, group: Sequence[str], approx_rsd: float | None = None) -> DataFrame:
     """Per (group..., column): type, rows, non-blank, null share, distinct, numeric range."""
-    key = value_key()
-    distinct = (F.approx_count_distinct(key, approx_rsd) if approx_rsd is not None
-                else F.count_distinct(key))
-    g = long_df.groupBy(*group, "column_name", "data_type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("present")).alias("n_non_blank"),
-        distinct.alias("n_distinct"),
-        F.min("num").alias("min_value"),
-        F.max("num").alias("max_value"),
-    )
+    column = [*group, "column_name", "data_type"]
+    if approx_rsd is None:
+        # Each different value becomes one row first, in its own type: text made of numbers is slow and large.
+        present = F.col("num").isNotNull() | F.col("txt").isNotNull() | F.col("boo").isNotNull()
+        values = long_df.groupBy(*column, (F.col("num") + 0.0).alias("num"), F.when(F.col("present"), F.col("txt")).alias("txt"),
+                                 "boo").agg(F.count("*").alias("_n"))
+        counts = [F.sum("_n").alias("n_rows"), F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).alias("n_non_blank"),
+                  F.count_if(present).alias("n_distinct")]
+    else:
+        values = long_df
+        counts = [F.count("*").alias("n_rows"), F.count_if("present").alias("n_non_blank"),
+                  F.approx_count_distinct(value_key(), approx_rsd).alias("n_distinct")]
+    g = values.groupBy(*column).agg(*counts, F.min("num").alias("min_value"), F.max("num").alias("max_value"))
     return g.select(
         *group, "column_name", "data_type", "n_rows", "n_non_blank",
         F.bround((F.col("n_rows") - F.col("n_non_blank")) * 100.0 / F.col("n_rows"), 2).alias("null_pct"),

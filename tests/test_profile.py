@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from panelforge.operators import profile as P
 from panelforge.operators.profile import date_stats
 
 
@@ -53,3 +54,14 @@ def test_legacy_dictionary_counts_match_the_legacy_rows(spark, small_root):
         F.col("column_name") == "total_revenue").collect()
     assert {(r["series"], r["tax_year"]): (r["n_rows"], r["n_non_blank"]) for r in d} == want
     assert all(r["source_vars"] == "TOTREV" and r["location"] for r in d)
+
+
+def test_dictionary_counts_numbers_without_writing_them_as_text(spark, capsys):
+    rows = [(1, 0.0, "x", True), (1, -0.0, "", None), (1, 2.5, None, False), (1, float("nan"), "x", True), (1, None, "2.5", None)]
+    df = spark.createDataFrame(rows, "g int, a double, t string, b boolean")
+    found = P.dictionary(P.long_values(df, ["g"], ["a", "t", "b"]), ["g"])
+    assert {r.column_name: (r.n_rows, r.n_non_blank, r.n_distinct) for r in found.collect()} == {
+        "a": (5, 4, 3), "t": (5, 3, 2), "b": (5, 3, 2)}
+    capsys.readouterr()
+    found.explain()
+    assert " as string)" not in capsys.readouterr().out
