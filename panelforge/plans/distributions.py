@@ -40,20 +40,23 @@ def drift_between(values: DataFrame, group: tuple[str, ...], year: str) -> DataF
     # A year's values count once as its own, and once as the prior ones of the next year.
     side = lambda of_year, now, prior: F.struct(of_year.alias("of_year"), now.alias("now"), prior.alias("prior"))
     zero, n = F.lit(0).cast("long"), F.col("n")
-    steps = counts.join(years, [*group, year]).join(edges, list(group)).select(
+    # Years, edges and sums have a fixed number of rows per column and year.  Sent to all tasks, they spare
+    # joins that would bring all values of a column into one.
+    steps = counts.join(F.broadcast(years), [*group, year]).join(F.broadcast(edges), list(group)).select(
         *group, "x", F.size(F.filter("edges", lambda e: e < F.col("x"))).alias("part"), F.inline(F.array(
             side(F.when(F.col("prior_year").isNotNull(), F.col(year)), n, zero), side(F.col("next_year"), zero, n)))
     ).where(F.col("of_year").isNotNull())
-    steps = reusable(steps.groupBy(*group, "of_year", "part", "x").agg(F.sum("now").alias("now"), F.sum("prior").alias("prior")))
+    steps = reusable(steps)
     key = [*group, "of_year", "part"]
     lower = Window.partitionBy(*group, "of_year").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = steps.groupBy(*key).agg(F.sum("now").alias("in_now"), F.sum("prior").alias("in_prior")).select(
         *key, *[F.coalesce(F.sum(f"in_{c}").over(lower), zero).alias(f"lower_{c}") for c in ("now", "prior")])
-    inside = Window.partitionBy(*key).orderBy("x")
-    below = steps.join(sums, key).select(*group, F.col("of_year").alias(year), *[
+    # Equal values of both years count together.
+    inside = Window.partitionBy(*key).orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    below = steps.join(F.broadcast(sums), key).select(*group, F.col("of_year").alias(year), *[
         (F.col(f"lower_{c}") + F.sum(c).over(inside)).alias(c) for c in ("now", "prior")])
     gap = F.abs(F.col("now") / F.col("total") - F.col("prior") / F.col("prior_n"))
-    found = below.join(years, [*group, year]).groupBy(*group, year, "prior_year", F.col("total").alias("n"), "prior_n").agg(
+    found = below.join(F.broadcast(years), [*group, year]).groupBy(*group, year, "prior_year", F.col("total").alias("n"), "prior_n").agg(
         F.max(gap).alias("distance"))
     limit = CRITICAL * F.sqrt((F.col("n") + F.col("prior_n")) / (F.col("n") * F.col("prior_n")))
     return found.withColumn("drifted", F.col("distance") > limit)

@@ -33,6 +33,20 @@ def test_drift_equals_comparing_all_values(spark):
         assert f.drifted == (distance > 1.358 * math.sqrt((f.n + f.prior_n) / (f.n * f.prior_n)))
 
 
+def test_drift_brings_no_column_into_one_task(spark, capsys):
+    """The small tables go to the values, also where Spark would not choose so by itself."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        rows = spark.createDataFrame([("a", 2012 + i % 2, float(i)) for i in range(100)], "name string, year int, x double")
+        distributions.drift_between(rows, ("name",), "year").explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_range_quartiles_are_near_the_exact_ranks(spark, odd_root):
     values = defaultdict(list)
     for r in distributions.numbers_of(current_filings(spark, odd_root).where("tax_year IS NOT NULL"), "form", "tax_year").collect():
