@@ -8,6 +8,7 @@ code generation.  Invalid input never raises: it becomes null.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -64,8 +65,8 @@ DECIMAL_CHARS = "0123456789.+-eE"
 
 
 def only_chars(c: Column, allowed: str) -> Column:
-    """True when every character of ``c`` is in ``allowed`` (no regular expression)."""
-    return F.translate(c, allowed, "") == ""
+    """True when every character of ``c`` is in ``allowed``; one search for any other, which copies no text."""
+    return ~c.rlike(f"[^{re.escape(allowed)}]")
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -73,7 +74,7 @@ def parse_decimal(c: Column | str) -> Column:
 
     Same set as ``DECIMAL_PATTERN``: once the text holds only digits, point,
     signs and exponent letters, the cast rejects every malformed arrangement
-    itself, so no regular expression runs per value.  The character check
+    itself.  The character check
     keeps out what the cast alone would take (spaces, 'NaN', 'Infinity',
     hexadecimal, type suffixes).
     """
@@ -136,7 +137,7 @@ def is_501c3(subsection_cd: Column | str) -> Column:
 
 def norm_amount(c: Column | str) -> Column:
     """Money text to a double: '$' and ',' removed, '(x)' negative, junk null."""
-    t = F.translate(trim_ws(c), "$,", "")
+    t = F.replace(F.replace(trim_ws(c), F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
     wrapped = t.startswith("(") & t.endswith(")") & (F.length(t) >= 2)
     body = F.when(wrapped, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
     value = parse_decimal(body)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions import normalize as N
+from panelforge.session import compile_wide_rows
 from panelforge.sources.crosswalk import Crosswalk
 
 CURRENT_REQUIRED = ("ein", "tax_period", "subsection_cd")
@@ -91,6 +92,7 @@ def with_text(df: DataFrame, mapping: Mapping, keep: Sequence[str | Column]) ->
     not cheap), so each rule's generated code stays small enough for the
     JIT to compile instead of one giant expression per target.
     """
+    compile_wide_rows(df.sparkSession)
     names = {t: f"_raw{i}" for i, t in enumerate(mapping.targets)}
     out = df.select(*keep, *[mapping.text[t].alias(names[t]) for t in mapping.targets])
     return out, Mapping(list(mapping.targets), {t: F.col(n) for t, n in names.items()})

@@ -91,3 +91,27 @@ def test_location_category(spark):
     got = _one_col(spark, vals, location_category)
     assert got == ["header", "sched_a", "sched_b", "part_viii", "part_4", "other", "other",
                    "other", "header"]
+
+
+def test_amounts_with_odd_characters(spark):
+    from panelforge.functions import normalize as N
+
+    expected = {"$1,234.50": 1234.5, " (12) ": -12.0, "1e3": 1000.0, "(-5)": 5.0, "1-2": None, "NaN": None, "1d": None, "0x1p3": None,
+                "1]": None, "\\1": None, "^1": None, "1\n2": None, "1 2": None, "٣": None, "": None, "$": None, "()": None}
+    df = spark.createDataFrame([(x,) for x in expected], "x string")
+    assert {r.x: r.v for r in df.select("x", N.norm_amount("x").alias("v")).collect()} == expected
+
+
+def test_typing_lets_spark_split_code_that_the_jvm_would_interpret(spark, small_root):
+    from panelforge.plans.current import load_current, typed_rows
+
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    inp = load_current(spark, small_root)
+    try:
+        for own, then in ((65535, "8000"), (4000, "4000")):
+            spark.conf.set(limit, own)
+            typed_rows(inp)
+            assert spark.conf.get(limit) == then
+    finally:
+        spark.conf.set(limit, before)
