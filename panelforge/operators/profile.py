@@ -141,11 +141,42 @@ def dictionary(long_df: DataFrame, group: Sequence[str], approx_rsd: float | Non
     g = values.groupBy(*column).agg(*counts, F.min("num").alias("min_value"), F.max("num").alias("max_value"))
     return g.select(
         *group, "column_name", "data_type", "n_rows", "n_non_blank",
-        F.bround((F.col("n_rows") - F.col("n_non_blank")) * 100.0 / F.col("n_rows"), 2).alias("null_pct"),
-        "n_distinct", "min_value", "max_value",
+        _null_share(), "n_distinct", "min_value", "max_value",
     )
 
 
+def table_dictionary(df: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The exact ``dictionary`` of ``columns``, straight from the wide table.
+
+    Every different value becomes one row first.  Such a row holds its column's
+    position and a number (0 or 1 for a flag) or a text, no names, because nearly
+    all time and memory goes into telling these rows apart.
+    """
+    kinds = {c: type_name(df.schema[c].dataType) for c in columns}
+
+    def cell(i: int, c: str) -> Column:
+        col, text = F.col(f"`{c}`"), kinds[c] == "string"
+        num = F.lit(None) if text else col.cast("double") + 0.0
+        txt = F.when(col.cast("string") != "", col.cast("string")) if text else F.lit(None)
+        return F.struct(F.lit(i).alias("_at"), num.cast("double").alias("_num"), txt.cast("string").alias("_txt"))
+
+    values = df.select(*group, F.inline(F.array(*[cell(i, c) for i, c in enumerate(columns)]))).groupBy(
+        *group, "_at", "_num", "_txt").agg(F.count("*").alias("_n"))
+    present = F.col("_num").isNotNull() | F.col("_txt").isNotNull()
+    g = values.groupBy(*group, "_at").agg(
+        F.sum("_n").alias("n_rows"), F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).alias("n_non_blank"),
+        F.count_if(present).alias("n_distinct"), F.min("_num").alias("_min"), F.max("_num").alias("_max"))
+    named = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(k).alias("type")) for c, k in kinds.items()])[F.col("_at")]
+    number = F.col("data_type") != "boolean"
+    return g.withColumns({"column_name": named["name"], "data_type": named["type"]}).select(
+        *group, "column_name", "data_type", "n_rows", "n_non_blank", _null_share(), "n_distinct",
+        F.when(number, F.col("_min")).alias("min_value"), F.when(number, F.col("_max")).alias("max_value"))
+
+
+def _null_share() -> Column:
+    return F.bround((F.col("n_rows") - F.col("n_non_blank")) * 100.0 / F.col("n_rows"), 2).alias("null_pct")
+
+
 def date_stats(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """Per group: earliest and latest date, days between them, and the count of valid dates.
 

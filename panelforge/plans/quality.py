@@ -358,7 +358,10 @@ def data_dictionary(spark: SparkSession, root: str, approx_rsd: float | None = N
 def data_dictionary_of(rows: DataFrame, var_map_ordered: DataFrame,
                        approx_rsd: float | None = None) -> DataFrame:
     """The data dictionary of harmonized partitions (``series`` and ``tax_year`` set)."""
-    d = P.dictionary(_long_rows(rows), PARTITION, approx_rsd)
+    if approx_rsd is None:
+        d = P.table_dictionary(rows, PARTITION, [c for c in rows.columns if c != "series"])
+    else:
+        d = P.dictionary(_long_rows(rows), PARTITION, approx_rsd)
     meta = crosswalk_metadata(var_map_ordered)
     j = d.join(meta, (d["series"] == meta["_s"]) & (d["column_name"] == meta["_c"]), "left")
     return j.select(*PARTITION, "column_name", "data_type", "n_rows", "n_non_blank", "null_pct",

@@ -65,3 +65,18 @@ def test_dictionary_counts_numbers_without_writing_them_as_text(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert " as string)" not in capsys.readouterr().out
+
+
+def test_table_dictionary_equals_that_of_the_long_form(spark, capsys):
+    rows = [(1, 0.0, "x", True, 7), (1, -0.0, "", None, 7), (1, 2.5, None, False, None), (1, float("nan"), "x", True, 8),
+            (1, None, "2.5", None, 9), (None, None, None, None, None), (None, None, "", False, 1)]
+    df = spark.createDataFrame(rows, "g int, a double, t string, b boolean, i int")
+    columns = ["g", "a", "t", "b", "i"]
+    found = P.table_dictionary(df, ["g"], columns)
+    plain = lambda d: sorted(map(repr, d.collect()))
+    assert plain(found) == plain(P.dictionary(P.long_values(df, ["g"], columns), ["g"]))
+    capsys.readouterr()
+    found.explain("formatted")
+    # Different values are told apart without the names of their columns.
+    keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys") and "_num" in line]
+    assert keys and not any("column_name" in line or "data_type" in line for line in keys)
