@@ -48,7 +48,7 @@ def renew_dictionaries(histories: dict[str, DataFrame], selected: DataFrame, des
     found = None
     for name, published in histories.items():
         columns = [c for c in published.columns if c != "series" or name == "legacy"]
-        one = P.dictionary(P.long_values(selected_rows(published, selected), PARTITION, columns), PARTITION)
+        one = P.table_dictionary(selected_rows(published, selected), PARTITION, columns)
         found = one if found is None else found.unionByName(one)
     found = reusable(found)
     (found.repartition(*PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
