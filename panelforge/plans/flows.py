@@ -9,7 +9,6 @@ published partitions and compare them with the release before.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import merge as M
+from panelforge.operators.harmonize import flag_amendments
 from panelforge.plans import current, legacy, panel, quality
 from panelforge.plans.quality import PARTITION
 from panelforge.session import reusable, work_dir
@@ -122,8 +122,10 @@ def release_current(spark: SparkSession, root: str, dest: str | None = None, str
     inp = current.load_current(spark, root)
     newest = inp.extract.agg(F.max("extract_year")).first()[0]
     none = spark.createDataFrame([], "series string, tax_year int, row_count string, recorded_at timestamp")
-    for extract in (inp.extract.where(F.col("extract_year") < F.lit(newest)), inp.extract):
-        rows = reusable(current.harmonized_current(replace(inp, extract=extract)).where("tax_year IS NOT NULL"))
+    # Typed once for both; only the amendment flag depends on which extracts there are.
+    typed = reusable(current.harmonized_current(inp, amendments=False).where("tax_year IS NOT NULL"))
+    for delivered in (typed.where(F.col("extract_year") < F.lit(newest)), typed):
+        rows = reusable(current.order_current(flag_amendments(delivered)))
         combined = panel.project_shared(rows, panel.shared_targets(inp.crosswalk))
         both = rows.withColumn("series", F.col("form")).unionByName(
             combined.withColumn("series", F.lit(panel.COMBINED)), allowMissingColumns=True)

@@ -51,3 +51,19 @@ def test_reports_without_amendments_scan_the_extract_once(spark, small_root):
     for report in (quality.row_drift, analytics.balance_mismatch, quality.subsection_distribution, analytics.latest_filing):
         plan = report(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
         assert sum("Relation" in line and "source_file" in line for line in plan.splitlines()) == 1, report.__name__
+
+
+def test_release_of_a_new_year_types_the_extract_once(spark, small_root, monkeypatch):
+    from panelforge.plans import current, flows
+
+    typed, released, plain = [], [], current.typed_rows
+    monkeypatch.setattr(current, "typed_rows", lambda *a, **k: typed.append(1) or plain(*a, **k))
+
+    def release(rows, *_, **__):
+        released.append(rows.agg({"extract_year": "max"}).first()[0])
+        return spark.createDataFrame([], "series string, tax_year int, n_rows long, baseline long, pct_change double, "
+                                         "status string, passed boolean")
+
+    monkeypatch.setattr(flows, "release", release)
+    flows.release_current(spark, small_root)
+    assert len(typed) == 1 and released[0] < released[1]
