@@ -36,6 +36,20 @@ def merged_names(headers: Iterable[Sequence[str]]) -> list[str]:
     return order
 
 
+def most_cells(spark: SparkSession, root: str) -> int:
+    """At least as many cells as the longest header of the files under ``root`` has, at most one above MAX_COLUMNS.
+
+    Reading short lines as the widest possible table takes many times longer.
+    """
+    times = lambda mark: F.length("value") - F.length(F.replace("value", F.lit(mark), F.lit("")))
+    # A quoted name may go on in the next line; then any number of cells can follow.
+    cells = F.when(times('"') % 2 == 0, F.greatest(times(","), times(" ")) + 1).otherwise(F.lit(MAX_COLUMNS + 1))
+    lines = spark.read.text(root).where((F.col("value") != "") & (F.col("_metadata.file_block_start") == 0)).select(
+        F.col("_metadata.file_path").alias("file"), cells.alias("cells"), F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("cells", "at").alias("cells"))
+    return min(headers.agg(F.max("cells")).first()[0] or 1, MAX_COLUMNS + 1)
+
+
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Every data line of delivered extract files, whatever columns each file has.
 
@@ -46,7 +60,7 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     and those that read exactly '', 'NA' or '.' are null.  ``line_no`` counts
     a file's lines, the header being line 1.
     """
-    cells = [f"_{k}" for k in range(MAX_COLUMNS + 1)]
+    cells = [f"_{k}" for k in range(most_cells(spark, root))]
     file = ["extract_year", "form", "source_file"]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*cells, *file]])
     schema["extract_year"].dataType = T.IntegerType()

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.sources.files import MAX_COLUMNS, merged_names, read_deliveries
+from panelforge.sources.files import MAX_COLUMNS, merged_names, most_cells, read_deliveries
 from panelforge.sources.sinks import write_partitioned
 from panelforge.sources.tables import read_partitions
 
@@ -68,3 +68,20 @@ def test_form_folders_stay_text_with_a_schema(spark):
     df = spark.createDataFrame([("990", 2015, 1)], "form string, tax_year int, v int")
     write_partitioned(df, d, ("form", "tax_year"))
     assert read_partitions(spark, d, schema=df.schema).first()["form"] == "990"
+
+
+def test_deliveries_are_read_no_wider_than_their_headers(spark, tmp_path):
+    # The lines are made up for the test.
+    root = str(tmp_path)
+    deliver = lambda name, text: _deliver(root, 2015, "990", name, text)
+    deliver("a.csv", '\n"EIN",b\n1,"x, y, z\nw"\n2\n')
+    deliver("b.dat", 'ein c d\n3 "" 5 6 7 8\n')
+    assert most_cells(spark, root) == 3
+    read = lambda: {(r.source_file, r.line_no): (r.ein, r.b, r.c, r.d) for r in read_deliveries(spark, root).collect()}
+    expected = {("a.csv", 2): ("1", "x, y, z\nw", None, None), ("a.csv", 3): ("2", None, None, None),
+                ("b.dat", 2): ("3", None, None, "5")}
+    assert read() == expected
+    # The end of this header is not in its first line.
+    deliver("c.csv", '"ein","e\ne",b,c,d\n4,,,,5\n')
+    assert most_cells(spark, root) == MAX_COLUMNS + 1
+    assert read() == {**expected, ("c.csv", 2): ("4", None, None, "5")}
