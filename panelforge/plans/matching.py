@@ -112,14 +112,16 @@ def near_misses(filers: DataFrame) -> DataFrame:
     at = lambda k, n=1: F.substring("id", k, F.lit(n))
     rest = lambda k, n: F.concat(F.substring("id", F.lit(1), k - 1), F.lit("_"), F.substring("id", k + n, F.length("id")))
     places = F.sequence(F.lit(1), F.length("id"))
-    digit = F.transform(places, lambda k: F.struct(F.lit("digit").alias("kind"), k.alias("place"), rest(k, 1).alias("left")))
-    swap = F.transform(F.filter(places, lambda k: (k < F.length("id")) & (at(k) != at(k + 1))), lambda k: F.struct(
-        F.lit("swap").alias("kind"), k.alias("place"),
-        F.concat(F.least(at(k), at(k + 1)), F.greatest(at(k), at(k + 1)), rest(k, 2)).alias("left")))
-    met = (named.join(common, "name").select("id", "name", F.inline(F.concat(digit, swap)))
-           .groupBy("name", "kind", "place", "left").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    # The mark shows the place, and what is left of a swap is one longer, so neither needs a column of its own.
+    digit = F.transform(places, lambda k: rest(k, 1))
+    swap = F.transform(F.filter(places, lambda k: (k < F.length("id")) & (at(k) != at(k + 1))), lambda k: F.concat(
+        F.least(at(k), at(k + 1)), F.greatest(at(k), at(k + 1)), rest(k, 2)))
+    # Merged by name, rows with one name lie together already, so the many rows made of each id never move.
+    met = (named.join(common.hint("merge"), "name").select("id", "name", F.explode(F.concat(digit, swap)).alias("left"))
+           .groupBy("name", "left").agg(F.sort_array(F.collect_set("id")).alias("ids"))
            .where(F.size("ids") > 1))
-    pairs = met.select("name", "kind", "ids", F.explode("ids").alias("a")).select(
+    kind = F.when(F.length("left") > F.length(F.col("ids")[0]), "swap").otherwise("digit")
+    pairs = met.select("name", kind.alias("kind"), "ids", F.explode("ids").alias("a")).select(
         "name", "kind", "a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
     return pairs.groupBy("a", "b", "kind").agg(F.count_distinct("name").alias("n_shared_names"))
 

@@ -71,3 +71,17 @@ def test_rules_learn_what_several_words_become():
     assert set(rules.draft("Stock, end of year").split("_")) == {"stock", "eoy"}
     assert set(rules.draft("Stock paid?").split("_")) == {"stock", "paid", "cd"}
     assert naming.NameRules([]).draft("Ab, c?") == "ab_c"
+
+
+def test_rows_made_of_each_id_do_not_move(spark, capsys):
+    # Ids and names are made up for the test.
+    rows = [("123456789", "A"), ("123456780", "A"), ("213456789", "A"), ("123456789", "B"), ("213456789", "B"), ("5", "C")]
+    found = matching.near_misses(spark.createDataFrame(rows, "id string, name string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("123456780", "123456789", "digit", 1), ("123456789", "213456789", "swap", 2)]
+    capsys.readouterr()
+    found.explain()
+    above, below = capsys.readouterr().out.split("Generate explode(concat(", 1)
+    # Seen from the top: the pairs' own exchange, the grouping by name, then the rows made of each id.
+    assert "Exchange" not in above[above.rindex("collect_set(id"):] and "SortMergeJoin" in below
+    assert "place" not in above
