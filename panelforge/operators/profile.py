@@ -19,6 +19,7 @@ from panelforge.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType,
                  T.FloatType, T.DecimalType)
+MAX_PACKED_FLAGS = 30
 
 
 def type_name(dt: T.DataType) -> str:
@@ -149,27 +150,60 @@ def table_dictionary(df: DataFrame, group: Sequence[str], columns: Sequence[str]
     """The exact ``dictionary`` of ``columns``, straight from the wide table.
 
     Every different value becomes one row first.  Such a row holds its column's
-    position and a number (0 or 1 for a flag) or a text, no names, because nearly
-    all time and memory goes into telling these rows apart.
+    position and a number or a text, no names, because nearly all time and memory
+    goes into telling these rows apart.  Blank values get no row, and all flags of
+    a row are one number together, which also counts the rows.
     """
     kinds = {c: type_name(df.schema[c].dataType) for c in columns}
-
-    def cell(i: int, c: str) -> Column:
-        col, text = F.col(f"`{c}`"), kinds[c] == "string"
-        num = F.lit(None) if text else col.cast("double") + 0.0
-        txt = F.when(col.cast("string") != "", col.cast("string")) if text else F.lit(None)
-        return F.struct(F.lit(i).alias("_at"), num.cast("double").alias("_num"), txt.cast("string").alias("_txt"))
-
-    values = df.select(*group, F.inline(F.array(*[cell(i, c) for i, c in enumerate(columns)]))).groupBy(
-        *group, "_at", "_num", "_txt").agg(F.count("*").alias("_n"))
-    present = F.col("_num").isNotNull() | F.col("_txt").isNotNull()
-    g = values.groupBy(*group, "_at").agg(
-        F.sum("_n").alias("n_rows"), F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).alias("n_non_blank"),
-        F.count_if(present).alias("n_distinct"), F.min("_num").alias("_min"), F.max("_num").alias("_max"))
+    # A double holds a digit of base three for each of this many flags; any more are plain numbers.
+    flags = [i for i, k in enumerate(kinds.values()) if k == "boolean"][:MAX_PACKED_FLAGS]
+
+    def cell(at: int, num: Column | None = None, txt: Column | None = None) -> Column:
+        return F.struct(F.lit(at).alias("_at"), (F.lit(None) if num is None else num).cast("double").alias("_num"),
+                        (F.lit(None) if txt is None else txt).cast("string").alias("_txt"))
+
+    code = F.lit(0.0)
+    for k, i in enumerate(flags):
+        flag = F.col(f"`{columns[i]}`")
+        code = code + F.when(flag, F.lit(2.0 * 3 ** k)).when(~flag, F.lit(1.0 * 3 ** k)).otherwise(F.lit(0.0))
+    cells = [cell(-1, code)]
+    for i, (c, kind) in enumerate(kinds.items()):
+        col = F.col(f"`{c}`")
+        if kind == "string":
+            cells.append(cell(i, txt=F.when(col.cast("string") != "", col.cast("string"))))
+        elif i not in flags:
+            cells.append(cell(i, col.cast("double") + 0.0))
+    values = df.select(*group, F.inline(F.array(*cells))).where(
+        F.col("_num").isNotNull() | F.col("_txt").isNotNull()).groupBy(*group, "_at", "_num", "_txt").agg(F.count("*").alias("_n"))
+    found = values.groupBy(*group, "_at", F.when(F.col("_at") < 0, F.col("_num")).alias("_code")).agg(
+        F.sum("_n").alias("_n"), F.count("*").alias("_distinct"), F.min("_num").alias("_min"), F.max("_num").alias("_max"))
+
+    # From here on there are only a few rows per group and column.
+    none = F.lit(0).cast("long")
+
+    def part(at: Column, rows: Column, filled: Column, distinct: Column, low: Column, high: Column) -> Column:
+        return F.struct(at.alias("_at"), rows.alias("_rows"), filled.alias("_filled"), distinct.alias("_distinct"),
+                        low.cast("double").alias("_min"), high.cast("double").alias("_max"))
+
+    def of_rows(i: int) -> Column:
+        if i not in flags:
+            return part(F.lit(i), F.col("_n"), none, none, F.lit(None), F.lit(None))
+        digit = F.floor(F.col("_code") / 3 ** flags.index(i)) % 3
+        value = F.when(digit > 0, digit - 1)
+        return part(F.lit(i), F.col("_n"), F.when(digit > 0, F.col("_n")).otherwise(none), none, value, value)
+
+    parts = found.select(*group, F.inline(F.when(F.col("_at") < 0, F.array(*map(of_rows, range(len(columns))))).otherwise(
+        F.array(part(F.col("_at"), none, F.col("_n"), F.col("_distinct"), F.col("_min"), F.col("_max"))))))
+    g = parts.groupBy(*group, "_at").agg(
+        F.sum("_rows").alias("n_rows"), F.sum("_filled").alias("n_non_blank"), F.sum("_distinct").alias("_distinct"),
+        F.min("_min").alias("_min"), F.max("_max").alias("_max"))
     named = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(k).alias("type")) for c, k in kinds.items()])[F.col("_at")]
     number = F.col("data_type") != "boolean"
+    # A flag has as many different values as its range tells.
+    distinct = F.when(number, F.col("_distinct")).otherwise(
+        F.coalesce((F.col("_max") - F.col("_min") + 1).cast("long"), none))
     return g.withColumns({"column_name": named["name"], "data_type": named["type"]}).select(
-        *group, "column_name", "data_type", "n_rows", "n_non_blank", _null_share(), "n_distinct",
+        *group, "column_name", "data_type", "n_rows", "n_non_blank", _null_share(), distinct.alias("n_distinct"),
         F.when(number, F.col("_min")).alias("min_value"), F.when(number, F.col("_max")).alias("max_value"))
 
 

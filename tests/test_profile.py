@@ -80,3 +80,18 @@ def test_table_dictionary_equals_that_of_the_long_form(spark, capsys):
     # Different values are told apart without the names of their columns.
     keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys") and "_num" in line]
     assert keys and not any("column_name" in line or "data_type" in line for line in keys)
+
+
+def test_flags_and_blanks_get_no_rows_of_their_own(spark, capsys):
+    n = P.MAX_PACKED_FLAGS + 2
+    names = [f"f{i}" for i in range(n)]
+    rows = [(1, None, *[(None, True, False)[(i + j) % 3] for i in range(n)]) for j in range(2)] + [(2, "", *[None] * n)]
+    df = spark.createDataFrame(rows, f"g int, t string, {', '.join(f'{c} boolean' for c in names)}")
+    found = P.table_dictionary(df, ["g"], ["t", *names])
+    plain = lambda d: sorted(map(repr, d.collect()))
+    assert plain(found) == plain(P.dictionary(P.long_values(df, ["g"], ["t", *names]), ["g"]))
+    capsys.readouterr()
+    found.explain()
+    cells = capsys.readouterr().out.split("Generate inline(array(")[-1].splitlines()[0]
+    # One for all packed flags, one for the text and one for each other flag.
+    assert cells.count("struct(_at") == 4
