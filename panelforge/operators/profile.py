@@ -10,6 +10,7 @@ combined map-side; distinct counts group on a value key first, so no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,59 +71,60 @@ def completeness(long_df: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def profile(long_df: DataFrame, group: Sequence[str], exact: bool = True,
-            accuracy: int = 10_000) -> DataFrame:
-    """Completeness plus numeric, text and boolean statistics per (group..., column)."""
-    num, txt, boo = F.col("num"), F.col("txt"), F.col("boo")
-    is_num = F.col("data_type").isin("integer", "double")
-    length = F.when(F.col("present") & txt.isNotNull(), F.length(txt))
-    quartiles = []
-    if not exact:
-        quartiles = [F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias("_q")]
-    g = long_df.groupBy(*group, "column_name", "data_type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("present")).alias("n_non_blank"),
-        F.count_if(num.isNull() & txt.isNull() & boo.isNull()).alias("n_null"),
-        F.count_if(txt == "").alias("n_empty"),
-        F.min(num).alias("min"), F.max(num).alias("max"), F.avg(num).alias("mean"),
-        *quartiles, F.stddev_samp(num).alias("sd"),
-        F.count_if(num == 0).alias("n_zero"), F.count_if(num < 0).alias("n_negative"),
-        F.count(num).alias("n_numeric"),
-        F.count_distinct(F.when(F.col("present") & txt.isNotNull(), txt)).alias("n_distinct"),
-        F.min(length).alias("min_len"), F.max(length).alias("max_len"),
-        F.avg(length).alias("mean_len"),
-        F.count_if(boo).alias("n_true"), F.count_if(~boo).alias("n_false"),
-    )
-    if exact:
-        # Exact quartiles in two bounded passes instead of one value map per group.
-        key = [*group, "column_name"]
-        qd = exact_quantiles(long_df.where(is_num), key, "num", (0.25, 0.5, 0.75),
-                             ["_q1", "_q2", "_q3"], accuracy).drop("n")
-        g = g.join(qd, key, "left").withColumn("_q", F.array("_q1", "_q2", "_q3"))
-    is_txt = F.col("data_type") == "string"
-    is_boo = F.col("data_type") == "boolean"
-
-    def only(cond: Column, c: Column) -> Column:
-        return F.when(cond, c)
+def profile(df: DataFrame, group: Sequence[str], columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """Completeness plus numeric, text and boolean statistics per (group..., column).
 
-    return g.select(
+    Texts and flags are counted in the wide table.  Numbers and different texts
+    become one row per value, which holds the position of its column in place of
+    its name.
+    """
+    kinds = {c: type_name(df.schema[c].dataType) for c in columns}
+    types = {"n_null": "long", "n_empty": "long", "min_len": "int", "max_len": "int", "mean_len": "double",
+             "n_true": "long", "n_false": "long"}
+
+    def counts(at: int, c: str) -> Column:
+        col = F.col(f"`{c}`")
+        found = {"n_null": F.count_if(col.isNull()), "n_empty": F.lit(0)}
+        if kinds[c] == "string":
+            txt = col.cast("string")
+            length = F.when(txt != "", F.length(txt))
+            found |= {"n_empty": F.count_if(txt == ""), "min_len": F.min(length), "max_len": F.max(length),
+                      "mean_len": F.bround(F.avg(length), 1)}
+        elif kinds[c] == "boolean":
+            found |= {"n_true": F.count_if(col), "n_false": F.count_if(~col)}
+        return F.struct(F.lit(at).alias("_at"), *[found.get(n, F.lit(None)).cast(t).alias(n) for n, t in types.items()])
+
+    def values(text: bool) -> DataFrame:
+        cells = [F.struct(F.lit(i).alias("_at"), F.col(f"`{c}`").cast("string" if text else "double").alias("_value"))
+                 for i, c in enumerate(columns) if kinds[c] != "boolean" and (kinds[c] == "string") == text]
+        none = F.array().cast(f"array<struct<_at:int,_value:{'string' if text else 'double'}>>")
+        return df.select(*group, F.inline(F.array(*cells) if cells else none)).where(F.col("_value").isNotNull())
+
+    key = [*group, "_at"]
+    rows = df.groupBy(*group).agg(F.count("*").alias("n_rows"), F.array(*[
+        counts(i, c) for i, c in enumerate(columns)]).alias("_cells")).select(*group, "n_rows", F.inline("_cells"))
+    num = F.col("_value")
+    numbers = values(False).groupBy(*key).agg(
+        F.min(num).alias("min"), F.max(num).alias("max"), F.avg(num).alias("mean"), F.stddev_samp(num).alias("sd"),
+        F.count_if(num == 0).alias("n_zero"), F.count_if(num < 0).alias("n_negative"))
+    distinct = values(True).where(F.col("_value") != "").distinct().groupBy(*key).agg(F.count("*").alias("n_distinct"))
+    quartiles = exact_quantiles(values(False), key, "_value", (0.25, 0.5, 0.75), ["q1", "median", "q3"], accuracy).drop("n")
+    # A few rows per group and column; grouping them also matches groups that are null.
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (rows, numbers, distinct, quartiles))
+    g = parts.groupBy(*key).agg(*[F.max(c).alias(c) for c in parts.columns if c not in key])
+    named = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(k).alias("type")) for c, k in kinds.items()])[F.col("_at")]
+    filled = F.col("n_rows") - F.col("n_null") - F.col("n_empty")
+
+    def counted(name: str) -> Column:
+        # Columns without any value have no rows to count.
+        return F.when(F.col("data_type").isin("integer", "double"), F.coalesce(name, F.lit(0))).alias(name)
+
+    return g.withColumns({"column_name": named["name"], "data_type": named["type"], "n_non_blank": filled}).select(
         *group, "column_name", "data_type", "n_rows", "n_non_blank", "n_null", "n_empty",
         F.bround(F.col("n_non_blank") * 100.0 / F.col("n_rows"), 2).alias("pct_complete"),
-        only(is_num, F.col("min")).alias("min"), only(is_num, F.col("max")).alias("max"),
-        only(is_num, F.col("mean")).alias("mean"),
-        only(is_num, F.col("_q")[1]).alias("median"),
-        only(is_num, F.col("sd")).alias("sd"),
-        only(is_num, F.col("_q")[0]).alias("q1"), only(is_num, F.col("_q")[2]).alias("q3"),
-        only(is_num, F.col("_q")[2] - F.col("_q")[0]).alias("iqr"),
-        only(is_num, F.col("n_zero")).alias("n_zero"),
-        only(is_num, F.col("n_negative")).alias("n_negative"),
-        only(is_txt, F.col("n_distinct")).alias("n_distinct"),
-        only(is_txt, F.col("min_len")).cast("int").alias("min_len"),
-        only(is_txt, F.col("max_len")).cast("int").alias("max_len"),
-        only(is_txt, F.bround(F.col("mean_len"), 1)).alias("mean_len"),
-        only(is_boo, F.col("n_true")).alias("n_true"),
-        only(is_boo, F.col("n_false")).alias("n_false"),
-    )
+        "min", "max", "mean", "median", "sd", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"), counted("n_zero"), counted("n_negative"),
+        F.when(F.col("data_type") == "string", F.coalesce("n_distinct", F.lit(0))).alias("n_distinct"),
+        "min_len", "max_len", "mean_len", "n_true", "n_false")
 
 
 def dictionary(long_df: DataFrame, group: Sequence[str], approx_rsd: float | None = None) -> DataFrame:

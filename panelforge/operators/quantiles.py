@@ -10,10 +10,9 @@ order statistics are found in two passes instead:
    that bracket the wanted ranks: the sketch's rank error is at most
    ``n / accuracy``, so asking for ``p -/+ 3 / accuracy`` brackets rank
    ``p * (n - 1)``.
-2. Each value is tagged per probability as below the bracket, inside it,
-   or above it (dropped).  A grouped count over (group, probability,
-   value) folds all values below the bracket into one row per group, so
-   only the values inside it (about ``8 n / accuracy`` of them) reach the
+2. A grouped count folds all values outside the brackets into one row per
+   group, which says how many lie below each bracket, so only the values
+   inside (about ``8 n / accuracy`` of them per probability) reach the
    ordered window that assigns ranks.
 
 Small groups (``n <= 2 * accuracy``) skip the bracket and rank every value;
@@ -25,6 +24,8 @@ the same definition as Spark's ``percentile``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,28 +60,30 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", edges, accuracy).alias("_edges"))
     small = F.col("_n") <= 2 * accuracy
-    brackets = F.array(*[
-        F.struct(F.lit(i).alias("i"),
-                 F.when(small, F.lit(float("-inf"))).otherwise(F.col("_edges")[2 * i]).alias("lo"),
-                 F.when(small, F.lit(float("inf"))).otherwise(F.col("_edges")[2 * i + 1]).alias("hi"),
-                 (F.lit(p) * (F.col("_n") - 1)).alias("pos"))
-        for i, p in enumerate(probs)])
     keys = [f"_g{i}" for i in range(len(group))]
-    stats = stats.select(*[F.col(c).alias(k) for c, k in zip(group, keys)],
-                         "_n", brackets.alias("_b"))
+    stats = stats.select(
+        *[F.col(c).alias(k) for c, k in zip(group, keys)], "_n",
+        *[F.when(small, F.lit(float("-inf"))).otherwise(F.col("_edges")[2 * i]).alias(f"_lo{i}") for i in range(len(probs))],
+        *[F.when(small, F.lit(float("inf"))).otherwise(F.col("_edges")[2 * i + 1]).alias(f"_hi{i}")
+          for i in range(len(probs))])
     if few_groups:
         # One row per group, and the caller vouches that groups are few (such as
         # partitions x columns, which do not grow with the row count).
         stats = F.broadcast(stats)
 
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group, keys)]
-    tagged = vals.join(stats, cond).select(*group, "_n", "_v", F.inline("_b"))
-    below = F.col("_v") < F.col("lo")
-    kept = tagged.where(F.col("_v") <= F.col("hi")).select(
-        *group, "_n", "i", "pos", below.alias("_below"),
-        F.when(~below, F.col("_v")).alias("_kv"))
-    counts = kept.groupBy(*group, "_n", "i", "pos", "_below", "_kv").agg(
-        F.count(F.lit(1)).alias("_c"))
+    inside = [(F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")) for i in range(len(probs))]
+    # Values outside all brackets fold into one row per group (and task), which counts those below each bracket.
+    folded = vals.join(stats, cond).groupBy(
+        *group, "_n", F.when(reduce(or_, inside), F.col("_v")).alias("_kv"),
+        *[hit.alias(f"_in{i}") for i, hit in enumerate(inside)]).agg(
+        F.count("*").alias("_all"), *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_less{i}") for i in range(len(probs))])
+    per_prob = F.array(*[F.struct(
+        F.lit(i).alias("i"), (F.lit(p) * (F.col("_n") - 1)).alias("pos"), (~F.col(f"_in{i}")).alias("_below"),
+        F.when(F.col(f"_in{i}"), F.col("_kv")).alias("_kv"),
+        F.when(F.col(f"_in{i}"), F.col("_all")).otherwise(F.col(f"_less{i}")).alias("_c")) for i, p in enumerate(probs)])
+    counts = folded.select(*group, "_n", F.inline(per_prob)).where(F.col("_c") > 0).groupBy(
+        *group, "_n", "i", "pos", "_below", "_kv").agg(F.sum("_c").alias("_c"))
     w = (Window.partitionBy(*group, "i").orderBy(F.desc("_below"), F.asc("_kv"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counts.select("*", F.sum("_c").over(w).alias("_cum"))

@@ -307,20 +307,20 @@ def _long_rows(rows: DataFrame) -> DataFrame:
     return P.long_values(rows, PARTITION, cols)
 
 
-def _long_panel(spark: SparkSession, root: str, reuse: bool = False, amendments: bool = True) -> DataFrame:
-    rows = current_partitions(spark, root, amendments)
-    return _long_rows(reusable(rows) if reuse else rows)
+def _long_panel(spark: SparkSession, root: str, amendments: bool = True) -> DataFrame:
+    return _long_rows(current_partitions(spark, root, amendments))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per partition and column: completeness and numeric, text or boolean statistics."""
     # The panel feeds the statistics and both quantile passes, so it is computed once.
-    return P.profile(_long_panel(spark, root, reuse=True), PARTITION).drop("data_type")
+    return column_profile_of(reusable(current_partitions(spark, root)))
 
 
 def column_profile_of(panel: DataFrame) -> DataFrame:
     """The column profile of an already harmonized panel."""
-    return P.profile(_long_rows(partitions(panel)), PARTITION).drop("data_type")
+    rows = partitions(panel)
+    return P.profile(rows, PARTITION, [c for c in rows.columns if c != "series"]).drop("data_type")
 
 
 def approx_numeric_profile(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:

@@ -95,3 +95,24 @@ def test_flags_and_blanks_get_no_rows_of_their_own(spark, capsys):
     cells = capsys.readouterr().out.split("Generate inline(array(")[-1].splitlines()[0]
     # One for all packed flags, one for the text and one for each other flag.
     assert cells.count("struct(_at") == 4
+
+
+def test_profile_of_every_kind_of_column(spark, capsys):
+    rows = [(1, 4.0, "ab", True, None), (1, -1.0, "", None, None), (1, 0.0, None, False, None), (1, None, "abcd", True, None),
+            (None, 2.0, "x", None, None)]
+    df = spark.createDataFrame(rows, "g int, a double, t string, b boolean, e double")
+    found = P.profile(df, ["g"], ["a", "t", "b", "e"])
+    got = {(r.g, r.column_name): {k: v for k, v in r.asDict().items() if v is not None} for r in found.collect()}
+    assert len(got) == 8
+    first = {k: got[1, "a"][k] for k in ("n_rows", "n_non_blank", "n_null", "n_empty", "pct_complete", "min", "max", "mean", "median",
+                                         "q1", "q3", "iqr", "n_zero", "n_negative")}
+    assert list(first.values()) == [4, 3, 1, 0, 75.0, -1.0, 4.0, 1.0, 0.0, -0.5, 2.0, 2.5, 1, 1]
+    text = got[1, "t"]
+    assert [text[k] for k in ("n_non_blank", "n_null", "n_empty", "n_distinct", "min_len", "max_len", "mean_len")] == [2, 1, 1, 2, 2, 4, 3.0]
+    assert (got[1, "b"]["n_true"], got[1, "b"]["n_false"], got[1, "b"]["n_null"]) == (2, 1, 1)
+    assert got[1, "e"]["n_zero"] == 0 and "min" not in got[1, "e"] and got[None, "a"]["median"] == 2.0
+    capsys.readouterr()
+    found.explain("formatted")
+    # Values travel without the names of their columns.
+    keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys")]
+    assert keys and not any("column_name" in line or "data_type" in line for line in keys)
