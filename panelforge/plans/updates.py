@@ -40,10 +40,15 @@ PARTITIONS = ("series string, tax_year int, n_rows bigint, print string, folder
 def fingerprint(columns: list[str]) -> Column:
     """An aggregate that tells apart any two groups of rows by their values and numbers of copies, in any order."""
     columns = sorted(columns)
-    # Nulls do not change a hash, so it also covers where they are.
-    values = [*map(F.col, columns), *[F.col(c).isNull() for c in columns]]
-    sums = [F.sum(F.xxhash64(F.lit(f"{seed} {columns}"), *values).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
-    return F.concat_ws(" ", F.count("*").cast("string"), *sums)
+    # Nulls do not change a hash, so it also covers where they are, one bit each.
+    places = [sum((F.when(F.col(c).isNull(), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, c in enumerate(columns[i:i + 60])),
+                  F.lit(0).cast("long")) for i in range(0, len(columns), 60)]
+    row = F.xxhash64(F.lit(str(columns)), *map(F.col, columns), *places)
+    # Sums of 22 bits at a time fit whole numbers for any number of rows; decimals are many times slower.
+    low = F.lit((1 << 22) - 1).cast("long")
+    sums = [F.sum(part) for h in (row, F.xxhash64(row)) for part in (
+        F.shiftright(h, 44), F.shiftright(h, 22).bitwiseAND(low), h.bitwiseAND(low))]
+    return F.concat_ws(" ", *[n.cast("string") for n in (F.count("*"), *sums)])
 
 
 def _listed(spark: SparkSession, path: str, schema: str) -> DataFrame:

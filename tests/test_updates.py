@@ -62,3 +62,15 @@ def test_updates_equal_a_full_release(spark, odd_root):
     assert {r.action for r in again} == {"kept"} and _files(dest) == files
     reports = spark.read.parquet(f"{dest}/reports").groupBy("folder").count()
     assert reports.count() == 4
+
+
+def test_fingerprints_tell_rows_copies_and_places_of_nulls_apart(spark, capsys):
+    tables = [[("a", None)], [(None, "a")], [("a", "b")], [("a", "b"), ("a", "b")], [("a", "b"), ("b", "a")], [(None, None)]]
+    df = spark.createDataFrame([(i, *row) for i, rows in enumerate(tables) for row in rows], "i int, x string, y string")
+    prints = df.groupBy("i").agg(updates.fingerprint(["x", "y"]).alias("p"))
+    found = {r.i: r.p for r in prints.collect()}
+    assert len(set(found.values())) == len(tables)
+    assert found == {r.i: r.p for r in df.orderBy(F.desc("x")).groupBy("i").agg(updates.fingerprint(["y", "x"]).alias("p")).collect()}
+    capsys.readouterr()
+    prints.explain()
+    assert "decimal" not in capsys.readouterr().out
