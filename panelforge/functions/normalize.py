@@ -135,25 +135,41 @@ def is_501c3(subsection_cd: Column | str) -> Column:
     return F.coalesce(_col(subsection_cd) == 3, F.lit(False))
 
 
+def amount_text(c: Column | str) -> Column:
+    """Money text without surrounding whitespace, '$' and ','."""
+    return F.replace(F.replace(trim_ws(c), F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
+
+
+def parse_amount(t: Column) -> Column:
+    """The double that an ``amount_text`` stands for: '(x)' negative, junk null."""
+    wrapped = t.startswith("(") & t.endswith(")") & (F.length(t) >= 2)
+    return F.when(wrapped, -parse_decimal(F.substring(t, F.lit(2), F.length(t) - 2))).otherwise(parse_decimal(t))
+
+
 def norm_amount(c: Column | str) -> Column:
     """Money text to a double: '$' and ',' removed, '(x)' negative, junk null."""
-    t = F.replace(F.replace(trim_ws(c), F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
-    wrapped = t.startswith("(") & t.endswith(")") & (F.length(t) >= 2)
-    body = F.when(wrapped, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
-    value = parse_decimal(body)
-    return F.when(wrapped, -value).otherwise(value)
+    return parse_amount(amount_text(c))
 
 
-def _flag(c: Column | str, true_set, false_set) -> Column:
-    t = trim_ws(c)
+def _flag(t: Column, true_set, false_set) -> Column:
     return F.when(t.isin(*true_set), F.lit(True)).when(t.isin(*false_set), F.lit(False))
 
 
+def parse_indicator(t: Column) -> Column:
+    """Trimmed yes/no text to boolean."""
+    return _flag(t, INDICATOR_TRUE, INDICATOR_FALSE)
+
+
 def norm_indicator(c: Column | str) -> Column:
     """Yes/no indicator text to boolean; anything unrecognized is null."""
-    return _flag(c, INDICATOR_TRUE, INDICATOR_FALSE)
+    return parse_indicator(trim_ws(c))
+
+
+def parse_efile(t: Column) -> Column:
+    """Trimmed electronic-filing marker to boolean."""
+    return _flag(t, EFILE_TRUE, EFILE_FALSE)
 
 
 def norm_efile(c: Column | str) -> Column:
     """Electronic-filing marker to boolean, E meaning true and P false."""
-    return _flag(c, EFILE_TRUE, EFILE_FALSE)
+    return parse_efile(trim_ws(c))

@@ -85,27 +85,29 @@ def map_text(
 
 
 def with_text(df: DataFrame, mapping: Mapping, keep: Sequence[str | Column]) -> tuple[DataFrame, Mapping]:
-    """Project every target's chosen raw text once, next to the ``keep`` columns.
+    """Project every target's chosen text once, next to the ``keep`` columns, cleaned for ``typed_columns``.
 
-    The typing rules then read a plain column.  Catalyst keeps the two
+    The typing rules read the text several times; what they read is a plain
+    column without surrounding whitespace or money signs.  Catalyst keeps the two
     projections apart (the text choice is referenced several times and is
     not cheap), so each rule's generated code stays small enough for the
     JIT to compile instead of one giant expression per target.
     """
     compile_wide_rows(df.sparkSession)
     names = {t: f"_raw{i}" for i, t in enumerate(mapping.targets)}
-    out = df.select(*keep, *[mapping.text[t].alias(names[t]) for t in mapping.targets])
+    clean = {t: N.amount_text if target_kind(t) == "amount" else N.trim_ws for t in mapping.targets}
+    out = df.select(*keep, *[clean[t](mapping.text[t]).alias(names[t]) for t in mapping.targets])
     return out, Mapping(list(mapping.targets), {t: F.col(n) for t, n in names.items()})
 
 
 def typed_columns(
     mapping: Mapping, whitelist: Sequence[int], max_year: int | None = None
 ) -> list[Column]:
-    """Typed output columns in order: identity, amounts, indicators, e-file marker."""
+    """Typed output columns in order: identity, amounts, indicators, e-file marker; ``mapping`` is from ``with_text``."""
     max_year = N.default_max_tax_year() if max_year is None else max_year
     text = mapping.text
     none = F.lit(None).cast("string")
-    period = N.norm_tax_period(text.get("tax_period", none))
+    period = text.get("tax_period", none)
     sub = N.norm_subsection(text.get("subsection_cd", none), whitelist)
     out = [
         N.norm_ein(text.get("ein", none)).alias("ein"),
@@ -116,9 +118,9 @@ def typed_columns(
         N.is_501c3(sub).alias("is_501c3"),
     ]
     kinds = {t: target_kind(t) for t in mapping.targets}
-    out += [N.norm_amount(text[t]).alias(t) for t in mapping.targets if kinds[t] == "amount"]
-    out += [N.norm_indicator(text[t]).alias(t) for t in mapping.targets if kinds[t] == "indicator"]
-    out += [N.norm_efile(text[t]).alias(t) for t in mapping.targets if kinds[t] == "efile"]
+    out += [N.parse_amount(text[t]).alias(t) for t in mapping.targets if kinds[t] == "amount"]
+    out += [N.parse_indicator(text[t]).alias(t) for t in mapping.targets if kinds[t] == "indicator"]
+    out += [N.parse_efile(text[t]).alias(t) for t in mapping.targets if kinds[t] == "efile"]
     return out
 
 

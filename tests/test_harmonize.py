@@ -63,3 +63,12 @@ def test_harmonized_rows_typed_clamped_and_flagged(spark):
     assert (c["ein"], c["tax_period"], c["tax_year"], c["subsection_cd"], c["is_501c3"],
             c["total_revenue"]) == (None, "2014x", None, None, False, None)
     assert c["never_delivered"] is None
+
+
+def test_money_text_is_cleaned_once(spark):
+    df = spark.createDataFrame([(" $1,200 ",), ("(7)",), ("(7",), ("",)], "totrev string")
+    text, mapping = H.with_text(df, H.Mapping(["total_revenue"], {"total_revenue": F.col("totrev")}), [])
+    rows = text.select(*H.typed_columns(mapping, [3])).select("total_revenue")
+    assert [r[0] for r in rows.collect()] == [1200.0, -7.0, None, None]
+    typed, cleaned = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Project" in line]
+    assert "replace(" in cleaned and "replace(" not in typed and "trim(" not in typed
