release_current: flag amendments once and describe partitions in small tasks

Symptom: Releases spill to disk while they join amendment flags, tell apart the values for the dictionaries and sort rows for the published copies.
Evidence: All of this happened once for each of the two releases, in tasks sized by compressed bytes, though a value takes about twenty times that in memory. At 0.01 GB of input release_current shuffled 82 MB and read 3,899,534 rows.
Fix: Newer extracts do not change the flags of older rows, so both releases share one flagged table. Dictionaries and copies run in tasks of at most 8 MB of input; the session gets its own settings back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3390 -> 3187 s, shuffle 7.00 -> 6.28 GB, spill 0.92 -> 0.00 GB, read 10.84 -> 10.10 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 919 -> 537 MB; at 6 GB of input CPU 17654 -> 13929 s, shuffle 37.77 -> 37.35 GB, spill 11.33 -> 1.08 GB, read 65.24 -> 61.16 GB, longest task 70 -> 62 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 3135 -> 3022 s, shuffle 6.90 -> 6.19 GB, spill 0.90 -> 0.00 GB, read 10.69 -> 9.97 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 940 -> 537 MB.

@@ -20,7 +20,7 @@ from panelforge.operators import merge as M
 from panelforge.operators.harmonize import flag_amendments
 from panelforge.plans import current, legacy, panel, quality
 from panelforge.plans.quality import PARTITION
-from panelforge.session import reusable, work_dir
+from panelforge.session import reusable, small_tasks, work_dir
 from panelforge.sources.crosswalk import load_whitelist
 from panelforge.sources.files import partition_files
 from panelforge.sources.sinks import write_partitioned
@@ -95,10 +95,13 @@ def release(rows: DataFrame, dest: str, var_map: DataFrame, whitelist: Sequence[
     saved = spark.read.schema(report.schema).parquet(f"{dest}/reports")
     if strict:
         quality.require_passed(saved)
-    quality.write_dictionaries(quality.data_dictionary_of(rows, var_map), f"{dest}/dictionaries")
+    with small_tasks(spark):
+        quality.write_dictionaries(quality.data_dictionary_of(rows, var_map), f"{dest}/dictionaries")
     quality.require_fresh_dictionaries(quality.stale_dictionaries(
         partition_files(spark, f"{dest}/data"), partition_files(spark, f"{dest}/dictionaries")))
-    write_partitioned(rows, f"{dest}/published", PARTITION, drop_null_partitions=False)
+    # A file of the data holds rows of one partition, so the copies have about as many files as the data at most.
+    with small_tasks(spark):
+        write_partitioned(rows, f"{dest}/published", PARTITION, drop_null_partitions=False)
     require_same_counts(saved, spark.read.schema(rows.schema).parquet(f"{dest}/published"))
     quality.next_baseline(saved).write.mode("append").parquet(f"{dest}/counts")
     return saved
@@ -122,10 +125,10 @@ def release_current(spark: SparkSession, root: str, dest: str | None = None, str
     inp = current.load_current(spark, root)
     newest = inp.extract.agg(F.max("extract_year")).first()[0]
     none = spark.createDataFrame([], "series string, tax_year int, row_count string, recorded_at timestamp")
-    # Typed once for both; only the amendment flag depends on which extracts there are.
     typed = reusable(current.harmonized_current(inp, amendments=False).where("tax_year IS NOT NULL"))
-    for delivered in (typed.where(F.col("extract_year") < F.lit(newest)), typed):
-        rows = reusable(current.order_current(flag_amendments(delivered)))
+    # Flagged once for both: whether an older extract has a filing does not depend on newer extracts.
+    flagged = reusable(current.order_current(flag_amendments(typed)))
+    for rows in (flagged.where(F.col("extract_year") < F.lit(newest)), flagged):
         combined = panel.project_shared(rows, panel.shared_targets(inp.crosswalk))
         both = rows.withColumn("series", F.col("form")).unionByName(
             combined.withColumn("series", F.lit(panel.COMBINED)), allowMissingColumns=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,10 @@ RECOMMENDED_CONF = {
 HUGE_METHOD = "spark.sql.codegen.hugeMethodLimit"
 COMPILED_METHOD_BYTES = 8000
 
+# What sets how much compressed data one task takes from files, and from a shuffle.
+TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+SMALL_TASK_BYTES = 8 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "panelforge",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -46,6 +52,28 @@ def compile_wide_rows(spark: SparkSession) -> None:
         spark.conf.set(HUGE_METHOD, COMPILED_METHOD_BYTES)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside have more and smaller tasks, for steps that hold far more than they read.
+
+    Spark sizes tasks by compressed bytes.  Typed rows take ten times as much memory when they
+    are sorted, and twenty times when every value becomes a row, so tasks of the usual size
+    spill.  Lower settings stay as they are, and the session gets its own back.
+    """
+    in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    before = {key: spark.conf.get(key, None) for key in TASK_SIZES if in_bytes(spark.conf.get(key)) > SMALL_TASK_BYTES}
+    try:
+        for key in before:
+            spark.conf.set(key, SMALL_TASK_BYTES)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
