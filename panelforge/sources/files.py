@@ -90,10 +90,10 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
         found = F.get("_values", F.col("_places")[f"_{k}"])
         return F.when(~found.isin(*NULL_TOKENS), found)
 
-    # Stored as plain columns: rules that read one several times would else repeat its lookup.
-    return reusable(stored.join(places, file).where(F.col("_at") > F.col("_first")).select(
+    # Not stored a second time: each reading looks up only the columns that it needs.
+    return stored.join(places, file).where(F.col("_at") > F.col("_first")).select(
         *file, (F.col("_at") - F.col("_first") + 1).alias("line_no"),
-        *[value(k).alias(n) for k, n in enumerate(names)]))
+        *[value(k).alias(n) for k, n in enumerate(names)])
 
 
 def partition_files(spark: SparkSession, tree: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge.sources import files
 from panelforge.sources.files import MAX_COLUMNS, merged_names, most_cells, read_deliveries
 from panelforge.sources.sinks import write_partitioned
 from panelforge.sources.tables import read_partitions
@@ -37,6 +38,17 @@ def test_deliveries_with_different_headers(spark):
     }
 
 
+def test_delivered_lines_are_stored_only_once(spark, tmp_path, monkeypatch):
+    stored, plain = [], files.reusable
+    monkeypatch.setattr(files, "reusable", lambda df: stored.append(plain(df)) or stored[-1])
+    # The lines are made up for the test: one comes twice, one is short and one has only blanks.
+    _deliver(str(tmp_path), 2019, "990", "a.csv", "EIN,TotRev\n1,5\n1,5\n2\nNA,.\n")
+    rows = sorted(((r.line_no, r.ein, r.totrev) for r in read_deliveries(spark, str(tmp_path)).collect()))
+    assert rows == [(2, "1", "5"), (3, "1", "5"), (4, "2", None), (5, None, None)]
+    # All lines with the header, and one row per file for its header.
+    assert [df.count() for df in stored] == [5, 1]
+
+
 def test_too_wide_a_delivery_is_an_error(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     names = ",".join(f"c{k}" for k in range(MAX_COLUMNS + 1))
