update_release: describe written partitions in small tasks

Symptom: Updating a release spills to disk while it makes the dictionaries of the written partitions.
Evidence: Every value becomes a row there, in tasks sized by compressed bytes. At 0.01 GB of input the query shuffled 68 MB, read 4,349,658 rows, held 52 MB at most in its largest listed task and took 3,636 CPU seconds a GB; nothing spilled.
Fix: Dictionaries and quality reports of written partitions run in tasks of at most 8 MB of input; the session gets its own settings back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3499 -> 2548 s, shuffle 4.87 -> 5.55 GB, spill 0.81 -> 0.00 GB, read 11.49 -> 11.61 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 973 -> 570 MB; at 6 GB of input CPU 15836 -> 12081 s, shuffle 27.03 -> 32.64 GB, spill 9.49 -> 2.31 GB, read 69.72 -> 70.17 GB, longest task 63 -> 55 s, peak JVM execution memory of a task 1376 -> 906 MB; with hot keys, at 1 GB of input CPU 3045 -> 3657 s, shuffle 4.83 -> 5.48 GB, spill 0.80 -> 0.00 GB, read 11.33 -> 11.45 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 902 -> 570 MB.

@@ -30,7 +30,7 @@ from panelforge.plans import quality
 from panelforge.plans.current import CurrentInputs, harmonized_current, order_current
 from panelforge.plans.panel import COMBINED, project_shared, shared_targets
 from panelforge.plans.quality import PARTITION
-from panelforge.session import reusable
+from panelforge.session import reusable, small_tasks
 
 FILES = "source_file string, print string, number int"
 PARTITIONS = ("series string, tax_year int, n_rows bigint, print string, folder string, "
@@ -141,7 +141,8 @@ def update_release(inp: CurrentInputs, dest: str, var_map: DataFrame) -> DataFra
     (rows.join(written.select(*PARTITION), list(PARTITION), "left_semi")
      .write.partitionBy(*PARTITION).parquet(f"{dest}/data/folder={folder}"))
     if not written.isEmpty():
-        _describe(inp, released_rows(spark, dest, rows.schema, written), written, f"{dest}/%s/folder={folder}", var_map)
+        with small_tasks(spark):
+            _describe(inp, released_rows(spark, dest, rows.schema, written), written, f"{dest}/%s/folder={folder}", var_map)
     number = (number or 0) + 1
     files.coalesce(1).write.parquet(f"{dest}/files/number={number}")
     now.coalesce(1).write.parquet(f"{dest}/partitions/number={number}")

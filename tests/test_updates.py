@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelforge.plans import updates
 from panelforge.plans.current import harmonized_current, load_current
 from panelforge.plans.panel import COMBINED
+from panelforge.session import SMALL_TASK_BYTES
 from panelforge.sources.tables import read_ordered
 
 
@@ -64,6 +65,14 @@ def test_updates_equal_a_full_release(spark, odd_root):
     assert reports.count() == 4
 
 
+def test_written_partitions_are_described_in_small_tasks(spark, small_root, tmp_path, monkeypatch):
+    size, seen = "spark.sql.files.maxPartitionBytes", []
+    usual, plain = spark.conf.get(size), updates.quality.write_dictionaries
+    monkeypatch.setattr(updates.quality, "write_dictionaries", lambda *a: seen.append(spark.conf.get(size)) or plain(*a))
+    updates.update_release(load_current(spark, small_root), str(tmp_path), read_ordered(spark, small_root, "var_map"))
+    assert seen == [str(SMALL_TASK_BYTES)] and spark.conf.get(size) == usual
+
+
 def test_fingerprints_tell_rows_copies_and_places_of_nulls_apart(spark, capsys):
     tables = [[("a", None)], [(None, "a")], [("a", "b")], [("a", "b"), ("a", "b")], [("a", "b"), ("b", "a")], [(None, None)]]
     df = spark.createDataFrame([(i, *row) for i, rows in enumerate(tables) for row in rows], "i int, x string, y string")
